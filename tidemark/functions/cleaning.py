@@ -61,16 +61,21 @@ def hour_of(ts: Column) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / F.lit(3600)) * F.lit(3600))
 
 
-def _normalize_texts(names: pd.Series) -> pd.Series:
-    def one(text):
-        if text is None:
-            return None
-        return " ".join(unicodedata.normalize("NFC", text).split()).lower()
+def _make_normalizer():
+    # Built in a closure so the function travels to Python workers by value and
+    # needs nothing from this package there.
+    def normalize(names: pd.Series) -> pd.Series:
+        def one(text):
+            if text is None:
+                return None
+            return " ".join(unicodedata.normalize("NFC", text).split()).lower()
 
-    return names.map(one)
+        return names.map(one)
 
+    return F.pandas_udf(normalize, "string")
 
-_normalize_udf = F.pandas_udf(_normalize_texts, "string")
+
+_normalize_udf = None
 
 
 def normalize_name(name: Column) -> Column:
@@ -81,4 +86,7 @@ def normalize_name(name: Column) -> Column:
     pandas function; callers apply it to distinct names after a partial
     aggregation, so its cost follows the number of spellings, not of rows.
     """
+    global _normalize_udf
+    if _normalize_udf is None:
+        _normalize_udf = _make_normalizer()
     return _normalize_udf(name)

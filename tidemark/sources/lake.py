@@ -153,3 +153,12 @@ def register_table(spark: SparkSession, db: str, name: str, lake: str) -> None:
         + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LAKE.fields)
         + f") USING parquet LOCATION '{landing(lake)}'"
     )
+
+
+def append_rows(spark: SparkSession, lake: str, rows: DataFrame) -> str:
+    """Append a batch of lake rows (such as a snapshot seed) as a generation of
+    its own, committed by an empty list of consumed landing files."""
+    gen = f"{lake.rstrip('/')}/compacted/gen-{_stamp()}"
+    rows.select(*LAKE.fieldNames()).write.mode("errorifexists").parquet(gen)
+    spark.createDataFrame([], "value string").coalesce(1).write.text(gen + "/_consumed")
+    return gen

@@ -67,12 +67,35 @@ def read_topic_stream(
     reader = spark.readStream.schema(RAW_RECORD)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.parquet(path)
+    folder, name = _as_folder(spark, path)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", name)
+    raw = reader.parquet(folder)
     if topics is not None:
         raw = raw.where(F.col("topic").isin(*topics))
     return raw
 
 
+def _as_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """A file stream source watches a folder; a single file is watched through
+    its folder with a file-name filter."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        return p.getParent().toString(), p.getName()
+    return path, None
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
+    """Unbounded scan of a Parquet table of the folder."""
+    where, file_name = _as_folder(spark, table_path(folder, name))
+    reader = spark.readStream.schema(schema)
+    if file_name is not None:
+        reader = reader.option("pathGlobFilter", file_name)
+    return reader.parquet(where)
+
+
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_snapshots")
 

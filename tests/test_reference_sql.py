@@ -1,0 +1,58 @@
+"""Every job with reference SQL returns exactly what DuckDB computes from the tables."""
+
+import pytest
+
+from tidemark.plans import alerts, imports, lake, state, topic
+from tidemark.plans.reference_sql import BY_JOB
+
+from .compare import duck, mismatch
+from .conftest import data_dir
+
+JOBS = {
+    "ingest_changes_to_lake": lake.batch_lake,
+    "lake_status_summary": lake.lake_status_summary,
+    "lake_null_profile": lake.lake_null_profile,
+    "lake_duplicate_versions": lake.lake_duplicate_versions,
+    "unparsable_prices": topic.unparsable_prices,
+    "current_orders": state.current_orders,
+    "current_status_summary": state.current_status_summary,
+    "product_totals": state.product_totals,
+    "daily_order_value": state.daily_order_value,
+    "top_products": state.top_products,
+    "deleted_orders": state.deleted_orders,
+    "status_transitions": state.status_transitions,
+    "price_change_audit": state.price_change_audit,
+    "orders_as_of": state.orders_as_of,
+    "status_durations": state.status_durations,
+    "order_lifecycle_funnel": state.order_lifecycle_funnel,
+    "hot_keys": topic.hot_keys,
+    "partition_skew": topic.partition_skew,
+    "change_counts_by_op": topic.change_counts_by_op,
+    "tombstone_pairs": topic.tombstone_pairs,
+    "compacted_topic_view": topic.compacted_topic_view,
+    "dedupe_redeliveries": topic.dedupe_redeliveries,
+    "replay_start_offsets": topic.replay_start_offsets,
+    "late_records": topic.late_records,
+    "select_tables": topic.select_tables,
+    "consumer_lag": alerts.consumer_lag,
+    "consumer_group_resets": alerts.consumer_group_resets,
+    "alert_reconciliation": alerts.alert_reconciliation,
+    "alert_gaps": alerts.alert_gaps,
+    "alert_latency": alerts.alert_latency,
+    "ingest_freshness": topic.ingest_freshness,
+    "check_contract": imports.check_contract,
+    "apply_defaults": imports.apply_defaults,
+    "import_conflicts": imports.import_conflicts,
+    "snapshot_status_counts": imports.snapshot_status_counts,
+    "snapshot_changes": imports.snapshot_changes,
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(BY_JOB))
+def test_job_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale) if scale != "odd" else data_dir("odd")
+    got = JOBS[name](spark, folder).collect()
+    want = duck(folder).execute(BY_JOB[name]).fetchall()
+    diff = mismatch(got, want)
+    assert not diff, diff

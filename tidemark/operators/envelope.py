@@ -18,9 +18,9 @@ from tidemark.schemas import CORRUPT, WIRE_ROW, envelope_schema
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
 
 
-def value_text(value: Column = F.col("value")) -> Column:
+def value_text(value: Column | None = None) -> Column:
     """Value bytes as text; invalid bytes become U+FFFD rather than failing."""
-    return value.cast("string")
+    return (F.col("value") if value is None else value).cast("string")
 
 
 def decode(raw: DataFrame, row: T.StructType = WIRE_ROW, keep: list[str] | None = None) -> DataFrame:
@@ -48,9 +48,9 @@ def decode(raw: DataFrame, row: T.StructType = WIRE_ROW, keep: list[str] | None
     )
 
 
-def after_image(payload: Column = F.col("payload"), image: str = "after") -> list[Column]:
+def after_image(payload: Column | None = None, image: str = "after") -> list[Column]:
     """The seven order columns of a row image, cleaned into lake types."""
-    img = payload[image]
+    img = (F.col("payload") if payload is None else payload)[image]
     return [
         img["id"].alias("id"),
         micros_to_timestamp(img["order_date"]).alias("order_date"),

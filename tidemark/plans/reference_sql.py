@@ -1,0 +1,347 @@
+"""Reference SQL (DuckDB dialect) that states what several jobs return.
+
+Each query runs over views named after the tables (``order_changes``,
+``order_snapshots``, ...).  The change records are decoded here with DuckDB's
+own JSON functions, independently of the Spark plans, so a decoding mistake in
+one engine shows up as a difference.  Tests compare the jobs with these.
+"""
+
+# Orders-topic records, once per position, decoded: readability, operation,
+# log position, commit time and both row images with their declared types.
+DECODED_ORDERS = r"""
+pos AS (
+  SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp"
+  FROM order_changes WHERE topic = 'shopcdc.public.orders'
+),
+txt AS (
+  SELECT *, try(decode(value)) AS t FROM pos
+),
+js AS (
+  SELECT *, CASE WHEN t IS NOT NULL AND json_valid(t) AND json_type(t::JSON) = 'OBJECT' THEN t::JSON END AS j
+  FROM txt
+),
+rec AS (
+  SELECT *,
+    coalesce(json_type(j, '$.payload') = 'OBJECT', false) AS has_payload,
+    json_extract_string(j, '$.payload.op') AS op,
+    CASE WHEN json_type(j, '$.payload.source.lsn') IN ('UBIGINT', 'BIGINT') THEN json_extract(j, '$.payload.source.lsn')::BIGINT END AS lsn,
+    CASE WHEN json_type(j, '$.payload.source.ts_ms') IN ('UBIGINT', 'BIGINT') THEN json_extract(j, '$.payload.source.ts_ms')::BIGINT END AS ts_ms,
+    json_type(j, '$.payload.after') = 'OBJECT' AS a_obj,
+    json_type(j, '$.payload.before') = 'OBJECT' AS b_obj,
+    CASE WHEN json_type(j, '$.payload.after.id') IN ('UBIGINT', 'BIGINT') THEN try_cast(json_extract(j, '$.payload.after.id') AS INTEGER) END AS a_id,
+    CASE WHEN json_type(j, '$.payload.before.id') IN ('UBIGINT', 'BIGINT') THEN try_cast(json_extract(j, '$.payload.before.id') AS INTEGER) END AS b_id,
+    CASE WHEN json_type(j, '$.payload.after.order_date') IN ('UBIGINT', 'BIGINT') THEN json_extract(j, '$.payload.after.order_date')::BIGINT END AS a_order_date,
+    CASE WHEN json_type(j, '$.payload.before.order_date') IN ('UBIGINT', 'BIGINT') THEN json_extract(j, '$.payload.before.order_date')::BIGINT END AS b_order_date,
+    json_extract_string(j, '$.payload.after.customer_name') AS a_customer_name,
+    json_extract_string(j, '$.payload.before.customer_name') AS b_customer_name,
+    json_extract_string(j, '$.payload.after.product_name') AS a_product_name,
+    json_extract_string(j, '$.payload.before.product_name') AS b_product_name,
+    json_extract_string(j, '$.payload.after.price') AS a_price,
+    json_extract_string(j, '$.payload.before.price') AS b_price,
+    CASE WHEN json_type(j, '$.payload.after.quantity') IN ('UBIGINT', 'BIGINT') THEN try_cast(json_extract(j, '$.payload.after.quantity') AS INTEGER) END AS a_quantity,
+    CASE WHEN json_type(j, '$.payload.before.quantity') IN ('UBIGINT', 'BIGINT') THEN try_cast(json_extract(j, '$.payload.before.quantity') AS INTEGER) END AS b_quantity,
+    json_extract_string(j, '$.payload.after.status') AS a_status,
+    json_extract_string(j, '$.payload.before.status') AS b_status
+  FROM js
+)"""
+
+
+def _price(col: str) -> str:
+    """Price text cleaned to a double: commas removed, outer white space ignored."""
+    s = f"regexp_replace(regexp_replace({col}, ',', '', 'g'), '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN try_cast({s} AS DOUBLE) END"
+
+
+def _ts(micros: str) -> str:
+    return f"(make_timestamp({micros}) AT TIME ZONE 'UTC')"
+
+
+def _ms(millis: str) -> str:
+    return f"(make_timestamp({millis} * 1000) AT TIME ZONE 'UTC')"
+
+
+def _cents_value(price: str, qty: str) -> str:
+    return f"try_cast({price} AS DECIMAL(10,2)) * {qty}"
+
+
+LAKE_ROWS = DECODED_ORDERS + f""",
+lake AS (
+  SELECT a_id AS id, {_ts('a_order_date')} AS order_date, a_customer_name AS customer_name,
+         a_product_name AS product_name, {_price('a_price')} AS price, a_quantity AS quantity,
+         a_status AS status, a_price AS price_text
+  FROM rec WHERE has_payload AND a_obj AND a_id IS NOT NULL
+)"""
+
+# Keyed changes (c, r, u, d with a key), one per (id, lsn), and the last per key.
+CHANGES = DECODED_ORDERS + """,
+ch AS (
+  SELECT DISTINCT ON (coalesce(a_id, b_id), lsn) coalesce(a_id, b_id) AS id, lsn, op, ts_ms, a_obj, b_obj,
+    a_order_date, a_customer_name, a_product_name, a_price, a_quantity, a_status,
+    b_order_date, b_customer_name, b_product_name, b_price, b_quantity, b_status
+  FROM rec WHERE has_payload AND op IN ('c', 'r', 'u', 'd') AND coalesce(a_id, b_id) IS NOT NULL
+),
+lastc AS (
+  SELECT * FROM ch WHERE lsn IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC) = 1
+)"""
+
+CURRENT = CHANGES + f""",
+cur AS (
+  SELECT id, {_ts('a_order_date')} AS order_date, a_customer_name AS customer_name, a_product_name AS product_name,
+         {_price('a_price')} AS price, a_quantity AS quantity, a_status AS status, lsn AS last_lsn
+  FROM lastc WHERE op <> 'd'
+)"""
+
+LAKE_STATUS_SUMMARY_SQL = f"""WITH {LAKE_ROWS}
+SELECT status, count(*) AS versions, CAST(sum({_cents_value('price', 'quantity')}) AS DECIMAL(38,2)) AS order_value
+FROM lake GROUP BY status"""
+
+LAKE_NULL_PROFILE_SQL = f"""WITH {LAKE_ROWS}
+SELECT column_name, rows, nulls FROM (
+  SELECT count(*) AS rows, count(*) - count(id) AS id, count(*) - count(order_date) AS order_date,
+         count(*) - count(customer_name) AS customer_name, count(*) - count(product_name) AS product_name,
+         count(*) - count(price) AS price, count(*) - count(quantity) AS quantity, count(*) - count(status) AS status
+  FROM lake
+) UNPIVOT (nulls FOR column_name IN (id, order_date, customer_name, product_name, price, quantity, status))"""
+
+LAKE_DUPLICATE_VERSIONS_SQL = f"""WITH {LAKE_ROWS}
+SELECT id, order_date, customer_name, product_name, price, quantity, status, count(*) AS copies
+FROM lake GROUP BY ALL HAVING count(*) >= 2"""
+
+UNPARSABLE_PRICES_SQL = f"""WITH {LAKE_ROWS}
+SELECT price_text, count(*) AS records FROM lake WHERE price_text IS NOT NULL AND price IS NULL GROUP BY price_text"""
+
+INGEST_CHANGES_TO_LAKE_SQL = f"""WITH {LAKE_ROWS}
+SELECT id, order_date, customer_name, product_name, price, quantity, status FROM lake"""
+
+CURRENT_ORDERS_SQL = f"""WITH {CURRENT}
+SELECT * FROM cur"""
+
+CURRENT_STATUS_SUMMARY_SQL = f"""WITH {CURRENT}
+SELECT status, count(*) AS orders, CAST(sum({_cents_value('price', 'quantity')}) AS DECIMAL(38,2)) AS order_value
+FROM cur GROUP BY status"""
+
+PRODUCT_TOTALS_SQL = f"""WITH {CURRENT}
+SELECT product_name, count(*) AS orders, CAST(sum({_cents_value('price', 'quantity')}) AS DECIMAL(38,2)) AS order_value
+FROM cur WHERE product_name IS NOT NULL GROUP BY product_name"""
+
+DAILY_ORDER_VALUE_SQL = f"""WITH {CURRENT}
+SELECT CAST(order_date AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS orders,
+       CAST(sum({_cents_value('price', 'quantity')}) AS DECIMAL(38,2)) AS order_value
+FROM cur GROUP BY 1"""
+
+TOP_PRODUCTS_SQL = f"""WITH {CHANGES}
+SELECT CAST(row_number() OVER (ORDER BY orders DESC, product_name) AS INTEGER) AS rank, product_name, orders FROM (
+  SELECT a_product_name AS product_name, count(DISTINCT id) AS orders FROM ch
+  WHERE op IN ('c', 'r') AND a_product_name IS NOT NULL GROUP BY 1
+) ORDER BY orders DESC, product_name LIMIT 10"""
+
+DELETED_ORDERS_SQL = f"""WITH {CHANGES}
+SELECT id, lsn, {_ms('ts_ms')} AS deleted_at, b_status AS last_status FROM ch WHERE op = 'd'"""
+
+STATUS_TRANSITIONS_SQL = f"""WITH {CHANGES}
+SELECT b_status AS from_status, a_status AS to_status, count(*) AS changes FROM ch
+WHERE op = 'u' AND b_status IS DISTINCT FROM a_status GROUP BY 1, 2"""
+
+PRICE_CHANGE_AUDIT_SQL = f"""WITH {CHANGES}
+SELECT id, lsn, {_ms('ts_ms')} AS changed_at, {_price('b_price')} AS old_price, {_price('a_price')} AS new_price
+FROM ch WHERE op = 'u' AND {_price('b_price')} IS DISTINCT FROM {_price('a_price')}"""
+
+ORDERS_AS_OF_SQL = CHANGES.replace("WHERE lsn IS NOT NULL", "WHERE lsn IS NOT NULL AND ts_ms < 1773273600000") + f"""
+SELECT id, {_ts('a_order_date')} AS order_date, a_customer_name AS customer_name, a_product_name AS product_name,
+       {_price('a_price')} AS price, a_quantity AS quantity, a_status AS status, lsn AS last_lsn
+FROM lastc WHERE op <> 'd'"""
+ORDERS_AS_OF_SQL = "WITH " + ORDERS_AS_OF_SQL
+
+STATUS_DURATIONS_SQL = f"""WITH {CHANGES},
+nx AS (SELECT *, lead(ts_ms) OVER (PARTITION BY id ORDER BY lsn) AS next_ms FROM ch WHERE lsn IS NOT NULL)
+SELECT a_status AS status, count(*) AS intervals, sum(next_ms - ts_ms) AS total_ms, max(next_ms - ts_ms) AS max_ms
+FROM nx WHERE op <> 'd' AND next_ms IS NOT NULL GROUP BY 1"""
+
+ORDER_LIFECYCLE_FUNNEL_SQL = f"""WITH {CHANGES},
+k AS (
+  SELECT id, min_by(ts_ms, lsn) FILTER (WHERE op = 'c') AS created_ms,
+    max(CASE WHEN upper(trim(a_status)) = 'PAID' THEN 1 ELSE 0 END) AS paid,
+    max(CASE WHEN upper(trim(a_status)) = 'SHIPPED' THEN 1 ELSE 0 END) AS shipped,
+    max(CASE WHEN upper(trim(a_status)) = 'DELIVERED' THEN 1 ELSE 0 END) AS delivered,
+    max(CASE WHEN upper(trim(a_status)) = 'CANCELLED' THEN 1 ELSE 0 END) AS cancelled
+  FROM ch GROUP BY id HAVING count(*) FILTER (WHERE op = 'c') > 0
+)
+SELECT CAST({_ms('created_ms')} AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS created,
+  sum(paid) AS paid, sum(shipped) AS shipped, sum(delivered) AS delivered, sum(cancelled) AS cancelled
+FROM k GROUP BY 1"""
+
+HOT_KEYS_SQL = """WITH pos AS (
+  SELECT DISTINCT topic, "partition", "offset", key FROM order_changes WHERE topic = 'shopcdc.public.orders'
+), k AS (
+  SELECT CASE WHEN json_valid(try(decode(key))) AND json_type(try(decode(key))::JSON, '$.id') IN ('UBIGINT', 'BIGINT')
+         THEN json_extract(try(decode(key))::JSON, '$.id')::BIGINT END AS id FROM pos
+)
+SELECT CAST(row_number() OVER (ORDER BY records DESC, id) AS INTEGER) AS rank, id, records,
+       records / (SELECT count(*) FROM pos) AS share
+FROM (SELECT id, count(*) AS records FROM k WHERE id IS NOT NULL GROUP BY id)
+ORDER BY records DESC, id LIMIT 20"""
+
+PARTITION_SKEW_SQL = """WITH pos AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value FROM order_changes
+)
+SELECT topic, "partition", count(*) AS records, count(DISTINCT key) AS keys,
+       coalesce(sum(octet_length(value)), 0) AS value_bytes,
+       count(*) / sum(count(*)) OVER (PARTITION BY topic) AS share
+FROM pos GROUP BY topic, "partition\""""
+
+CHANGE_COUNTS_BY_OP_SQL = f"""WITH {DECODED_ORDERS}
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day,
+  CASE WHEN value IS NULL THEN 'tombstone' WHEN NOT has_payload THEN 'unreadable' ELSE coalesce(op, 'none') END AS kind,
+  count(*) AS records
+FROM rec GROUP BY 1, 2"""
+
+TOMBSTONE_PAIRS_SQL = f"""WITH {DECODED_ORDERS}
+SELECT decode(key) AS key, deletes, tombstones FROM (
+  SELECT key, count(*) FILTER (WHERE has_payload AND op = 'd') AS deletes, count(*) FILTER (WHERE value IS NULL) AS tombstones
+  FROM rec WHERE key IS NOT NULL GROUP BY key
+) WHERE deletes <> tombstones"""
+
+COMPACTED_TOPIC_VIEW_SQL = """WITH pos AS (
+  SELECT DISTINCT topic, "partition", "offset", key, value FROM order_changes
+  WHERE topic = 'shopcdc.public.orders' AND key IS NOT NULL
+)
+SELECT key, "partition", "offset", value FROM pos
+QUALIFY row_number() OVER (PARTITION BY key ORDER BY "partition" DESC, "offset" DESC) = 1 AND value IS NOT NULL"""
+
+DEDUPE_REDELIVERIES_SQL = f"""WITH {DECODED_ORDERS}
+SELECT coalesce(a_id, b_id) AS id, lsn, op, arg_min("partition", ("partition", "offset")) AS "partition",
+       arg_min("offset", ("partition", "offset")) AS "offset", count(*) AS copies
+FROM rec WHERE has_payload AND coalesce(a_id, b_id) IS NOT NULL GROUP BY 1, 2, 3"""
+
+REPLAY_START_OFFSETS_SQL = """SELECT "partition", min("offset") FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-03-15 00:00:00+00') AS "offset"
+FROM order_changes WHERE topic = 'shopcdc.public.orders' GROUP BY 1"""
+
+LATE_RECORDS_SQL = """WITH pos AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM order_changes),
+m AS (SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest FROM pos)
+SELECT topic, "partition", "offset", "timestamp",
+       CAST(floor((epoch_us(newest) - epoch_us("timestamp")) / 1000) AS BIGINT) AS lateness_ms
+FROM m WHERE epoch_us(newest) - epoch_us("timestamp") > 600000 * 1000"""
+
+CONSUMER_LAG_SQL = """WITH c AS (
+  SELECT group_id, topic, "partition", arg_max("offset", (committed_at, "offset")) AS committed_offset
+  FROM consumer_offsets GROUP BY ALL
+), pos AS (SELECT DISTINCT topic, "partition", "offset" FROM order_changes)
+SELECT c.group_id, c.topic, c."partition", c.committed_offset,
+  (SELECT max("offset") + 1 FROM pos p WHERE p.topic = c.topic AND p."partition" = c."partition") AS end_offset,
+  (SELECT count(*) FROM pos p WHERE p.topic = c.topic AND p."partition" = c."partition" AND p."offset" >= c.committed_offset) AS lag
+FROM c"""
+
+CONSUMER_GROUP_RESETS_SQL = """WITH c AS (SELECT DISTINCT group_id, topic, "partition", committed_at, "offset" FROM consumer_offsets),
+p AS (SELECT *, lag("offset") OVER (PARTITION BY group_id, topic, "partition" ORDER BY committed_at, "offset") AS previous_offset FROM c)
+SELECT * FROM p WHERE "offset" < previous_offset"""
+
+CHECK_CONTRACT_SQL = """WITH r AS (
+  SELECT import_id, 'duplicate_key' AS rule FROM order_imports
+  WHERE id IN (SELECT id FROM order_imports WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+  UNION ALL SELECT import_id, 'key_range' FROM order_imports WHERE id < 1 OR id > 2147483647
+  UNION ALL SELECT import_id, 'customer_name_length' FROM order_imports WHERE length(customer_name) > 100
+  UNION ALL SELECT import_id, 'product_name_length' FROM order_imports WHERE length(product_name) > 100
+  UNION ALL SELECT import_id, 'status_length' FROM order_imports WHERE length(status) > 20
+  UNION ALL SELECT import_id, 'price_overflow' FROM order_imports WHERE abs(price) >= 100000000
+)
+SELECT DISTINCT import_id, rule FROM r"""
+
+APPLY_DEFAULTS_SQL = """SELECT import_id, id,
+  CASE WHEN list_contains(omitted, 'order_date') THEN TIMESTAMP '2026-04-01 00:00:00' ELSE order_date END AS order_date,
+  customer_name, product_name, price, quantity,
+  CASE WHEN list_contains(omitted, 'status') THEN 'PENDING' ELSE status END AS status
+FROM order_imports"""
+
+IMPORT_CONFLICTS_SQL = """WITH s AS (
+  SELECT DISTINCT ON (id) id, status FROM order_snapshots
+  WHERE snapshot_at = (SELECT max(snapshot_at) FROM order_snapshots)
+)
+SELECT DISTINCT i.import_id, i.id, s.status AS existing_status FROM order_imports i JOIN s ON i.id = s.id"""
+
+SNAPSHOT_STATUS_COUNTS_SQL = """WITH s AS (SELECT DISTINCT ON (id, snapshot_at) * FROM order_snapshots)
+SELECT snapshot_at, status, count(*) AS orders, CAST(sum(price * quantity) AS DECIMAL(38,2)) AS order_value
+FROM s GROUP BY 1, 2"""
+
+SNAPSHOT_CHANGES_SQL = """SELECT DISTINCT ON (id) 'r' AS op, id, order_date, customer_name, product_name, price, quantity, status
+FROM order_snapshots WHERE snapshot_at = TIMESTAMPTZ '2026-03-12 00:00:00+00'"""
+
+SELECT_TABLES_SQL = """SELECT * FROM order_changes WHERE topic = 'shopcdc.public.orders'"""
+
+ALERT_RECONCILIATION_SQL = f"""WITH {DECODED_ORDERS},
+a AS (SELECT topic, "partition", "offset" FROM rec WHERE has_payload AND op = 'c' AND a_obj),
+d AS (
+  SELECT topic, "partition", "offset", count(*) FILTER (WHERE status = 'sent') AS sent,
+         count(*) FILTER (WHERE status = 'failed') AS failed,
+         min(delivered_at) FILTER (WHERE status = 'sent') AS first_sent_at
+  FROM alert_deliveries GROUP BY ALL
+)
+SELECT coalesce(a.topic, d.topic) AS topic, coalesce(a."partition", d."partition") AS "partition",
+  coalesce(a."offset", d."offset") AS "offset", coalesce(sent, 0) AS sent, coalesce(failed, 0) AS failed, first_sent_at,
+  CASE WHEN a.topic IS NULL THEN 'orphan' WHEN coalesce(sent, 0) = 0 THEN 'missing'
+       WHEN sent > 1 THEN 'duplicate' ELSE 'ok' END AS issue
+FROM a FULL JOIN d ON a.topic = d.topic AND a."partition" = d."partition" AND a."offset" = d."offset\""""
+
+ALERT_GAPS_SQL = f"""WITH {DECODED_ORDERS},
+a AS (SELECT topic, "partition", "offset", "timestamp" FROM rec WHERE has_payload AND op = 'c' AND a_obj),
+s AS (SELECT DISTINCT topic, "partition", "offset" FROM alert_deliveries WHERE status = 'sent')
+SELECT date_trunc('hour', a."timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, count(*) AS inserts
+FROM a LEFT JOIN s USING (topic, "partition", "offset")
+GROUP BY 1 HAVING count(s.topic) = 0"""
+
+ALERT_LATENCY_SQL = f"""WITH {DECODED_ORDERS},
+a AS (SELECT topic, "partition", "offset", "timestamp" FROM rec WHERE has_payload AND op = 'c' AND a_obj),
+s AS (SELECT topic, "partition", "offset", min(delivered_at) AS first_sent FROM alert_deliveries WHERE status = 'sent' GROUP BY ALL),
+l AS (SELECT a."timestamp", CAST(floor((epoch_us(first_sent) - epoch_us(a."timestamp")) / 1000) AS BIGINT) AS ms
+      FROM a JOIN s USING (topic, "partition", "offset"))
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS alerts,
+  quantile_disc(ms, 0.5) AS p50_ms, quantile_disc(ms, 0.95) AS p95_ms, max(ms) AS max_ms
+FROM l GROUP BY 1"""
+
+INGEST_FRESHNESS_SQL = f"""WITH {DECODED_ORDERS},
+d AS (SELECT "timestamp", epoch_ms("timestamp") - ts_ms AS delay FROM rec WHERE has_payload AND ts_ms IS NOT NULL)
+SELECT date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, count(*) AS records,
+  quantile_disc(delay, 0.5) AS p50_ms, max(delay) AS max_ms
+FROM d GROUP BY 1"""
+
+
+# Reference SQL by the name of the job it states.
+BY_JOB: dict[str, str] = {
+    "lake_status_summary": LAKE_STATUS_SUMMARY_SQL,
+    "lake_null_profile": LAKE_NULL_PROFILE_SQL,
+    "lake_duplicate_versions": LAKE_DUPLICATE_VERSIONS_SQL,
+    "unparsable_prices": UNPARSABLE_PRICES_SQL,
+    "ingest_changes_to_lake": INGEST_CHANGES_TO_LAKE_SQL,
+    "current_orders": CURRENT_ORDERS_SQL,
+    "current_status_summary": CURRENT_STATUS_SUMMARY_SQL,
+    "product_totals": PRODUCT_TOTALS_SQL,
+    "daily_order_value": DAILY_ORDER_VALUE_SQL,
+    "top_products": TOP_PRODUCTS_SQL,
+    "deleted_orders": DELETED_ORDERS_SQL,
+    "status_transitions": STATUS_TRANSITIONS_SQL,
+    "price_change_audit": PRICE_CHANGE_AUDIT_SQL,
+    "orders_as_of": ORDERS_AS_OF_SQL,
+    "status_durations": STATUS_DURATIONS_SQL,
+    "order_lifecycle_funnel": ORDER_LIFECYCLE_FUNNEL_SQL,
+    "hot_keys": HOT_KEYS_SQL,
+    "partition_skew": PARTITION_SKEW_SQL,
+    "change_counts_by_op": CHANGE_COUNTS_BY_OP_SQL,
+    "tombstone_pairs": TOMBSTONE_PAIRS_SQL,
+    "compacted_topic_view": COMPACTED_TOPIC_VIEW_SQL,
+    "dedupe_redeliveries": DEDUPE_REDELIVERIES_SQL,
+    "replay_start_offsets": REPLAY_START_OFFSETS_SQL,
+    "late_records": LATE_RECORDS_SQL,
+    "consumer_lag": CONSUMER_LAG_SQL,
+    "consumer_group_resets": CONSUMER_GROUP_RESETS_SQL,
+    "check_contract": CHECK_CONTRACT_SQL,
+    "apply_defaults": APPLY_DEFAULTS_SQL,
+    "import_conflicts": IMPORT_CONFLICTS_SQL,
+    "snapshot_status_counts": SNAPSHOT_STATUS_COUNTS_SQL,
+    "snapshot_changes": SNAPSHOT_CHANGES_SQL,
+    "select_tables": SELECT_TABLES_SQL,
+    "alert_reconciliation": ALERT_RECONCILIATION_SQL,
+    "alert_gaps": ALERT_GAPS_SQL,
+    "alert_latency": ALERT_LATENCY_SQL,
+    "ingest_freshness": INGEST_FRESHNESS_SQL,
+}

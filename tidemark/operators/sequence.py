@@ -20,8 +20,12 @@ DEFAULT_SLICE_ROWS = 2_000_000
 
 def _sliced(df: DataFrame, key: list[str], order: list[Column], slice_rows: int) -> DataFrame:
     """Adds ordering columns ``_o0..`` and ``_slice``: 0 for ordinary keys, and for
-    a key with more than ``slice_rows`` rows the index of its leading-value range."""
-    df = df.withColumns({f"_o{i}": c for i, c in enumerate(order)})
+    a key with more than ``slice_rows`` rows the index of its leading-value range.
+
+    The input is read twice (for the counts and for the rows), so it is first
+    written once to the session's checkpoint folder, which also cuts its lineage.
+    """
+    df = df.withColumns({f"_o{i}": c for i, c in enumerate(order)}).checkpoint(eager=True)
     stats = (
         df.groupBy(*key)
         .agg(F.count(F.lit(1)).alias("_n"), F.min("_o0").alias("_lo"), F.max("_o0").alias("_hi"))

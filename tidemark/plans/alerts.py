@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.cleaning import hour_of, utc_date
 from tidemark.operators.alerts import alert_rows, alertable
 from tidemark.operators.sequence import with_previous
-from tidemark.plans.common import orders_topic, positions
+from tidemark.plans.common import once_per_position, orders_topic, positions
 from tidemark.plans.topic import _nearest_rank
 from tidemark.schemas import POSITION
 from tidemark.session import run_folder, use_utc
@@ -17,7 +17,8 @@ from tidemark.sources.tables import ORDERS_TOPIC, read_alert_deliveries, read_co
 
 
 def alertable_positions(spark: SparkSession, folder: str) -> DataFrame:
-    return alertable(positions(orders_topic(spark, folder), ["timestamp", "value"]))
+    """Alertable records of the orders topic, one per position."""
+    return once_per_position(alertable(orders_topic(spark, folder)))
 
 
 def deliveries_by_position(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +105,7 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """
     use_utc(spark)
     commits = latest_commits(read_consumer_offsets(spark, folder))
-    offsets = positions(read_topic(spark, folder), [])
+    offsets = positions(read_topic(spark, folder, spread_scan=False), [])
     ends = offsets.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
     # One row per group and partition: bounded by the consumer setup, not by data.
     unread = (

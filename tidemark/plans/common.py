@@ -12,9 +12,10 @@ from tidemark.session import use_utc
 from tidemark.sources.tables import ORDERS_TOPIC, read_topic
 
 
-def orders_topic(spark: SparkSession, folder: str) -> DataFrame:
+def orders_topic(spark: SparkSession, folder: str, decodes: bool = True) -> DataFrame:
+    """Records of the orders topic; ``decodes`` says whether the job parses values."""
     use_utc(spark)
-    return read_topic(spark, folder, [ORDERS_TOPIC])
+    return read_topic(spark, folder, [ORDERS_TOPIC], spread_scan=decodes)
 
 
 def positions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -27,11 +28,19 @@ def positions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return raw.select(*POSITION, *cols).dropDuplicates(POSITION)
 
 
-def decoded_positions(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
-    """Orders-topic positions, once each, with their decoded envelope."""
+def decoded(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
+    """Orders-topic records with their decoded envelope, copies included.
+
+    Jobs project the few columns they need and then call ``once_per_position``,
+    so the deduplicating shuffle carries narrow rows rather than raw JSON.
+    """
     keep = keep if keep is not None else ["timestamp", "key", "value"]
-    raw = positions(orders_topic(spark, folder), keep)
-    return decode(raw, keep=POSITION + keep)
+    return decode(orders_topic(spark, folder), keep=POSITION + keep)
+
+
+def once_per_position(df: DataFrame) -> DataFrame:
+    """Rows of distinct positions; copies at one position are identical."""
+    return df.dropDuplicates(POSITION)
 
 
 def changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,12 +43,12 @@ def resume_alerts_after_commit(spark: SparkSession, folder: str, group: str = "o
     The new job checkpoints its own position from then on.
     """
     starts = start_positions(spark, folder, group)
-    src = _source(spark, folder).dropDuplicates(POSITION)
+    fields = alert_fields(decode(_source(spark, folder), keep=POSITION + ["timestamp"]))
     # One row per partition of the topic.
-    positioned = src.join(F.broadcast(starts), ["topic", "partition"], "left").where(
+    positioned = fields.join(F.broadcast(starts), ["topic", "partition"], "left").where(
         F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
     ).drop("start_offset")
-    rows = alert_rows(alert_fields(decode(positioned, keep=POSITION + ["timestamp"])))
+    rows = alert_rows(positioned.dropDuplicates(POSITION))
     root = run_folder(spark, "resumed_alerts")
     finish(append_parquet(rows, f"{root}/alerts", f"{root}/_cp/alerts"))
     return spark.read.parquet(f"{root}/alerts")

@@ -16,7 +16,7 @@ from tidemark.operators.capture import select_tables as keep_tables
 from tidemark.operators.envelope import after_field_mismatch, decode, value_text
 from tidemark.operators.lake import lake_rows_with_price_text
 from tidemark.operators.sequence import running_max
-from tidemark.plans.common import decoded_positions, orders_topic, positions, ts
+from tidemark.plans.common import decoded, once_per_position, orders_topic, positions, ts
 from tidemark.schemas import POSITION
 from tidemark.session import use_utc
 from tidemark.sources.tables import ORDERS_TOPIC, read_topic
@@ -27,13 +27,13 @@ DECLARED_FIELDS = ["id", "order_date", "customer_name", "product_name", "price",
 def select_tables(spark: SparkSession, folder: str, prefix: str = "shopcdc",
                   tables: tuple[str, ...] = ("public.orders",)) -> DataFrame:
     """Change records of the listed source tables only, all columns unchanged."""
-    return keep_tables(read_topic(spark, folder), prefix, list(tables))
+    return keep_tables(read_topic(spark, folder, spread_scan=False), prefix, list(tables))
 
 
 def hot_keys(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` source keys with the most records in the orders topic, and their
     share of it (tombstones and unreadable values included)."""
-    pos = positions(orders_topic(spark, folder), ["key"])
+    pos = positions(orders_topic(spark, folder, decodes=False), ["key"])
     key_text = F.col("key").cast("string")
     key_id = F.when(F.is_valid_utf8(key_text), F.from_json(key_text, "id long")["id"])
     per_key = pos.where(key_id.isNotNull()).groupBy(key_id.alias("id")).agg(F.count(F.lit(1)).alias("records"))
@@ -51,7 +51,7 @@ def partition_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Records, distinct keys and value bytes per topic partition, with each
     partition's share of its topic."""
     use_utc(spark)
-    pos = positions(read_topic(spark, folder), ["key", "value"])
+    pos = positions(read_topic(spark, folder, spread_scan=False), ["key", "value"])
     per = pos.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.countDistinct("key").alias("keys"),
@@ -65,7 +65,7 @@ def late_records(spark: SparkSession, folder: str, max_lateness_ms: int = 10 * 6
     ``max_lateness_ms``: lateness is the greatest timestamp at a smaller offset
     of the partition minus the record's own."""
     use_utc(spark)
-    pos = positions(read_topic(spark, folder), ["timestamp"])
+    pos = positions(read_topic(spark, folder, spread_scan=False), ["timestamp"])
     micros = F.unix_micros(F.col("timestamp"))
     seen = running_max(pos, ["topic", "partition"], [F.col("offset")], micros, "newest_before")
     lateness = F.floor((F.col("newest_before") - micros) / 1000).cast("long")
@@ -85,10 +85,9 @@ def record_kind() -> F.Column:
 def change_counts_by_op(spark: SparkSession, folder: str) -> DataFrame:
     """Daily volume of the orders topic by kind of record: each operation,
     tombstones and unreadable records."""
-    rec = decoded_positions(spark, folder, ["timestamp", "value"])
-    return rec.groupBy(utc_date(F.col("timestamp")).alias("day"), record_kind().alias("kind")).agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    rec = decoded(spark, folder, ["timestamp", "value"])
+    kinds = once_per_position(rec.select(*POSITION, utc_date(F.col("timestamp")).alias("day"), record_kind().alias("kind")))
+    return kinds.groupBy("day", "kind").agg(F.count(F.lit(1)).alias("records"))
 
 
 def _nearest_rank(col: str, p: float) -> F.Column:
@@ -102,10 +101,10 @@ def _nearest_rank(col: str, p: float) -> F.Column:
 
 def ingest_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly delay from source commit to topic record (capture latency)."""
-    rec = decoded_positions(spark, folder, ["timestamp", "value"])
+    rec = decoded(spark, folder, ["timestamp"])
     rec = rec.where(F.col("has_payload") & F.col("payload.source.ts_ms").isNotNull())
     delay = (F.unix_millis(F.col("timestamp")) - F.col("payload.source.ts_ms")).alias("delay_ms")
-    d = rec.select(hour_of(F.col("timestamp")).alias("hour"), delay)
+    d = once_per_position(rec.select(*POSITION, hour_of(F.col("timestamp")).alias("hour"), delay))
     return d.groupBy("hour").agg(
         F.count(F.lit(1)).alias("records"),
         _nearest_rank("delay_ms", 0.5).cast("long").alias("p50_ms"),
@@ -116,9 +115,10 @@ def ingest_freshness(spark: SparkSession, folder: str) -> DataFrame:
 def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
     """Fields seen in after-images, when first and last seen, and whether the
     declared row schema has them."""
-    rec = decoded_positions(spark, folder, ["timestamp", "value"]).where(F.col("has_payload"))
+    rec = decoded(spark, folder, ["timestamp", "value"]).where(F.col("has_payload"))
     after = F.get_json_object(value_text(F.col("value")), "$.payload.after")
-    fields = rec.select("timestamp", F.explode(F.json_object_keys(after)).alias("field"))
+    keys = once_per_position(rec.select(*POSITION, "timestamp", F.json_object_keys(after).alias("fields")))
+    fields = keys.select("timestamp", F.explode("fields").alias("field"))
     return fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("records"),
         F.min("timestamp").alias("first_seen"),
@@ -135,10 +135,15 @@ def unparsable_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def tombstone_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Keys whose deletes and tombstones do not pair up, which breaks log compaction."""
-    rec = decoded_positions(spark, folder, ["key", "value"]).where(F.col("key").isNotNull())
-    per = rec.groupBy("key").agg(
-        F.count(F.when(F.col("has_payload") & (F.col("payload.op") == "d"), 1)).alias("deletes"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
+    rec = decoded(spark, folder, ["key", "value"]).where(F.col("key").isNotNull())
+    flags = once_per_position(rec.select(
+        *POSITION, "key",
+        (F.col("has_payload") & (F.col("payload.op") == "d")).alias("is_delete"),
+        F.col("value").isNull().alias("is_tombstone"),
+    ))
+    per = flags.groupBy("key").agg(
+        F.count(F.when(F.col("is_delete"), 1)).alias("deletes"),
+        F.count(F.when(F.col("is_tombstone"), 1)).alias("tombstones"),
     )
     return per.where(F.col("deletes") != F.col("tombstones")).select(
         F.col("key").cast("string").alias("key"), "deletes", "tombstones"
@@ -148,7 +153,7 @@ def tombstone_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def compacted_topic_view(spark: SparkSession, folder: str) -> DataFrame:
     """What log compaction keeps: each key's record at the greatest (partition,
     offset), with keys whose latest record is a tombstone gone."""
-    pos = positions(orders_topic(spark, folder), ["key", "value"]).where(F.col("key").isNotNull())
+    pos = positions(orders_topic(spark, folder, decodes=False), ["key", "value"]).where(F.col("key").isNotNull())
     latest = pos.groupBy("key").agg(
         F.max_by(F.struct("partition", "offset", "value"), F.struct("partition", "offset")).alias("r")
     )
@@ -175,7 +180,7 @@ def replay_start_offsets(spark: SparkSession, folder: str, topic: str = ORDERS_T
     """Per partition, the first offset whose record time is at or after
     ``start_time``, to restart a consumer from a point in time."""
     use_utc(spark)
-    raw = read_topic(spark, folder, [topic])
+    raw = read_topic(spark, folder, [topic], spread_scan=False)
     return raw.groupBy("partition").agg(
         F.min(F.when(F.col("timestamp") >= ts(start_time), F.col("offset"))).alias("offset")
     )
@@ -188,7 +193,7 @@ def change_rate_anomalies(spark: SparkSession, folder: str, z_limit: float = 3.0
     The hourly series has one row per hour of the topic's time span, so the
     rolling window runs over a series whose size follows time, not volume.
     """
-    pos = positions(orders_topic(spark, folder), ["timestamp"])
+    pos = positions(orders_topic(spark, folder, decodes=False), ["timestamp"])
     hourly = pos.groupBy(hour_of(F.col("timestamp")).alias("hour")).agg(F.count(F.lit(1)).alias("records"))
     span = hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
@@ -220,11 +225,16 @@ def rejected_reason(text_col: str = "value") -> F.Column:
 
 
 def rejected(raw: DataFrame) -> DataFrame:
-    """Records with a value that cannot be read correctly, with the reason."""
+    """Records with a value that cannot be read correctly, with the reason.
+
+    Positions are made unique after the filter, so only rejected records
+    cross the shuffle.
+    """
     rec = decode(raw.where(F.col("value").isNotNull()), keep=POSITION + ["value"])
-    return rec.select(*POSITION, "value", rejected_reason().alias("reason")).where(F.col("reason").isNotNull())
+    bad = rec.select(*POSITION, "value", rejected_reason().alias("reason")).where(F.col("reason").isNotNull())
+    return once_per_position(bad)
 
 
 def rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of orders-topic records that cannot be read correctly."""
-    return rejected(positions(orders_topic(spark, folder), ["value"]))
+    return rejected(orders_topic(spark, folder))

@@ -29,15 +29,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def read_topic(spark: SparkSession, folder: str, topics: list[str] | None = None) -> DataFrame:
+def read_topic(spark: SparkSession, folder: str, topics: list[str] | None = None,
+               spread_scan: bool = True) -> DataFrame:
     """Batch scan of the change records, optionally of some topics only.
 
     The topic filter is a plain column predicate, so it reaches the Parquet scan.
+    Jobs that decode values ask for the scan to be spread (see ``spread``);
+    jobs that only look at positions and keys do not.
     """
     raw = spark.read.schema(RAW_RECORD).parquet(table_path(folder, "order_changes"))
     if topics is not None:
         raw = raw.where(F.col("topic").isin(*topics))
-    return raw
+    return spread(raw) if spread_scan else raw
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Decoding JSON is the costly step of most jobs and runs where the records
+    are read; a table stored in a few large row groups would leave most cores
+    idle.  A large table already yields many splits and is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_topic_stream(

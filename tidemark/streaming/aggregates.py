@@ -45,9 +45,11 @@ def read_updates(spark: SparkSession, path: str, key: list[str], values: list[st
 
 def changes_per_minute(source: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
     """Per UTC minute of record time and operation: records at distinct positions."""
-    raw = source.where(F.col("topic") == topic).dropDuplicates(POSITION)
-    rec = decode(raw, keep=["timestamp"]).where(F.col("has_payload") & F.col("payload.op").isNotNull())
-    return rec.groupBy(F.window("timestamp", "1 minute").start.alias("window_start"), F.col("payload.op").alias("op")).agg(
+    rec = decode(source.where(F.col("topic") == topic), keep=POSITION + ["timestamp"])
+    ops = rec.where(F.col("has_payload") & F.col("payload.op").isNotNull()).select(
+        *POSITION, "timestamp", F.col("payload.op").alias("op")
+    ).dropDuplicates(POSITION)
+    return ops.groupBy(F.window("timestamp", "1 minute").start.alias("window_start"), "op").agg(
         F.count(F.lit(1)).alias("records")
     )
 

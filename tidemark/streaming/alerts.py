@@ -16,8 +16,8 @@ from tidemark.streaming.runs import append_parquet
 
 def alert_stream(source: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
     """Alert rows of a stream of change records; a position alerts once."""
-    raw = source.where(F.col("topic") == topic).dropDuplicates(POSITION)
-    return alert_rows(alert_fields(decode(raw, keep=POSITION + ["timestamp"])))
+    fields = alert_fields(decode(source.where(F.col("topic") == topic), keep=POSITION + ["timestamp"]))
+    return alert_rows(fields.dropDuplicates(POSITION))
 
 
 def run_alerts(source: DataFrame, alerts_path: str, checkpoint: str, available_now: bool = True,
@@ -33,5 +33,5 @@ def run_alerts(source: DataFrame, alerts_path: str, checkpoint: str, available_n
 def run_rejected(source: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None, topic: str = ORDERS_TOPIC) -> StreamingQuery:
     """Write records that cannot be read correctly to their own table, with a reason."""
-    raw = source.where(F.col("topic") == topic).dropDuplicates(POSITION)
-    return append_parquet(rejected(raw), path, checkpoint, available_now, processing_time)
+    return append_parquet(rejected(source.where(F.col("topic") == topic)), path, checkpoint, available_now,
+                          processing_time)

@@ -16,8 +16,8 @@ SLA = "INTERVAL 1 HOUR"
 
 
 def alertable_stream(source: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
-    raw = source.where(F.col("topic") == topic).dropDuplicates(POSITION)
-    return alert_fields(decode(raw, keep=POSITION + ["timestamp"])).select(*POSITION, "timestamp")
+    fields = alert_fields(decode(source.where(F.col("topic") == topic), keep=POSITION + ["timestamp"]))
+    return fields.select(*POSITION, "timestamp").dropDuplicates(POSITION)
 
 
 def in_time_matches(alertable: DataFrame, deliveries: DataFrame) -> DataFrame:

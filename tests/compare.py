@@ -39,6 +39,8 @@ def norm(v):
         return ("i", v)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return ("x", bytes(v))
+    if isinstance(v, dict):
+        return ("l", tuple(norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(norm(x) for x in v))
     if v is None:

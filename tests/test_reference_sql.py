@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.plans import alerts, imports, lake, state, topic
+from tidemark.plans import activity, alerts, imports, lake, state, streams, topic
 from tidemark.plans.reference_sql import BY_JOB
 
 from .compare import duck, mismatch
@@ -45,6 +45,27 @@ JOBS = {
     "import_conflicts": imports.import_conflicts,
     "snapshot_status_counts": imports.snapshot_status_counts,
     "snapshot_changes": imports.snapshot_changes,
+    "before_image_breaks": state.before_image_breaks,
+    "order_history_scd2": state.order_history_scd2,
+    "incremental_extract": state.incremental_extract,
+    "reconcile_stream_with_snapshots": state.reconcile_stream_with_snapshots,
+    "customer_totals": state.customer_totals,
+    "customer_name_variants": state.customer_name_variants,
+    "schema_drift_fields": topic.schema_drift_fields,
+    "change_rate_anomalies": topic.change_rate_anomalies,
+    "order_alerts_stream": streams.order_alerts_stream,
+    "backfill_missing_alerts": alerts.backfill_missing_alerts,
+    "resume_alerts_after_commit": streams.resume_alerts_after_commit,
+    "alert_sla_stream": streams.alert_sla_stream,
+    "changes_per_minute_stream": streams.changes_per_minute_stream,
+    "hourly_insert_value_stream": streams.hourly_insert_value_stream,
+    "customer_sessions": activity.customer_sessions,
+    "diff_snapshots": imports.diff_snapshots,
+    "bootstrap_lake_from_snapshot": imports.bootstrap_lake_from_snapshot,
+    "order_notes_counts": state.order_notes_counts,
+    "upsert_order_mirror": streams.upsert_order_mirror,
+    "compact_lake": lake.compact_lake,
+    "serve_orders_table": lake.serve_orders_table,
 }
 
 

@@ -53,11 +53,11 @@ def _price(col: str) -> str:
 
 
 def _ts(micros: str) -> str:
-    return f"(make_timestamp({micros}) AT TIME ZONE 'UTC')"
+    return f"(make_timestamp(({micros})) AT TIME ZONE 'UTC')"
 
 
 def _ms(millis: str) -> str:
-    return f"(make_timestamp({millis} * 1000) AT TIME ZONE 'UTC')"
+    return f"(make_timestamp(({millis}) * 1000) AT TIME ZONE 'UTC')"
 
 
 def _cents_value(price: str, qty: str) -> str:
@@ -345,3 +345,250 @@ BY_JOB: dict[str, str] = {
     "alert_latency": ALERT_LATENCY_SQL,
     "ingest_freshness": INGEST_FRESHNESS_SQL,
 }
+
+
+def _name_key(col: str) -> str:
+    """Name key: NFC, trimmed, inner white space collapsed, lower case."""
+    return f"lower(regexp_replace(regexp_replace(nfc_normalize({col}), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g'))"
+
+
+def _image_struct(p: str) -> str:
+    return (f"{{'order_date': {_ts(p + '_order_date')}, 'customer_name': {p}_customer_name, "
+            f"'product_name': {p}_product_name, 'price': {_price(p + '_price')}, 'quantity': {p}_quantity, "
+            f"'status': {p}_status}}")
+
+
+_COMPARED = ["customer_name", "order_date", "price", "product_name", "quantity", "status"]
+
+
+def _differing(a: str, b: str) -> str:
+    items = ", ".join(f"CASE WHEN {a}.{c} IS DISTINCT FROM {b}.{c} THEN '{c}' END" for c in _COMPARED)
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+BEFORE_IMAGE_BREAKS_SQL = f"""WITH {CHANGES},
+lk AS (
+  SELECT id, lsn, op, {_image_struct('b')} AS b, lag({_image_struct('a')}) OVER w AS prev_img,
+         lag(lsn) OVER w AS prev_lsn
+  FROM ch WHERE lsn IS NOT NULL WINDOW w AS (PARTITION BY id ORDER BY lsn)
+)
+SELECT id, lsn, prev_lsn, {_differing('b', 'prev_img')} AS columns FROM lk
+WHERE op IN ('u', 'd') AND prev_lsn IS NOT NULL AND len({_differing('b', 'prev_img')}) > 0"""
+
+ORDER_HISTORY_SCD2_SQL = f"""WITH {CHANGES},
+nx AS (SELECT *, lead(ts_ms) OVER (PARTITION BY id ORDER BY lsn) AS next_ms FROM ch WHERE lsn IS NOT NULL)
+SELECT id, lsn, {_ms('ts_ms')} AS valid_from, {_ms('next_ms')} AS valid_to, next_ms IS NULL AS is_current,
+       {_ts('a_order_date')} AS order_date, a_customer_name AS customer_name, a_product_name AS product_name,
+       {_price('a_price')} AS price, a_quantity AS quantity, a_status AS status
+FROM nx WHERE op <> 'd'"""
+
+INCREMENTAL_EXTRACT_SQL = f"""WITH {CHANGES},
+touched AS (SELECT DISTINCT id FROM ch WHERE lsn IS NOT NULL AND ts_ms >= 1774396800000)
+SELECT l.id, l.op = 'd' AS deleted,
+  CASE WHEN l.op <> 'd' THEN {_ts('a_order_date')} END AS order_date,
+  CASE WHEN l.op <> 'd' THEN a_customer_name END AS customer_name,
+  CASE WHEN l.op <> 'd' THEN a_product_name END AS product_name,
+  CASE WHEN l.op <> 'd' THEN {_price('a_price')} END AS price,
+  CASE WHEN l.op <> 'd' THEN a_quantity END AS quantity,
+  CASE WHEN l.op <> 'd' THEN a_status END AS status,
+  l.lsn AS last_lsn
+FROM lastc l JOIN touched USING (id)"""
+
+RECONCILE_STREAM_WITH_SNAPSHOTS_SQL = f"""WITH {CHANGES},
+times AS (SELECT DISTINCT snapshot_at FROM order_snapshots),
+st AS (
+  SELECT t.snapshot_at, c.* FROM times t JOIN ch c ON c.lsn IS NOT NULL AND {_ms('c.ts_ms')} < t.snapshot_at
+  QUALIFY row_number() OVER (PARTITION BY t.snapshot_at, c.id ORDER BY c.lsn DESC) = 1
+),
+s AS (
+  SELECT snapshot_at, CAST(id AS BIGINT) AS id, {{'order_date': {_ts('a_order_date')}, 'customer_name': a_customer_name,
+    'product_name': a_product_name, 'price': try_cast({_price('a_price')} AS DECIMAL(10,2)), 'quantity': a_quantity,
+    'status': a_status}} AS v
+  FROM st WHERE op <> 'd'
+),
+o AS (
+  SELECT DISTINCT ON (id, snapshot_at) snapshot_at, id, {{'order_date': order_date AT TIME ZONE 'UTC',
+    'customer_name': customer_name, 'product_name': product_name, 'price': price, 'quantity': quantity,
+    'status': status}} AS v
+  FROM order_snapshots
+),
+j AS (
+  SELECT coalesce(o.snapshot_at, s.snapshot_at) AS snapshot_at, coalesce(o.id, s.id) AS id, o.v AS ov, s.v AS sv
+  FROM o FULL JOIN s ON o.snapshot_at = s.snapshot_at AND o.id = s.id
+)
+SELECT snapshot_at, id,
+  CASE WHEN sv IS NULL THEN 'missing' WHEN ov IS NULL THEN 'extra' ELSE 'different' END AS issue,
+  CASE WHEN sv IS NULL OR ov IS NULL THEN []::VARCHAR[] ELSE {_differing('ov', 'sv')} END AS columns
+FROM j WHERE sv IS NULL OR ov IS NULL OR len({_differing('ov', 'sv')}) > 0"""
+
+CUSTOMER_TOTALS_SQL = f"""WITH {CURRENT}
+SELECT {_name_key('customer_name')} AS customer, count(*) AS orders,
+       CAST(sum({_cents_value('price', 'quantity')}) AS DECIMAL(38,2)) AS order_value
+FROM cur WHERE customer_name IS NOT NULL GROUP BY 1"""
+
+CUSTOMER_NAME_VARIANTS_SQL = f"""WITH n AS (SELECT DISTINCT customer_name FROM order_snapshots WHERE customer_name IS NOT NULL)
+SELECT {_name_key('customer_name')} AS customer, count(*) AS variants, list_sort(list(customer_name)) AS spellings
+FROM n GROUP BY 1 HAVING count(*) >= 2"""
+
+SCHEMA_DRIFT_FIELDS_SQL = f"""WITH {DECODED_ORDERS},
+f AS (SELECT "timestamp", unnest(json_keys(j, '$.payload.after')) AS field FROM rec
+      WHERE has_payload AND json_type(j, '$.payload.after') = 'OBJECT')
+SELECT field, count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+  field IN ('id', 'order_date', 'customer_name', 'product_name', 'price', 'quantity', 'status') AS declared
+FROM f GROUP BY field"""
+
+CHANGE_RATE_ANOMALIES_SQL = """WITH pos AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM order_changes WHERE topic = 'shopcdc.public.orders'
+), h AS (
+  SELECT date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AS hour, count(*) AS records FROM pos GROUP BY 1
+), span AS (
+  SELECT unnest(range(min(hour), max(hour) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour FROM h
+), s AS (
+  SELECT span.hour, coalesce(h.records, 0) AS records FROM span LEFT JOIN h USING (hour)
+), w AS (
+  SELECT hour, records, count(*) OVER p AS n, avg(records) OVER p AS mean, stddev_pop(records) OVER p AS std
+  FROM s WINDOW p AS (ORDER BY hour ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
+)
+SELECT hour AT TIME ZONE 'UTC' AS hour, records, mean, std, (records - mean) / std AS z FROM w
+WHERE n = 24 AND std > 0 AND abs((records - mean) / std) > 3"""
+
+_ALERT_ID = (
+    "lpad(lower(hex(epoch_ms(\"timestamp\"))), 12, '0')[1:8] || '-' || "
+    "lpad(lower(hex(epoch_ms(\"timestamp\"))), 12, '0')[9:12] || '-7' || h[1:3] || '-' || "
+    "substr('89ab', CAST(('0x' || h[4:4])::INTEGER % 4 AS INTEGER) + 1, 1) || h[5:7] || '-' || h[8:19]"
+)
+
+
+def _alert_message() -> str:
+    t = ("CASE WHEN a_order_date IS NULL THEN 'None' WHEN a_order_date = 0 THEN '0' "
+         "ELSE strftime(make_timestamp(a_order_date), '%Y-%m-%d %H:%M:%S') END")
+    parts = ", ".join([
+        "coalesce(a_customer_name, 'None')", "coalesce(a_product_name, 'None')", "coalesce(a_price, 'None')", t,
+    ])
+    return f"format('Khách hàng {{}} đã mua sản phẩm {{}} với giá {{}} vào lúc {{}}', {parts})"
+
+
+ALERTS = DECODED_ORDERS + f""",
+al AS (
+  SELECT topic, "partition", "offset", "timestamp", a_customer_name, a_product_name, a_price, a_order_date,
+         md5(topic || chr(0) || CAST("partition" AS VARCHAR) || chr(0) || CAST("offset" AS VARCHAR)) AS h
+  FROM rec WHERE has_payload AND op = 'c' AND a_obj
+),
+alerts AS (
+  SELECT {_ALERT_ID} AS alert_id, topic, "partition", "offset", {_alert_message()} AS message FROM al
+)"""
+
+ORDER_ALERTS_STREAM_SQL = f"""WITH {ALERTS}
+SELECT * FROM alerts"""
+
+BACKFILL_MISSING_ALERTS_SQL = f"""WITH {ALERTS}
+SELECT * FROM alerts a WHERE NOT EXISTS (
+  SELECT 1 FROM alert_deliveries d WHERE d.status = 'sent' AND d.topic = a.topic
+    AND d."partition" = a."partition" AND d."offset" = a."offset")"""
+
+RESUME_ALERTS_AFTER_COMMIT_SQL = f"""WITH {ALERTS},
+st AS (
+  SELECT topic, "partition", arg_max("offset", (committed_at, "offset")) AS start_offset
+  FROM consumer_offsets WHERE group_id = 'order-alerts' AND topic = 'shopcdc.public.orders' GROUP BY ALL
+)
+SELECT a.* FROM alerts a LEFT JOIN st USING (topic, "partition")
+WHERE st.start_offset IS NULL OR a."offset" >= st.start_offset"""
+
+ALERT_SLA_STREAM_SQL = f"""WITH {DECODED_ORDERS},
+a AS (SELECT topic, "partition", "offset", "timestamp" FROM rec WHERE has_payload AND op = 'c' AND a_obj)
+SELECT topic, "partition", "offset", EXISTS (
+  SELECT 1 FROM alert_deliveries d WHERE d.status = 'sent' AND d.topic = a.topic AND d."partition" = a."partition"
+    AND d."offset" = a."offset" AND d.delivered_at >= a."timestamp" AND d.delivered_at <= a."timestamp" + INTERVAL 1 HOUR
+) AS in_time FROM a"""
+
+CHANGES_PER_MINUTE_STREAM_SQL = f"""WITH {DECODED_ORDERS}
+SELECT date_trunc('minute', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start, op, count(*) AS records
+FROM rec WHERE has_payload AND op IS NOT NULL GROUP BY 1, 2"""
+
+INSERTS = DECODED_ORDERS + """,
+ins AS (
+  SELECT DISTINCT ON (a_id, lsn) a_id AS id, lsn, ts_ms, a_customer_name AS customer_name, a_price, a_quantity
+  FROM rec WHERE has_payload AND op = 'c' AND a_obj AND a_id IS NOT NULL
+)"""
+
+HOURLY_INSERT_VALUE_STREAM_SQL = f"""WITH {INSERTS}
+SELECT date_trunc('hour', {_ms('ts_ms')} AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour, count(*) AS inserts,
+       CAST(sum({_cents_value(_price('a_price'), 'a_quantity')}) AS DECIMAL(38,2)) AS order_value
+FROM ins GROUP BY 1"""
+
+CUSTOMER_SESSIONS_SQL = f"""WITH {INSERTS},
+c AS (SELECT {_name_key('customer_name')} AS customer, id, lsn, ts_ms FROM ins
+      WHERE customer_name IS NOT NULL AND ts_ms IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts_ms) OVER w IS NULL OR ts_ms - lag(ts_ms) OVER w >= 1800000 THEN 1 ELSE 0 END AS start
+      FROM c WINDOW w AS (PARTITION BY customer ORDER BY ts_ms, id, lsn)),
+s AS (SELECT *, sum(start) OVER (PARTITION BY customer ORDER BY ts_ms, id, lsn ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT customer, {_ms('min(ts_ms)')} AS session_start, {_ms('max(ts_ms) + 1800000')} AS session_end, count(*) AS orders
+FROM s GROUP BY customer, sid"""
+
+DIFF_SNAPSHOTS_SQL = """WITH o AS (
+  SELECT DISTINCT ON (id) id, {'order_date': order_date, 'customer_name': customer_name, 'product_name': product_name,
+    'price': price, 'quantity': quantity, 'status': status} AS v
+  FROM order_snapshots WHERE snapshot_at = TIMESTAMPTZ '2026-03-12 00:00:00+00'
+), n AS (
+  SELECT DISTINCT ON (id) id, {'order_date': order_date, 'customer_name': customer_name, 'product_name': product_name,
+    'price': price, 'quantity': quantity, 'status': status} AS v
+  FROM order_snapshots WHERE snapshot_at = TIMESTAMPTZ '2026-03-22 00:00:00+00'
+)
+SELECT CASE WHEN o.v IS NULL THEN 'c' WHEN n.v IS NULL THEN 'd' ELSE 'u' END AS op, coalesce(o.id, n.id) AS id,
+       o.v AS before, n.v AS after
+FROM o FULL JOIN n ON o.id = n.id
+WHERE o.v IS DISTINCT FROM n.v"""
+
+BOOTSTRAP_LAKE_FROM_SNAPSHOT_SQL = """SELECT DISTINCT ON (id) CAST(id AS INTEGER) AS id, order_date AT TIME ZONE 'UTC' AS order_date,
+  customer_name, product_name, CAST(price AS DOUBLE) AS price, quantity, status
+FROM order_snapshots WHERE snapshot_at = TIMESTAMPTZ '2026-03-12 00:00:00+00'"""
+
+ORDER_NOTES_COUNTS_SQL = f"""WITH {CURRENT},
+np AS (SELECT DISTINCT topic, "partition", "offset", value FROM order_changes WHERE topic = 'shopcdc.public.order_notes'),
+nj AS (SELECT CASE WHEN try(decode(value)) IS NOT NULL AND json_valid(try(decode(value)))
+                   AND json_type(try(decode(value))::JSON) = 'OBJECT' THEN try(decode(value))::JSON END AS j FROM np),
+notes AS (
+  SELECT CAST(json_extract(j, '$.payload.after.id') AS BIGINT) AS note_id,
+         CAST(json_extract(j, '$.payload.after.order_id') AS BIGINT) AS order_id,
+         json_extract_string(j, '$.payload.after.body') AS body,
+         CAST(json_extract(j, '$.payload.source.lsn') AS BIGINT) AS lsn
+  FROM nj WHERE json_type(j, '$.payload') = 'OBJECT'
+    AND json_type(j, '$.payload.after.id') IN ('UBIGINT', 'BIGINT')
+    AND json_type(j, '$.payload.after.order_id') IN ('UBIGINT', 'BIGINT')
+),
+latest AS (SELECT * FROM notes QUALIFY row_number() OVER (PARTITION BY note_id ORDER BY lsn DESC NULLS LAST) = 1)
+SELECT order_id, count(*) AS notes, sum(coalesce(length(body), 0)) AS body_chars,
+       order_id IN (SELECT id FROM cur) AS live
+FROM latest GROUP BY order_id"""
+
+UPSERT_ORDER_MIRROR_SQL = CURRENT_ORDERS_SQL
+COMPACT_LAKE_SQL = INGEST_CHANGES_TO_LAKE_SQL
+SERVE_ORDERS_TABLE_SQL = f"""WITH {LAKE_ROWS}
+SELECT id, coalesce(date_trunc('second', order_date AT TIME ZONE 'UTC') AT TIME ZONE 'UTC', TIMESTAMPTZ '1970-01-01 00:00:00+00') AS order_date,
+  coalesce(customer_name, '') AS customer_name, coalesce(product_name, '') AS product_name,
+  coalesce(price, 0.0) AS price, coalesce(quantity, 0) AS quantity, coalesce(status, '') AS status
+FROM lake"""
+
+BY_JOB.update({
+    "before_image_breaks": BEFORE_IMAGE_BREAKS_SQL,
+    "order_history_scd2": ORDER_HISTORY_SCD2_SQL,
+    "incremental_extract": INCREMENTAL_EXTRACT_SQL,
+    "reconcile_stream_with_snapshots": RECONCILE_STREAM_WITH_SNAPSHOTS_SQL,
+    "customer_totals": CUSTOMER_TOTALS_SQL,
+    "customer_name_variants": CUSTOMER_NAME_VARIANTS_SQL,
+    "schema_drift_fields": SCHEMA_DRIFT_FIELDS_SQL,
+    "change_rate_anomalies": CHANGE_RATE_ANOMALIES_SQL,
+    "order_alerts_stream": ORDER_ALERTS_STREAM_SQL,
+    "backfill_missing_alerts": BACKFILL_MISSING_ALERTS_SQL,
+    "resume_alerts_after_commit": RESUME_ALERTS_AFTER_COMMIT_SQL,
+    "alert_sla_stream": ALERT_SLA_STREAM_SQL,
+    "changes_per_minute_stream": CHANGES_PER_MINUTE_STREAM_SQL,
+    "hourly_insert_value_stream": HOURLY_INSERT_VALUE_STREAM_SQL,
+    "customer_sessions": CUSTOMER_SESSIONS_SQL,
+    "diff_snapshots": DIFF_SNAPSHOTS_SQL,
+    "bootstrap_lake_from_snapshot": BOOTSTRAP_LAKE_FROM_SNAPSHOT_SQL,
+    "order_notes_counts": ORDER_NOTES_COUNTS_SQL,
+    "upsert_order_mirror": UPSERT_ORDER_MIRROR_SQL,
+    "compact_lake": COMPACT_LAKE_SQL,
+    "serve_orders_table": SERVE_ORDERS_TABLE_SQL,
+})

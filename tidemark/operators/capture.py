@@ -121,15 +121,21 @@ def encode_changes(changes: DataFrame, prefix: str, schema: str, table: str, key
         _wire_image(F.col("after"), k).alias("after"),
     )
     value = F.to_json(F.struct(payload.alias("payload")), {"ignoreNullFields": "false"})
-    records = changes.select(
+    encoded = changes.select(
         F.lit(topic_name(prefix, schema, table)).alias("topic"),
         k.cast("bigint").alias("id"),
         F.col("op"),
+        F.to_json(F.struct(k.alias("id"))).alias("key"),
+        value.alias("value"),
+    )
+    # The tombstone flag is generated in a projection of its own: a generator in
+    # the same projection as the nested structs would drop their field names.
+    records = encoded.select(
+        "topic", "id", "op",
         F.explode(
             F.when(F.col("op") == "d", F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
         ).alias("is_tombstone"),
-        F.to_json(F.struct(k.alias("id"))).alias("key"),
-        value.alias("value"),
+        "key", "value",
     )
     return records.withColumn("value", F.when(~F.col("is_tombstone"), F.col("value")))
 

@@ -109,28 +109,29 @@ def compact(spark: SparkSession, lake: str, target_bytes: int = DEFAULT_TARGET_B
     writing its list of consumed files.  Rows are neither filtered, sorted nor
     deduplicated.  Returns counts of files and rows.
     """
-    fresh = _landing_rows(spark, lake, with_path=True)
-    if fresh is None:
+    if not _exists(spark, landing(lake)):
         return {"files_in": 0, "files_out": 0, "rows": 0}
+    # One row per committed landing file: its path and size, from file metadata.
+    files_df = (
+        spark.read.schema(LAKE).parquet(landing(lake))
+        .select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("size"))
+        .distinct()
+    )
     gens = generations(spark, lake)
     if gens:
         consumed = spark.read.text([g + "/_consumed" for g in gens]).select(F.col("value").alias("_file"))
-        fresh = fresh.join(consumed, "_file", "left_anti")
-    sizes = (
-        fresh.select(F.col("_file"), F.col("_metadata.file_size").alias("size"))
-        .groupBy("_file").agg(F.max("size").alias("size"))
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes"))
-        .first()
-    )
-    files_in, total = int(sizes["files"] or 0), int(sizes["bytes"] or 0)
+        files_df = files_df.join(consumed, "_file", "left_anti")
+    listed = files_df.collect()
+    files = [r["_file"] for r in listed]
+    files_in, total = len(files), sum(int(r["size"]) for r in listed)
     if files_in == 0:
         return {"files_in": 0, "files_out": 0, "rows": 0}
-    files = [r["_file"] for r in fresh.select("_file").distinct().collect()]
     rows = spark.read.schema(LAKE).parquet(*files)
     expected = rows.count()
     n_out = max(1, math.ceil(total / target_bytes))
     gen = f"{lake.rstrip('/')}/compacted/gen-{_stamp()}"
-    rows.repartition(n_out).write.mode("errorifexists").parquet(gen)
+    # Merging read partitions into n_out writers needs no shuffle.
+    rows.coalesce(n_out).write.mode("errorifexists").parquet(gen)
     written = spark.read.schema(LAKE).parquet(gen).count()
     if written != expected:
         raise RuntimeError(f"compaction wrote {written} rows, expected {expected}; generation left uncommitted")

@@ -66,6 +66,8 @@ JOBS = {
     "upsert_order_mirror": streams.upsert_order_mirror,
     "compact_lake": lake.compact_lake,
     "serve_orders_table": lake.serve_orders_table,
+    "rejected_records": streams.rejected_records_stream,
+    "prepare_import_load": imports.prepare_import_load,
 }
 
 

@@ -592,3 +592,44 @@ BY_JOB.update({
     "compact_lake": COMPACT_LAKE_SQL,
     "serve_orders_table": SERVE_ORDERS_TABLE_SQL,
 })
+
+_INT_FIELDS = ["id", "order_date", "quantity"]
+_TEXT_FIELDS = ["customer_name", "product_name", "price", "status"]
+
+
+def _mistyped() -> str:
+    checks = [f"coalesce(json_type(j, '$.payload.after.{f}') NOT IN ('UBIGINT', 'BIGINT', 'NULL'), false)" for f in _INT_FIELDS]
+    checks += [f"coalesce(json_type(j, '$.payload.after.{f}') NOT IN ('VARCHAR', 'NULL'), false)" for f in _TEXT_FIELDS]
+    return "(" + " OR ".join(checks) + ")"
+
+
+REJECTED_RECORDS_SQL = f"""WITH {DECODED_ORDERS},
+r AS (
+  SELECT topic, "partition", "offset", value,
+    CASE WHEN t IS NULL THEN 'value is not valid UTF-8'
+         WHEN j IS NULL THEN 'value is not one complete JSON object'
+         WHEN NOT has_payload THEN 'no payload object'
+         WHEN op = 'c' AND coalesce(json_type(j, '$.payload.after'), 'NULL') <> 'OBJECT' THEN 'insert without an after-image'
+         WHEN {_mistyped()} THEN 'after-image field of the wrong type'
+    END AS reason
+  FROM rec WHERE value IS NOT NULL
+)
+SELECT * FROM r WHERE reason IS NOT NULL"""
+
+PREPARE_IMPORT_LOAD_SQL = """WITH rows AS (
+  SELECT DISTINCT ON (import_id) import_id, id,
+    CASE WHEN list_contains(omitted, 'order_date') THEN TIMESTAMP '2026-04-01 00:00:00' ELSE order_date END AS order_date,
+    customer_name, product_name, price, quantity,
+    CASE WHEN list_contains(omitted, 'status') THEN 'PENDING' ELSE status END AS status
+  FROM order_imports
+), dup AS (SELECT id FROM order_imports WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1),
+latest AS (SELECT id FROM order_snapshots WHERE snapshot_at = (SELECT max(snapshot_at) FROM order_snapshots)),
+bad AS (
+  SELECT import_id FROM order_imports
+  WHERE id IN (SELECT id FROM dup) OR id < 1 OR id > 2147483647 OR length(customer_name) > 100
+     OR length(product_name) > 100 OR length(status) > 20 OR abs(price) >= 100000000
+     OR id IN (SELECT id FROM latest)
+)
+SELECT * FROM rows WHERE import_id NOT IN (SELECT import_id FROM bad)"""
+
+BY_JOB.update({"rejected_records": REJECTED_RECORDS_SQL, "prepare_import_load": PREPARE_IMPORT_LOAD_SQL})

@@ -217,7 +217,7 @@ def rejected_reason(text_col: str = "value") -> F.Column:
     p = F.col("payload")
     return (
         F.when(~F.col("utf8"), F.lit("value is not valid UTF-8"))
-        .when(p.isNull() & F.col("corrupt").isNotNull(), F.lit("value is not one complete JSON object"))
+        .when(p.isNull() & F.json_object_keys(text).isNull(), F.lit("value is not one complete JSON object"))
         .when(p.isNull(), F.lit("no payload object"))
         .when((p["op"] == "c") & p["after"].isNull(), F.lit("insert without an after-image"))
         .when(F.col("corrupt").isNotNull() & after_field_mismatch(text), F.lit("after-image field of the wrong type"))

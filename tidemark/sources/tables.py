@@ -62,13 +62,17 @@ def read_topic_stream(
     topics: list[str] | None = None,
     max_files_per_trigger: int | None = None,
     kafka: dict[str, str] | None = None,
+    spread_scan: bool = True,
 ) -> DataFrame:
     """Unbounded scan of change records.
 
     With ``kafka`` (options such as ``kafka.bootstrap.servers``) it subscribes to
     ``topics`` from the earliest offset and tolerates expired offsets; the Kafka
-    connector must be on the class path.  Otherwise it streams Parquet files of
-    raw records from ``path``, a folder or a single file.
+    connector must be on the class path, and ``minPartitions`` spreads a topic
+    with few partitions.  Otherwise it streams Parquet files of raw records from
+    ``path``, a folder or a single file; when the files present at start give
+    fewer splits than the cluster has cores, micro-batches are spread before
+    decoding (``spread_scan``).
     """
     if kafka is not None:
         reader = (
@@ -89,6 +93,14 @@ def read_topic_stream(
     raw = reader.parquet(folder)
     if topics is not None:
         raw = raw.where(F.col("topic").isin(*topics))
+    if spread_scan:
+        cores = spark.sparkContext.defaultParallelism
+        try:
+            splits = spark.read.schema(RAW_RECORD).parquet(path).rdd.getNumPartitions()
+        except Exception:
+            splits = cores
+        if splits < cores:
+            raw = raw.repartition(cores)
     return raw
 
 

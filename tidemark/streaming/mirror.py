@@ -42,11 +42,34 @@ def _latest(spark: SparkSession, root: str, before: int | None = None) -> str |
     return done[-1] if done else None
 
 
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+def _batch_rows(batch: DataFrame) -> DataFrame:
     last = last_changes(batch)
-    rows = last.select(
+    return last.select(
         "id", *cleaned("after")[1:], F.col("lsn").alias("last_lsn"), (F.col("op") == "d").alias("deleted")
     )
+
+
+def merge_batch_delta(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Merge one micro-batch into a Delta table with ``MERGE``: newer changes
+    replace or delete the key; older and repeated ones are ignored.  Deleted
+    keys keep a marker row so that a late older change stays ignored."""
+    from delta.tables import DeltaTable
+
+    rows = _batch_rows(batch)
+    if not DeltaTable.isDeltaTable(spark, path):
+        rows.write.format("delta").save(path)
+        return
+    (
+        DeltaTable.forPath(spark, path).alias("m")
+        .merge(rows.alias("b"), "m.id = b.id")
+        .whenMatchedUpdateAll(condition="b.last_lsn > m.last_lsn")
+        .whenNotMatchedInsertAll()
+        .execute()
+    )
+
+
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    rows = _batch_rows(batch)
     prev = _latest(spark, root, before=batch_id)
     if prev is not None:
         rows = rows.unionByName(spark.read.parquet(prev))
@@ -55,17 +78,23 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int)
 
 
 def run_mirror(source: DataFrame, root: str, checkpoint: str, available_now: bool = True,
-               processing_time: str | None = None) -> StreamingQuery:
+               processing_time: str | None = None, table_format: str = "parquet") -> StreamingQuery:
+    """Keep the mirror at ``root`` current; ``table_format="delta"`` merges in
+    place (Delta Lake must be installed), otherwise versions are rewritten."""
     spark = source.sparkSession
     changes = keyed_changes(source)
-    writer = changes.writeStream.foreachBatch(lambda df, bid: merge_batch(spark, root, df, bid)).option(
-        "checkpointLocation", checkpoint
-    )
+    if table_format == "delta":
+        step = lambda df, bid: merge_batch_delta(spark, root, df)
+    else:
+        step = lambda df, bid: merge_batch(spark, root, df, bid)
+    writer = changes.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now, processing_time).start()
 
 
-def read_mirror(spark: SparkSession, root: str) -> DataFrame:
-    """Live rows of the mirror's latest committed version."""
+def read_mirror(spark: SparkSession, root: str, table_format: str = "parquet") -> DataFrame:
+    """Live rows of the mirror (its latest committed version on Parquet)."""
+    if table_format == "delta":
+        return spark.read.format("delta").load(root).where(~F.col("deleted")).select(*LAKE_COLUMNS, "last_lsn")
     latest = _latest(spark, root)
     if latest is None:
         from tidemark.schemas import LAKE

@@ -155,10 +155,9 @@ def reconcile_stream_with_snapshots(spark: SparkSession, folder: str) -> DataFra
     ch = ch.withColumn("bucket", F.element_at(F.filter("times", lambda t: t > F.col("at")), 1)).where(
         F.col("bucket").isNotNull()
     )
-    per_bucket = ch.groupBy("id", "bucket", "times").agg(
-        F.max_by(F.struct("op", "lsn", "after"), F.col("lsn")).alias("last")
-    )
-    carried = per_bucket.select(
+    per_bucket = ch.groupBy("id", "bucket").agg(F.max_by(F.struct("op", "lsn", "after"), F.col("lsn")).alias("last"))
+    # Carry each key's last change of a bucket forward to that and every later snapshot.
+    carried = per_bucket.crossJoin(F.broadcast(times)).select(
         "id", "last", F.explode(F.filter("times", lambda t: t >= F.col("bucket"))).alias("snapshot_at")
     )
     state = (
@@ -245,7 +244,8 @@ def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def status_durations(spark: SparkSession, folder: str) -> DataFrame:
     """How long orders stay in each status, between source commit times of
     consecutive changes of an order."""
-    ch = _with_next(unique_changes(spark, folder).where(F.col("lsn").isNotNull()))
+    ch = unique_changes(spark, folder).where(F.col("lsn").isNotNull())
+    ch = _with_next(ch.select("id", "lsn", "op", "ts_ms", F.struct(F.col("after.status").alias("status")).alias("after")))
     iv = ch.where((F.col("op") != "d") & F.col("next").isNotNull()).select(
         F.col("after.status").alias("status"), (F.col("next.ts_ms") - F.col("ts_ms")).alias("ms")
     )

@@ -50,10 +50,12 @@ def spread(df: DataFrame) -> DataFrame:
     are read; a table stored in a few large row groups would leave most cores
     idle.  A large table already yields many splits and is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_topic_stream(

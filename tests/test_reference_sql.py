@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.plans import activity, alerts, imports, lake, state, streams, topic
+from tidemark.plans import activity, alerts, imports, lake, state, streams, topic, trends
 from tidemark.plans.reference_sql import BY_JOB
 
 from .compare import duck, mismatch
@@ -68,6 +68,8 @@ JOBS = {
     "serve_orders_table": lake.serve_orders_table,
     "rejected_records": streams.rejected_records_stream,
     "prepare_import_load": imports.prepare_import_load,
+    "status_daily_trend": trends.status_daily_trend,
+    "lake_versions_per_order": trends.lake_versions_per_order,
 }
 
 

@@ -633,3 +633,20 @@ bad AS (
 SELECT * FROM rows WHERE import_id NOT IN (SELECT import_id FROM bad)"""
 
 BY_JOB.update({"rejected_records": REJECTED_RECORDS_SQL, "prepare_import_load": PREPARE_IMPORT_LOAD_SQL})
+
+STATUS_DAILY_TREND_SQL = f"""WITH {CHANGES},
+cd AS (SELECT CAST({_ms('ts_ms')} AT TIME ZONE 'UTC' AS DATE) AS day FROM ch WHERE lsn IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS day FROM cd),
+st AS (
+  SELECT d.day, c.* FROM days d JOIN ch c
+    ON c.lsn IS NOT NULL AND {_ms('c.ts_ms')} < (CAST(d.day AS TIMESTAMP) + INTERVAL 1 DAY) AT TIME ZONE 'UTC'
+  QUALIFY row_number() OVER (PARTITION BY d.day, c.id ORDER BY c.lsn DESC) = 1
+)
+SELECT day, a_status AS status, count(*) AS orders,
+       CAST(sum({_cents_value(_price('a_price'), 'a_quantity')}) AS DECIMAL(38,2)) AS order_value
+FROM st WHERE op <> 'd' GROUP BY 1, 2"""
+
+LAKE_VERSIONS_PER_ORDER_SQL = f"""WITH {LAKE_ROWS}
+SELECT versions, count(*) AS orders FROM (SELECT id, count(*) AS versions FROM lake GROUP BY id) GROUP BY versions"""
+
+BY_JOB.update({"status_daily_trend": STATUS_DAILY_TREND_SQL, "lake_versions_per_order": LAKE_VERSIONS_PER_ORDER_SQL})

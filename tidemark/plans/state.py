@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions.cleaning import (
     cents,
@@ -20,16 +21,15 @@ from tidemark.functions.cleaning import (
     order_value,
     utc_date,
 )
-from tidemark.operators.changes import cleaned, current_state, state_as_of
+from tidemark.operators.changes import cleaned, state_as_of
 from tidemark.operators.envelope import decode
 from tidemark.operators.sequence import with_previous
-from tidemark.plans.common import changes, current, orders_topic, ts, unique_changes
+from tidemark.plans.common import changes, current, ts, unique_changes
 from tidemark.plans.summaries import value_by
 from tidemark.schemas import ORDER_COLUMNS
 from tidemark.session import run_folder, use_utc
 from tidemark.sources.tables import NOTES_TOPIC, read_snapshots, read_topic
 
-from pyspark.sql import types as T
 
 # Column names compared between two row images, in alphabetical order.
 COMPARED = sorted(ORDER_COLUMNS)

@@ -104,29 +104,30 @@ def write_lake(rows: DataFrame, lake: str, checkpoint: str, available_now: bool
 def compact(spark: SparkSession, lake: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> dict:
     """Merge the landing files not yet compacted into files near ``target_bytes``.
 
-    Reads a fixed list of committed landing files, writes them to a new
-    generation folder, checks the row count, then commits the generation by
+    The list of committed landing files to merge is fixed first and kept on
+    shared storage (a checkpoint), so files landing meanwhile are left for the
+    next run.  Their rows are written to a new generation folder without a
+    shuffle, the row count is checked, and the generation is committed by
     writing its list of consumed files.  Rows are neither filtered, sorted nor
-    deduplicated.  Returns counts of files and rows.
+    deduplicated.  Only counts reach the driver.  Returns counts of files and rows.
     """
     if not _exists(spark, landing(lake)):
         return {"files_in": 0, "files_out": 0, "rows": 0}
-    # One row per committed landing file: its path and size, from file metadata.
-    files_df = (
-        spark.read.schema(LAKE).parquet(landing(lake))
-        .select(F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("size"))
-        .distinct()
-    )
+
+    def landed() -> DataFrame:
+        return spark.read.schema(LAKE).parquet(landing(lake)).withColumn("_file", F.col("_metadata.file_path"))
+
+    listing = landed().select("_file", F.col("_metadata.file_size").alias("size")).distinct()
     gens = generations(spark, lake)
     if gens:
         consumed = spark.read.text([g + "/_consumed" for g in gens]).select(F.col("value").alias("_file"))
-        files_df = files_df.join(consumed, "_file", "left_anti")
-    listed = files_df.collect()
-    files = [r["_file"] for r in listed]
-    files_in, total = len(files), sum(int(r["size"]) for r in listed)
+        listing = listing.join(consumed, "_file", "left_anti")
+    listing = listing.checkpoint(eager=True)
+    totals = listing.agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")).first()
+    files_in, total = int(totals["files"]), int(totals["bytes"] or 0)
     if files_in == 0:
         return {"files_in": 0, "files_out": 0, "rows": 0}
-    rows = spark.read.schema(LAKE).parquet(*files)
+    rows = landed().join(listing.select("_file"), "_file", "left_semi").drop("_file")
     expected = rows.count()
     n_out = max(1, math.ceil(total / target_bytes))
     gen = f"{lake.rstrip('/')}/compacted/gen-{_stamp()}"
@@ -135,7 +136,7 @@ def compact(spark: SparkSession, lake: str, target_bytes: int = DEFAULT_TARGET_B
     written = spark.read.schema(LAKE).parquet(gen).count()
     if written != expected:
         raise RuntimeError(f"compaction wrote {written} rows, expected {expected}; generation left uncommitted")
-    spark.createDataFrame([(f,) for f in files], "value string").coalesce(1).write.text(gen + "/_consumed")
+    listing.select(F.col("_file").alias("value")).coalesce(1).write.text(gen + "/_consumed")
     return {"files_in": files_in, "files_out": n_out, "rows": expected, "generation": gen}
 
 

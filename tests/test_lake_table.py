@@ -77,3 +77,27 @@ def test_serving_view(spark):
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     nulls = read_lake(spark, lake).where(F.col("order_date").isNull()).count()
     assert view.where(F.col("order_date") == F.lit(epoch)).count() >= nulls
+
+
+def test_serving_view_sees_new_and_compacted_rows_once(spark):
+    root = tempfile.mkdtemp(prefix="run-serve2-")
+    src = os.path.join(root, "src")
+    raw = read_topic(spark, data_dir("sf0.001"))
+    raw.where(F.col("offset") % 2 == 0).write.parquet(os.path.join(src, "a"))
+    lake, cp = os.path.join(root, "lake"), os.path.join(root, "cp")
+
+    def ingest():
+        finish(run_ingest(read_topic_stream(spark, os.path.join(src, "*"), [ORDERS_TOPIC]), lake, cp))
+
+    ingest()
+    view = lake_jobs.serve(spark, lake, db="serve_two")
+    first = view.count()
+    assert first == read_lake(spark, lake).count()
+    compact(spark, lake, target_bytes=1 << 30)
+    assert spark.table("serve_two.orders_serving").count() == first  # before re-registering
+    lake_jobs.serve(spark, lake, db="serve_two")
+    assert spark.table("serve_two.orders_serving").count() == first  # pointed at the generation
+    raw.where(F.col("offset") % 2 == 1).write.parquet(os.path.join(src, "b"))
+    ingest()
+    total = lake_rows(raw.where(F.col("topic") == ORDERS_TOPIC)).count()
+    assert spark.table("serve_two.orders_serving").count() == total  # new rows without re-registering

@@ -10,7 +10,7 @@ from tidemark.plans.common import orders_topic
 from tidemark.plans.summaries import value_by
 from tidemark.schemas import LAKE, LAKE_COLUMNS
 from tidemark.session import run_folder, use_utc
-from tidemark.sources.lake import DEFAULT_TARGET_BYTES, compact, landing, read_lake, register_table
+from tidemark.sources.lake import DEFAULT_TARGET_BYTES, compact, generations, landing, read_lake, register_table
 from tidemark.sources.tables import ORDERS_TOPIC, read_topic_stream, table_path
 from tidemark.streaming.ingest import run_ingest
 from tidemark.streaming.runs import finish
@@ -63,6 +63,8 @@ def compact_lake(spark: SparkSession, folder: str, target_bytes: int = DEFAULT_T
     compacted table holds (the same multiset as before)."""
     lake = ingest(spark, folder)
     compact(spark, lake, target_bytes)
+    # The ingest stream resumes from its checkpoint after the compaction.
+    ingest(spark, folder, lake=lake)
     return read_lake(spark, lake)
 
 
@@ -75,22 +77,40 @@ SELECT id,
        coalesce(price, 0.0D) AS price,
        coalesce(quantity, 0) AS quantity,
        coalesce(status, '') AS status
-FROM {db}.{table}
+FROM ({rows})
 """
 
 
+def _lake_rows_sql(spark: SparkSession, lake: str) -> str:
+    """SQL for every committed lake row once: compacted generations plus the
+    landing rows no generation has consumed.  Path-based relations are listed
+    afresh by every query, so newly landed rows show up without re-registering."""
+    cols = ", ".join(LAKE_COLUMNS)
+    fresh = f"SELECT {cols}, _metadata.file_path AS _file FROM parquet.`{landing(lake)}`"
+    gens = generations(spark, lake)
+    if not gens:
+        return f"SELECT {cols} FROM parquet.`{landing(lake)}`"
+    consumed = " UNION ALL ".join(f"SELECT value AS _file FROM text.`{g}/_consumed`" for g in gens)
+    parts = [f"SELECT {cols} FROM parquet.`{g}`" for g in gens]
+    parts.append(f"SELECT {cols} FROM ({fresh}) l LEFT ANTI JOIN ({consumed}) c ON l._file = c._file")
+    return " UNION ALL ".join(parts)
+
+
 def serve(spark: SparkSession, lake: str, db: str = "shop", table: str = "orders_lake",
           view: str = "orders_serving") -> DataFrame:
-    """Register the lake under ``db.table`` with a serving view ``db.view``:
-    whole-second UTC times and no nulls (empty text, zero numbers, the epoch).
-
-    Registration is idempotent; re-running it refreshes the table's file list
-    so rows landed since are visible.
+    """Register the lake for SQL: database ``db``, external table ``db.table`` over
+    the landing files, and the serving view ``db.view`` over all committed rows
+    with whole-second UTC times and no nulls (empty text, zero numbers, the epoch).
+
+    Registration is idempotent.  The view reads the lake's files directly, so
+    rows landed later are visible at once; after a compaction, registering again
+    points the view at the new generation (until then it reads the same rows
+    from the landing files).  Users of the table itself run ``REFRESH TABLE``.
     """
     use_utc(spark)
     register_table(spark, db, table, lake)
     spark.sql(f"REFRESH TABLE {db}.{table}")
-    spark.sql(SERVING_SQL.format(db=db, table=table, view=view))
+    spark.sql(SERVING_SQL.format(db=db, view=view, rows=_lake_rows_sql(spark, lake)))
     return spark.table(f"{db}.{view}")
 
 

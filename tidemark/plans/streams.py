@@ -22,9 +22,14 @@ def _source(spark: SparkSession, folder: str, topics=(ORDERS_TOPIC,)) -> DataFra
 
 
 def order_alerts_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """One alert per new-order record, written by the alert stream on its own position."""
+    """One alert per new-order record, written by the alert stream on its own
+    position; unreadable records go to the quarantine stream beside it."""
     root = run_folder(spark, "alerts")
-    finish(run_alerts(_source(spark, folder), f"{root}/alerts", f"{root}/_cp/alerts"))
+    src = _source(spark, folder)
+    finish(
+        run_alerts(src, f"{root}/alerts", f"{root}/_cp/alerts"),
+        run_rejected(src, f"{root}/rejected", f"{root}/_cp/rejected"),
+    )
     return spark.read.parquet(f"{root}/alerts")
 
 

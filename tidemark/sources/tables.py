@@ -65,6 +65,7 @@ def read_topic_stream(
     max_files_per_trigger: int | None = None,
     kafka: dict[str, str] | None = None,
     spread_scan: bool = True,
+    starting_offsets: str = "earliest",
 ) -> DataFrame:
     """Unbounded scan of change records.
 
@@ -80,7 +81,7 @@ def read_topic_stream(
         reader = (
             spark.readStream.format("kafka")
             .option("subscribe", ",".join(topics or [ORDERS_TOPIC]))
-            .option("startingOffsets", "earliest")
+            .option("startingOffsets", starting_offsets)
             .option("failOnDataLoss", "false")
         )
         for k, v in kafka.items():
@@ -106,6 +107,22 @@ def read_topic_stream(
     return raw
 
 
+def kafka_starting_offsets(starts: DataFrame, topic_col: str = "topic", partition_col: str = "partition",
+                           offset_col: str = "start_offset") -> str:
+    """Kafka ``startingOffsets`` JSON from a table of start offsets per partition.
+
+    The table has one row per topic partition, so collecting it is bounded by
+    the topic's configuration; partitions missing from it start at the earliest
+    offset (-2).
+    """
+    import json
+
+    spec: dict[str, dict[str, int]] = {}
+    for r in starts.select(topic_col, partition_col, offset_col).collect():
+        spec.setdefault(r[0], {})[str(r[1])] = int(r[2]) if r[2] is not None else -2
+    return json.dumps(spec)
+
+
 def _as_folder(spark: SparkSession, path: str) -> tuple[str, str | None]:
     """A file stream source watches a folder; a single file is watched through
     its folder with a file-name filter."""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.cleaning import micros_to_timestamp, millis_to_timestamp
+from tidemark.functions.cleaning import millis_to_timestamp
 from tidemark.operators.envelope import after_image, decode
 
 CHANGE_OPS = ("c", "r", "u", "d")
@@ -79,6 +79,5 @@ __all__ = [
     "distinct_changes",
     "keyed_changes",
     "last_changes",
-    "micros_to_timestamp",
     "state_as_of",
 ]

@@ -97,7 +97,7 @@ def _lake_rows_sql(spark: SparkSession, lake: str) -> str:
 
 
 def serve(spark: SparkSession, lake: str, db: str = "shop", table: str = "orders_lake",
-          view: str = "orders_serving") -> DataFrame:
+          view: str = "orders_serving", db_location: str | None = None) -> DataFrame:
     """Register the lake for SQL: database ``db``, external table ``db.table`` over
     the landing files, and the serving view ``db.view`` over all committed rows
     with whole-second UTC times and no nulls (empty text, zero numbers, the epoch).
@@ -108,7 +108,7 @@ def serve(spark: SparkSession, lake: str, db: str = "shop", table: str = "orders
     from the landing files).  Users of the table itself run ``REFRESH TABLE``.
     """
     use_utc(spark)
-    register_table(spark, db, table, lake)
+    register_table(spark, db, table, lake, db_location)
     spark.sql(f"REFRESH TABLE {db}.{table}")
     spark.sql(SERVING_SQL.format(db=db, view=view, rows=_lake_rows_sql(spark, lake)))
     return spark.table(f"{db}.{view}")
@@ -118,7 +118,7 @@ def serve_orders_table(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the topic and expose the lake to SQL under serving types."""
     lake = ingest(spark, folder)
     db = "shop_" + lake.rsplit("-", 1)[-1][:12]
-    return serve(spark, lake, db=db)
+    return serve(spark, lake, db=db, db_location=f"{lake}/_catalog")
 
 
 def compaction_bins(spark: SparkSession, folder: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:

@@ -146,10 +146,12 @@ def _stamp() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def register_table(spark: SparkSession, db: str, name: str, lake: str) -> None:
-    """Idempotently create ``db`` and the external table ``db.name`` over the
-    lake's landing files, so any SQL can query the lake in place."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+def register_table(spark: SparkSession, db: str, name: str, lake: str, db_location: str | None = None) -> None:
+    """Idempotently create ``db`` (at ``db_location`` when given) and the external
+    table ``db.name`` over the lake's landing files, so any SQL can query the
+    lake in place."""
+    where = f" LOCATION '{db_location}'" if db_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {db}.{name} ("
         + ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LAKE.fields)

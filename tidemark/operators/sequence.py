@@ -16,6 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SLICE_ROWS = 2_000_000
+SLICE_ROWS_CONF = "spark.tidemark.sliceRows"
+"""Session setting that overrides the row budget of one slice."""
+
+
+def _budget(df: DataFrame, slice_rows: int | None) -> int:
+    if slice_rows is not None:
+        return slice_rows
+    return int(df.sparkSession.conf.get(SLICE_ROWS_CONF, str(DEFAULT_SLICE_ROWS)))
 
 
 def _sliced(df: DataFrame, key: list[str], order: list[Column], slice_rows: int) -> DataFrame:
@@ -55,14 +63,14 @@ def with_previous(
     carry: list[str],
     name: str = "prev",
     reverse: bool = False,
-    slice_rows: int = DEFAULT_SLICE_ROWS,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Adds a struct column ``name`` holding the ``carry`` columns of the previous
     row of the same key by ``order`` (the next row when ``reverse``); null for
     the first (last) row of a key."""
     if reverse:
         order = [-c for c in order]
-    sliced = _sliced(df, key, order, slice_rows)
+    sliced = _sliced(df, key, order, _budget(df, slice_rows))
     names = _order_names(order)
     carried = F.struct(*[F.col(c) for c in carry])
     w = Window.partitionBy(*key, "_slice").orderBy(*names)
@@ -87,11 +95,11 @@ def running_max(
     value: Column,
     name: str,
     inclusive: bool = False,
-    slice_rows: int = DEFAULT_SLICE_ROWS,
+    slice_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``name`` = greatest ``value`` over rows of the same key that come before
     this row by ``order`` (and this row too when ``inclusive``); null if none."""
-    sliced = _sliced(df.withColumn("_v", value), key, order, slice_rows)
+    sliced = _sliced(df.withColumn("_v", value), key, order, _budget(df, slice_rows))
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*key, "_slice").orderBy(*_order_names(order)).rowsBetween(Window.unboundedPreceding, end)
     inside = sliced.withColumn("_in", F.max("_v").over(w))

@@ -148,16 +148,17 @@ def reconcile_stream_with_snapshots(spark: SparkSession, folder: str) -> DataFra
     """
     use_utc(spark)
     snaps = read_snapshots(spark, folder).dropDuplicates(["id", "snapshot_at"])
-    times = snaps.agg(F.sort_array(F.collect_set("snapshot_at")).alias("times"))
-    ch = changes(spark, folder).where(F.col("lsn").isNotNull()).withColumn("at", millis_to_timestamp(F.col("ts_ms")))
-    # One row holding the few snapshot times.
-    ch = ch.crossJoin(F.broadcast(times))
+    # The few snapshot times, sorted, as a scalar subquery.
+    times = snaps.agg(F.sort_array(F.collect_set("snapshot_at"))).scalar()
+    ch = changes(spark, folder).where(F.col("lsn").isNotNull()).select(
+        "id", "op", "lsn", "after", millis_to_timestamp(F.col("ts_ms")).alias("at"), times.alias("times")
+    )
     ch = ch.withColumn("bucket", F.element_at(F.filter("times", lambda t: t > F.col("at")), 1)).where(
         F.col("bucket").isNotNull()
     )
     per_bucket = ch.groupBy("id", "bucket").agg(F.max_by(F.struct("op", "lsn", "after"), F.col("lsn")).alias("last"))
     # Carry each key's last change of a bucket forward to that and every later snapshot.
-    carried = per_bucket.crossJoin(F.broadcast(times)).select(
+    carried = per_bucket.select("id", "bucket", "last", times.alias("times")).select(
         "id", "last", F.explode(F.filter("times", lambda t: t >= F.col("bucket"))).alias("snapshot_at")
     )
     state = (

@@ -36,13 +36,12 @@ def hot_keys(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     key_text = F.col("key").cast("string")
     key_id = F.when(F.is_valid_utf8(key_text), F.from_json(key_text, "id long")["id"])
     per_key = pos.where(key_id.isNotNull()).groupBy(key_id.alias("id")).agg(F.count(F.lit(1)).alias("records"))
-    total = pos.agg(F.count(F.lit(1)).alias("total"))
+    total = pos.agg(F.count(F.lit(1))).scalar()
     top = per_key.orderBy(F.col("records").desc(), F.col("id").asc()).limit(n)
     w = Window.orderBy(F.col("records").desc(), F.col("id").asc())
-    # ``total`` is a single row.
-    return top.crossJoin(F.broadcast(total)).select(
+    return top.select(
         F.row_number().over(w).cast("int").alias("rank"), "id", "records",
-        (F.col("records") / F.col("total")).alias("share"),
+        (F.col("records") / total).alias("share"),
     )
 
 

@@ -45,11 +45,9 @@ def status_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
         F.sum("d.n").alias("n"), F.sum("d.v").alias("v"),
         F.sum(F.when(F.col("d.v").isNotNull(), F.col("d.n"))).alias("valued"),
     )
-    span = deltas.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    statuses = per_day.select("status").distinct()
-    # Days follow the log's time span and statuses are few; their product is small.
-    grid = days.crossJoin(F.broadcast(statuses))
+    lo, hi = deltas.agg(F.min("day")).scalar(), deltas.agg(F.max("day")).scalar()
+    # One row per status and day of the log's span: statuses are few and days follow time.
+    grid = per_day.select("status").distinct().select("status", F.explode(F.sequence(lo, hi)).alias("day"))
     # A null status is a group of its own, so statuses are matched null-safely.
     p = per_day.select(F.col("day").alias("p_day"), F.col("status").alias("p_status"), "n", "v", "valued")
     filled = grid.join(p, (grid["day"] == p["p_day"]) & grid["status"].eqNullSafe(p["p_status"]), "left")

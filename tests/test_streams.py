@@ -89,3 +89,15 @@ def test_windowed_counts_equal_batch(spark, topic_files):
     want = aggregates.hourly_insert_value(read_topic(spark, data_dir("sf0.001")))
     assert rows_of(got.collect()) == rows_of(want.collect())
     assert got.agg(F.sum("inserts")).first()[0] > 0
+
+
+def test_bounded_state_variant_runs(spark, topic_files):
+    """With a generous lateness bound nothing in the test data is late, so the
+    bounded-state variant gives the exact result too."""
+    root = tempfile.mkdtemp(prefix="run-bounded-")
+    src = read_topic_stream(spark, os.path.join(topic_files, "all"), max_files_per_trigger=1)
+    groups = aggregates.changes_per_minute(src, allowed_lateness="3650 days")
+    finish(aggregates.run_updates(groups, os.path.join(root, "u"), os.path.join(root, "cp")))
+    got = aggregates.read_updates(spark, os.path.join(root, "u"), ["window_start", "op"], ["records"])
+    want = aggregates.changes_per_minute(read_topic(spark, data_dir("sf0.001")))
+    assert rows_of(got.collect()) == rows_of(want.collect())

@@ -1,8 +1,12 @@
 """Windowed counts over the change stream, emitted as updates.
 
 Each micro-batch's updated groups are appended to a result log together with
-the batch id; the latest row per group is the result.  Late records update
-their window whenever they arrive, so the final result counts every record.
+the batch id; the latest row per group is the result.  By default late records
+update their window whenever they arrive, so the final result counts every
+record and state is kept for every window and every deduplication key.  With
+``allowed_lateness`` (such as ``"2 hours"``) an event-time watermark lets Spark
+drop state older than that, bounding it at the price of ignoring records that
+arrive later still.
 """
 
 from __future__ import annotations
@@ -43,18 +47,22 @@ def read_updates(spark: SparkSession, path: str, key: list[str], values: list[st
     return latest.select(*key, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def changes_per_minute(source: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
+def changes_per_minute(source: DataFrame, topic: str = ORDERS_TOPIC, allowed_lateness: str | None = None) -> DataFrame:
     """Per UTC minute of record time and operation: records at distinct positions."""
     rec = decode(source.where(F.col("topic") == topic), keep=POSITION + ["timestamp"])
     ops = rec.where(F.col("has_payload") & F.col("payload.op").isNotNull()).select(
         *POSITION, "timestamp", F.col("payload.op").alias("op")
-    ).dropDuplicates(POSITION)
+    )
+    if allowed_lateness:
+        ops = ops.withWatermark("timestamp", allowed_lateness).dropDuplicatesWithinWatermark(POSITION)
+    else:
+        ops = ops.dropDuplicates(POSITION)
     return ops.groupBy(F.window("timestamp", "1 minute").start.alias("window_start"), "op").agg(
         F.count(F.lit(1)).alias("records")
     )
 
 
-def hourly_insert_value(source: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
+def hourly_insert_value(source: DataFrame, topic: str = ORDERS_TOPIC, allowed_lateness: str | None = None) -> DataFrame:
     """Per UTC hour of source commit: new orders and their value, redelivered
     copies of an insert removed across micro-batches."""
     rec = decode(source.where(F.col("topic") == topic), keep=[])
@@ -65,7 +73,13 @@ def hourly_insert_value(source: DataFrame, topic: str = ORDERS_TOPIC) -> DataFra
         p["source"]["ts_ms"].alias("ts_ms"),
         clean_price(p["after"]["price"]).alias("price"),
         p["after"]["quantity"].alias("quantity"),
-    ).dropDuplicates(["id", "lsn"])
+    )
+    if allowed_lateness:
+        ins = ins.withColumn("committed", millis_to_timestamp(F.col("ts_ms"))).withWatermark(
+            "committed", allowed_lateness
+        ).dropDuplicatesWithinWatermark(["id", "lsn"])
+    else:
+        ins = ins.dropDuplicates(["id", "lsn"])
     return ins.groupBy(hour_of(millis_to_timestamp(F.col("ts_ms"))).alias("hour")).agg(
         F.count(F.lit(1)).alias("inserts"), total_value(F.col("price"), F.col("quantity")).alias("order_value")
     )

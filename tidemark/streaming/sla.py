@@ -20,13 +20,18 @@ def alertable_stream(source: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
     return fields.select(*POSITION, "timestamp").dropDuplicates(POSITION)
 
 
-def in_time_matches(alertable: DataFrame, deliveries: DataFrame) -> DataFrame:
+def in_time_matches(alertable: DataFrame, deliveries: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
     """Alertable positions with a sent delivery at most an hour after the record.
 
     An inner stream-stream join on the position with a time-range condition;
-    both sides stay in the checkpointed join state, so a delivery or record
-    arriving late still finds its partner.
+    by default both sides stay in the checkpointed join state, so a delivery or
+    record arriving late still finds its partner.  With ``allowed_lateness``
+    both sides get event-time watermarks and the time-range condition lets
+    Spark drop join state older than that.
     """
+    if allowed_lateness:
+        alertable = alertable.withWatermark("timestamp", allowed_lateness)
+        deliveries = deliveries.withWatermark("delivered_at", allowed_lateness)
     d = deliveries.where(F.col("status") == "sent").select(
         F.col("topic").alias("d_topic"), F.col("partition").alias("d_partition"),
         F.col("offset").alias("d_offset"), "delivered_at",
@@ -41,11 +46,13 @@ def in_time_matches(alertable: DataFrame, deliveries: DataFrame) -> DataFrame:
     return alertable.join(d, cond).select(*POSITION)
 
 
-def run_sla(source: DataFrame, deliveries: DataFrame, root: str, available_now: bool = True) -> list[StreamingQuery]:
+def run_sla(source: DataFrame, deliveries: DataFrame, root: str, available_now: bool = True,
+            allowed_lateness: str | None = None) -> list[StreamingQuery]:
     """Start the two streams: alertable positions, and in-time matches."""
     a = alertable_stream(source)
     q1 = append_parquet(a.select(*POSITION), f"{root}/alertable", f"{root}/_cp/alertable", available_now)
-    q2 = append_parquet(in_time_matches(a, deliveries), f"{root}/in_time", f"{root}/_cp/in_time", available_now)
+    matches = in_time_matches(a, deliveries, allowed_lateness)
+    q2 = append_parquet(matches, f"{root}/in_time", f"{root}/_cp/in_time", available_now)
     return [q1, q2]
 
 

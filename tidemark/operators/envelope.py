@@ -33,12 +33,13 @@ def decode(raw: DataFrame, row: T.StructType = WIRE_ROW, keep: list[str] | None
     raw columns to carry along (by default all of them).
     """
     keep = list(raw.columns) if keep is None else keep
-    text = value_text(F.col("value"))
+    texts = raw.select(*keep, value_text(F.col("value")).alias("_text"))
+    text = F.col("_text")
     parsed = F.struct(
         F.is_valid_utf8(text).alias("utf8"),
         F.from_json(text, envelope_schema(row), _JSON_OPTIONS).alias("env"),
     )
-    out = raw.select(*keep, F.inline(F.array(parsed)))
+    out = texts.select(*keep, F.inline(F.array(parsed)))
     return out.select(
         *keep,
         F.col("utf8"),

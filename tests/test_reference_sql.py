@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.plans import activity, alerts, imports, lake, state, streams, topic, trends
+from tidemark.plans import activity, alerts, imports, lake, stages, state, streams, topic, trends
 from tidemark.plans.reference_sql import BY_JOB
 
 from .compare import duck, mismatch
@@ -70,6 +70,8 @@ JOBS = {
     "prepare_import_load": imports.prepare_import_load,
     "status_daily_trend": trends.status_daily_trend,
     "lake_versions_per_order": trends.lake_versions_per_order,
+    "after_image": stages.after_images,
+    "clean_price": stages.price_texts,
 }
 
 

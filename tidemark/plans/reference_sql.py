@@ -650,3 +650,15 @@ LAKE_VERSIONS_PER_ORDER_SQL = f"""WITH {LAKE_ROWS}
 SELECT versions, count(*) AS orders FROM (SELECT id, count(*) AS versions FROM lake GROUP BY id) GROUP BY versions"""
 
 BY_JOB.update({"status_daily_trend": STATUS_DAILY_TREND_SQL, "lake_versions_per_order": LAKE_VERSIONS_PER_ORDER_SQL})
+
+AFTER_IMAGE_SQL = f"""WITH {DECODED_ORDERS}
+SELECT topic, "partition", "offset", op, a_id AS id, {_ts('a_order_date')} AS order_date,
+  a_customer_name AS customer_name, a_product_name AS product_name, {_price('a_price')} AS price,
+  a_quantity AS quantity, a_status AS status
+FROM rec WHERE has_payload AND a_obj"""
+
+CLEAN_PRICE_SQL = f"""WITH {DECODED_ORDERS}
+SELECT a_price AS price_text, {_price('a_price')} AS price, count(*) AS records
+FROM rec WHERE has_payload AND a_price IS NOT NULL GROUP BY a_price"""
+
+BY_JOB.update({"after_image": AFTER_IMAGE_SQL, "clean_price": CLEAN_PRICE_SQL})

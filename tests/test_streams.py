@@ -101,3 +101,22 @@ def test_bounded_state_variant_runs(spark, topic_files):
     got = aggregates.read_updates(spark, os.path.join(root, "u"), ["window_start", "op"], ["records"])
     want = aggregates.changes_per_minute(read_topic(spark, data_dir("sf0.001")))
     assert rows_of(got.collect()) == rows_of(want.collect())
+
+
+def test_alert_and_mirror_restarts_change_nothing(spark, topic_files):
+    root = tempfile.mkdtemp(prefix="run-restart-")
+    path = os.path.join(topic_files, "all")
+
+    def alerts():
+        finish(run_alerts(read_topic_stream(spark, path, max_files_per_trigger=3), os.path.join(root, "a"),
+                          os.path.join(root, "cpa")))
+        return rows_of(spark.read.parquet(os.path.join(root, "a")).collect())
+
+    def mirrored():
+        src = read_topic_stream(spark, path, [ORDERS_TOPIC], max_files_per_trigger=3)
+        finish(mirror.run_mirror(src, os.path.join(root, "m"), os.path.join(root, "cpm")))
+        return rows_of(mirror.read_mirror(spark, os.path.join(root, "m")).collect())
+
+    first_alerts, first_mirror = alerts(), mirrored()
+    assert alerts() == first_alerts
+    assert mirrored() == first_mirror

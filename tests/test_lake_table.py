@@ -101,3 +101,29 @@ def test_serving_view_sees_new_and_compacted_rows_once(spark):
     ingest()
     total = lake_rows(raw.where(F.col("topic") == ORDERS_TOPIC)).count()
     assert spark.table("serve_two.orders_serving").count() == total  # new rows without re-registering
+
+
+def test_compaction_bins_match_a_plain_running_sum(spark):
+    import math
+
+    folder = data_dir("sf0.01")
+    target = 20_000
+    plan = lake_jobs.compaction_bins(spark, folder, target_bytes=target).collect()
+    assert plan
+    # Recompute from the planned files themselves: greedy cuts at multiples of the target.
+    lake_dir = os.path.dirname(plan[0]["file"].replace("file:", "")).rsplit("/landing", 1)[0]
+    meta = (
+        spark.read.parquet(os.path.join(lake_dir, "landing"))
+        .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"),
+                F.col("_metadata.file_modification_time").alias("m"))
+        .distinct().collect()
+    )
+    running, want = 0, {}
+    for r in sorted(meta, key=lambda r: (r["m"], r["file"])):
+        want[r["file"]] = math.floor(running / target)
+        running += r["bytes"]
+    assert {r["file"]: r["bin"] for r in plan} == want
+    totals = {}
+    for r in plan:
+        totals[r["bin"]] = totals.get(r["bin"], 0) + r["bytes"]
+    assert all(r["bin_bytes"] == totals[r["bin"]] for r in plan)

@@ -45,3 +45,16 @@ def test_running_max(spark, rows, slice_rows, inclusive):
     got = running_max(rows, ["k"], [F.col("o")], F.col("v"), "m", inclusive=inclusive, slice_rows=slice_rows)
     norm = lambda rs: sorted(((r["k"], r["o"], r["m"]) for r in rs), key=lambda t: (t[0] is None, t[0] or 0, t[1]))
     assert norm(got.select("k", "o", "m").collect()) == norm(want)
+
+
+@pytest.mark.parametrize("slice_rows", [1, 9, 1_000_000])
+@pytest.mark.parametrize("inclusive", [False, True])
+def test_running_sum(spark, rows, slice_rows, inclusive):
+    from tidemark.operators.sequence import running_sum
+
+    end = Window.currentRow if inclusive else -1
+    w = Window.partitionBy("k").orderBy("o").rowsBetween(Window.unboundedPreceding, end)
+    want = rows.select("k", "o", F.coalesce(F.sum("v").over(w), F.lit(0)).alias("m")).collect()
+    got = running_sum(rows, ["k"], [F.col("o")], F.col("v"), "m", inclusive=inclusive, slice_rows=slice_rows)
+    norm = lambda rs: sorted(((r["k"], r["o"], r["m"]) for r in rs), key=lambda t: (t[0] is None, t[0] or 0, t[1]))
+    assert norm(got.select("k", "o", "m").collect()) == norm(want)

@@ -99,12 +99,34 @@ def running_max(
 ) -> DataFrame:
     """Adds ``name`` = greatest ``value`` over rows of the same key that come before
     this row by ``order`` (and this row too when ``inclusive``); null if none."""
+    return _running(df, key, order, value, name, inclusive, slice_rows, F.max, F.greatest)
+
+
+def running_sum(
+    df: DataFrame,
+    key: list[str],
+    order: list[Column],
+    value: Column,
+    name: str,
+    inclusive: bool = True,
+    slice_rows: int | None = None,
+) -> DataFrame:
+    """Adds ``name`` = sum of ``value`` over rows of the same key up to this row by
+    ``order`` (excluding it unless ``inclusive``); 0 if none."""
+
+    def plus(a: Column, b: Column) -> Column:
+        return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+
+    return _running(df, key, order, value, name, inclusive, slice_rows, F.sum, plus)
+
+
+def _running(df, key, order, value, name, inclusive, slice_rows, agg, combine) -> DataFrame:
     sliced = _sliced(df.withColumn("_v", value), key, order, _budget(df, slice_rows))
     end = Window.currentRow if inclusive else -1
     w = Window.partitionBy(*key, "_slice").orderBy(*_order_names(order)).rowsBetween(Window.unboundedPreceding, end)
-    inside = sliced.withColumn("_in", F.max("_v").over(w))
-    per_slice = sliced.where(F.col("_slices").isNotNull()).groupBy(*key, "_slice").agg(F.max("_v").alias("_m"))
+    inside = sliced.withColumn("_in", agg("_v").over(w))
+    per_slice = sliced.where(F.col("_slices").isNotNull()).groupBy(*key, "_slice").agg(agg("_v").alias("_m"))
     before = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    entry = per_slice.select(*key, "_slice", F.max("_m").over(before).alias("_entry"))
+    entry = per_slice.select(*key, "_slice", agg("_m").over(before).alias("_entry"))
     out = inside.join(F.broadcast(entry), key + ["_slice"], "left")
-    return _drop(out.withColumn(name, F.greatest("_in", "_entry")), order, "_in", "_entry", "_v")
+    return _drop(out.withColumn(name, combine(F.col("_in"), F.col("_entry"))), order, "_in", "_entry", "_v")

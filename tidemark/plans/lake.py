@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.lake import lake_rows
+from tidemark.operators.sequence import running_sum
 from tidemark.plans.common import orders_topic
 from tidemark.plans.summaries import value_by
 from tidemark.schemas import LAKE, LAKE_COLUMNS
@@ -123,21 +124,26 @@ def serve_orders_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def compaction_bins(spark: SparkSession, folder: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
     """Plan which landing files of the lake merge into which output file so each
-    output is near ``target_bytes``: files are taken in name order and cut at
-    every multiple of ``target_bytes`` of running size, each file joining the
-    bin in which it starts.
+    output is near ``target_bytes``: files are taken in commit order (then
+    name) and cut at every multiple of ``target_bytes`` of running size, each
+    file joining the bin in which it starts.
 
-    Works on file metadata (one row per file), not on rows.
+    Works on file metadata, one row per file; the running size is a sliced
+    running sum, so a very long file list is spread over tasks.
     """
     lake = ingest(spark, folder)
     files = (
         spark.read.schema(LAKE).parquet(landing(lake))
-        .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("bytes"))
+        .select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_size").alias("bytes"),
+            F.col("_metadata.file_modification_time").alias("modified"),
+        )
         .distinct()
+        .withColumn("_all", F.lit(0))
     )
-    w = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = files.withColumn("end", F.sum("bytes").over(w))
-    binned = cum.withColumn("bin", F.floor((F.col("end") - F.col("bytes")) / F.lit(target_bytes)).cast("long"))
-    return binned.withColumn("bin_bytes", F.sum("bytes").over(Window.partitionBy("bin"))).select(
-        "bin", "file", "bytes", "bin_bytes"
-    )
+    order = [F.unix_micros("modified"), F.col("file")]
+    cum = running_sum(files, ["_all"], order, F.col("bytes"), "before", inclusive=False)
+    binned = cum.withColumn("bin", F.floor(F.col("before") / F.lit(target_bytes)).cast("long"))
+    totals = binned.groupBy("bin").agg(F.sum("bytes").alias("bin_bytes"))
+    return binned.join(totals, "bin").select("bin", "file", "bytes", "bin_bytes")

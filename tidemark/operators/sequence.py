@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import checkpointable
+
 DEFAULT_SLICE_ROWS = 2_000_000
 SLICE_ROWS_CONF = "spark.tidemark.sliceRows"
 """Session setting that overrides the row budget of one slice."""
@@ -33,6 +35,7 @@ def _sliced(df: DataFrame, key: list[str], order: list[Column], slice_rows: int)
     The input is read twice (for the counts and for the rows), so it is first
     written once to the session's checkpoint folder, which also cuts its lineage.
     """
+    checkpointable(df.sparkSession)
     df = df.withColumns({f"_o{i}": c for i, c in enumerate(order)}).checkpoint(eager=True)
     stats = (
         df.groupBy(*key)

@@ -32,6 +32,21 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointable(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint()`` write to the session's shared folder.
+
+    The SparkContext picks ``spark.checkpoint.dir`` up at start; when the
+    setting was given later, it is applied here.  Without any setting this
+    raises rather than falling back to a machine-local folder.
+    """
+    try:
+        if spark.sparkContext.getCheckpointDir():
+            return
+    except Exception:
+        return
+    spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of the job ``name``."""
     return f"{shared_root(spark)}/tidemark/{name}-{uuid.uuid4().hex}"

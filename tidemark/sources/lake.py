@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import LAKE
+from tidemark.session import checkpointable
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 """Target file size of a compaction: Parquet's default block size."""
@@ -122,6 +123,7 @@ def compact(spark: SparkSession, lake: str, target_bytes: int = DEFAULT_TARGET_B
     if gens:
         consumed = spark.read.text([g + "/_consumed" for g in gens]).select(F.col("value").alias("_file"))
         listing = listing.join(consumed, "_file", "left_anti")
+    checkpointable(spark)
     listing = listing.checkpoint(eager=True)
     totals = listing.agg(F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")).first()
     files_in, total = int(totals["files"]), int(totals["bytes"] or 0)

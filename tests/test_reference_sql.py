@@ -72,6 +72,7 @@ JOBS = {
     "lake_versions_per_order": trends.lake_versions_per_order,
     "after_image": stages.after_images,
     "clean_price": stages.price_texts,
+    "alert_backlog_by_partition": alerts.alert_backlog_by_partition,
 }
 
 

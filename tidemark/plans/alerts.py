@@ -138,3 +138,22 @@ def start_positions(spark: SparkSession, folder: str, group: str, topic: str = O
     """Where a consumer group resumes per partition: its latest committed offset."""
     c = read_consumer_offsets(spark, folder).where((F.col("group_id") == group) & (F.col("topic") == topic))
     return latest_commits(c).select("topic", "partition", F.col("committed_offset").alias("start_offset"))
+
+
+def alert_backlog_by_partition(spark: SparkSession, folder: str, group: str = "order-alerts") -> DataFrame:
+    """Per partition of the orders topic, the new-order records a consumer group
+    has not consumed yet: how many, and the oldest and newest record times.
+
+    Start offsets are one row per partition, so they are broadcast; partitions
+    without a commit count from the beginning.
+    """
+    starts = start_positions(spark, folder, group)
+    a = alertable_positions(spark, folder)
+    pending = a.join(F.broadcast(starts), ["topic", "partition"], "left").where(
+        F.col("start_offset").isNull() | (F.col("offset") >= F.col("start_offset"))
+    )
+    return pending.groupBy("topic", "partition").agg(
+        F.count(F.lit(1)).alias("pending"),
+        F.min("timestamp").alias("oldest"),
+        F.max("timestamp").alias("newest"),
+    )

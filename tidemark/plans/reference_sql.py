@@ -662,3 +662,16 @@ SELECT a_price AS price_text, {_price('a_price')} AS price, count(*) AS records
 FROM rec WHERE has_payload AND a_price IS NOT NULL GROUP BY a_price"""
 
 BY_JOB.update({"after_image": AFTER_IMAGE_SQL, "clean_price": CLEAN_PRICE_SQL})
+
+ALERT_BACKLOG_BY_PARTITION_SQL = f"""WITH {DECODED_ORDERS},
+a AS (SELECT topic, "partition", "offset", "timestamp" FROM rec WHERE has_payload AND op = 'c' AND a_obj),
+st AS (
+  SELECT topic, "partition", arg_max("offset", (committed_at, "offset")) AS start_offset
+  FROM consumer_offsets WHERE group_id = 'order-alerts' AND topic = 'shopcdc.public.orders' GROUP BY ALL
+)
+SELECT a.topic, a."partition", count(*) AS pending, min("timestamp") AS oldest, max("timestamp") AS newest
+FROM a LEFT JOIN st USING (topic, "partition")
+WHERE st.start_offset IS NULL OR a."offset" >= st.start_offset
+GROUP BY 1, 2"""
+
+BY_JOB["alert_backlog_by_partition"] = ALERT_BACKLOG_BY_PARTITION_SQL

@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns exactly what DuckDB computes from the tables."""
+"""Every job with DuckDB SQL returns exactly what DuckDB computes from the tables."""
 
 import pytest
 
 from tidemark.plans import activity, alerts, imports, lake, stages, state, streams, topic, trends
-from tidemark.plans.reference_sql import BY_JOB
+from tidemark.plans.duckdb_sql import BY_JOB
 
 from .compare import duck, mismatch
 from .conftest import data_dir
@@ -78,7 +78,7 @@ JOBS = {
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(BY_JOB))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_sql(spark, name, scale):
     folder = data_dir(scale) if scale != "odd" else data_dir("odd")
     got = JOBS[name](spark, folder).collect()
     want = duck(folder).execute(BY_JOB[name]).fetchall()

@@ -7,7 +7,7 @@ import tempfile
 import duckdb
 
 from tidemark.plans import streams
-from tidemark.plans.reference_sql import BY_JOB
+from tidemark.plans.duckdb_sql import BY_JOB
 
 from .compare import mismatch
 from .conftest import data_dir

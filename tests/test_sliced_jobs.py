@@ -1,10 +1,10 @@
-"""Order-dependent jobs give the reference answer when every busy key is sliced."""
+"""Order-dependent jobs give the SQL answer when every busy key is sliced."""
 
 import pytest
 
 from tidemark.operators.sequence import SLICE_ROWS_CONF
 from tidemark.plans import activity, alerts, state, topic, trends
-from tidemark.plans.reference_sql import BY_JOB
+from tidemark.plans.duckdb_sql import BY_JOB
 
 from .compare import duck, mismatch
 from .conftest import data_dir
@@ -28,7 +28,7 @@ def small_slices(spark):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_sliced_job_matches_reference(spark, small_slices, name):
+def test_sliced_job_matches_sql(spark, small_slices, name):
     folder = data_dir("sf0.01")
     got = JOBS[name](spark, folder).collect()
     want = duck(folder).execute(BY_JOB[name]).fetchall()

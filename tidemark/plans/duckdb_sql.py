@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what several jobs return.
+"""SQL (DuckDB dialect) that states what several jobs return.
 
 Each query runs over views named after the tables (``order_changes``,
 ``order_snapshots``, ...).  The change records are decoded here with DuckDB's
@@ -306,7 +306,7 @@ SELECT date_trunc('hour', "timestamp" AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS
 FROM d GROUP BY 1"""
 
 
-# Reference SQL by the name of the job it states.
+# SQL by the name of the job it states.
 BY_JOB: dict[str, str] = {
     "lake_status_summary": LAKE_STATUS_SUMMARY_SQL,
     "lake_null_profile": LAKE_NULL_PROFILE_SQL,

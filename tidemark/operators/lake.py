@@ -23,7 +23,9 @@ def lake_rows(raw: DataFrame, topic: str = ORDERS_TOPIC, dedupe: bool = True) ->
     recs = keep_keyed(decode(raw.where(F.col("topic") == topic), keep=POSITION))
     rows = recs.select(*POSITION, *after_image())
     if dedupe:
-        rows = rows.dropDuplicates(POSITION)
+        # Copies at one position are identical: distinct rows in a batch (a hash
+        # aggregation), one state entry per position in a stream.
+        rows = rows.dropDuplicates(POSITION) if rows.isStreaming else rows.distinct()
     return rows.select(*LAKE_COLUMNS)
 
 
@@ -31,4 +33,5 @@ def lake_rows_with_price_text(raw: DataFrame, topic: str = ORDERS_TOPIC) -> Data
     """``lake_rows`` plus ``price_text``, the price exactly as sent."""
     recs = keep_keyed(decode(raw.where(F.col("topic") == topic), keep=POSITION))
     rows = recs.select(*POSITION, *after_image(), F.col("payload.after.price").alias("price_text"))
-    return rows.dropDuplicates(POSITION).select(*LAKE_COLUMNS, "price_text")
+    rows = rows.dropDuplicates(POSITION) if rows.isStreaming else rows.distinct()
+    return rows.select(*LAKE_COLUMNS, "price_text")

@@ -25,7 +25,7 @@ def positions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     shuffle is hashed on the position, which spreads even a busy partition.
     """
     cols = columns if columns is not None else [c for c in raw.columns if c not in POSITION]
-    return raw.select(*POSITION, *cols).dropDuplicates(POSITION)
+    return once_per_position(raw.select(*POSITION, *cols))
 
 
 def decoded(spark: SparkSession, folder: str, keep: list[str] | None = None) -> DataFrame:
@@ -39,8 +39,13 @@ def decoded(spark: SparkSession, folder: str, keep: list[str] | None = None) ->
 
 
 def once_per_position(df: DataFrame) -> DataFrame:
-    """Rows of distinct positions; copies at one position are identical."""
-    return df.dropDuplicates(POSITION)
+    """Rows of distinct positions.
+
+    Copies at one position are identical, and so is everything derived from
+    them, so a batch plan takes distinct rows: a hash aggregation that also
+    collapses copies map-side.  A stream keeps one state entry per position.
+    """
+    return df.dropDuplicates(POSITION) if df.isStreaming else df.distinct()
 
 
 def changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -120,3 +120,12 @@ def test_alert_and_mirror_restarts_change_nothing(spark, topic_files):
     first_alerts, first_mirror = alerts(), mirrored()
     assert alerts() == first_alerts
     assert mirrored() == first_mirror
+
+
+def test_alerts_as_text_lines(spark, topic_files):
+    root = tempfile.mkdtemp(prefix="run-alert-text-")
+    src = read_topic_stream(spark, os.path.join(topic_files, "all"), max_files_per_trigger=2)
+    finish(run_alerts(src, os.path.join(root, "out"), os.path.join(root, "cp"), fmt="text"))
+    lines = [r["value"] for r in spark.read.text(os.path.join(root, "out")).collect()]
+    want = alert_stream(read_topic(spark, data_dir("sf0.001"))).collect()
+    assert sorted(lines) == sorted(f"{r['alert_id']}\t{r['message']}" for r in want)

@@ -11,7 +11,7 @@ from tidemark.operators.envelope import decode
 from tidemark.plans.topic import rejected
 from tidemark.schemas import POSITION
 from tidemark.sources.tables import ORDERS_TOPIC
-from tidemark.streaming.runs import append_parquet
+from tidemark.streaming.runs import append_parquet, with_trigger
 
 
 def alert_stream(source: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
@@ -21,13 +21,22 @@ def alert_stream(source: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
 
 
 def run_alerts(source: DataFrame, alerts_path: str, checkpoint: str, available_now: bool = True,
-               processing_time: str | None = None) -> StreamingQuery:
-    """Write one alert row per new-order record, on the stream's own position.
+               processing_time: str | None = None, fmt: str = "parquet") -> StreamingQuery:
+    """Write one alert per new-order record, on the stream's own position.
 
+    ``fmt="parquet"`` writes rows (id, position, message); ``fmt="text"``
+    writes one UTF-8 line per alert, the id and the message separated by a tab.
     Tombstones and unreadable records produce no alert and do not stop the
     stream; ids are deterministic, so a rerun writes the same alerts.
     """
-    return append_parquet(alert_stream(source), alerts_path, checkpoint, available_now, processing_time)
+    alerts = alert_stream(source)
+    if fmt == "text":
+        lines = alerts.select(F.concat_ws("\t", "alert_id", "message").alias("value"))
+        writer = lines.writeStream.format("text").outputMode("append").option("path", alerts_path).option(
+            "checkpointLocation", checkpoint
+        )
+        return with_trigger(writer, available_now, processing_time).start()
+    return append_parquet(alerts, alerts_path, checkpoint, available_now, processing_time)
 
 
 def run_rejected(source: DataFrame, path: str, checkpoint: str, available_now: bool = True,

@@ -51,12 +51,15 @@ def cleaned(img: str = "after") -> list[Column]:
     return after_image(F.struct(F.col(img).alias(img)), img)
 
 
-def last_changes(changes: DataFrame) -> DataFrame:
-    """The change with the greatest lsn of every key, as columns ``id``, ``op``,
-    ``lsn``, ``ts_ms``, ``after``, ``before``."""
-    last = F.max_by(F.struct("op", "lsn", "ts_ms", "after", "before"), F.col("lsn"))
+def last_changes(changes: DataFrame, fields: tuple[str, ...] = ("op", "lsn", "after")) -> DataFrame:
+    """The change with the greatest lsn of every key: ``id`` and ``fields``.
+
+    Only the named fields ride through the aggregation, so the shuffle carries
+    one row image rather than the whole change.
+    """
+    last = F.max_by(F.struct(*fields), F.col("lsn"))
     return changes.where(F.col("lsn").isNotNull()).groupBy("id").agg(last.alias("last")).select(
-        "id", "last.op", "last.lsn", "last.ts_ms", "last.after", "last.before"
+        "id", *[F.col(f"last.{f}").alias(f) for f in fields]
     )
 
 

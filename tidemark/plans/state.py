@@ -218,14 +218,15 @@ def _with_next(ch: DataFrame) -> DataFrame:
 def order_history_scd2(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Versioned history of every order with validity intervals (a slowly changing
     dimension of type 2), written as a table."""
-    ch = _with_next(unique_changes(spark, folder).where(F.col("lsn").isNotNull()))
+    ch = unique_changes(spark, folder).where(F.col("lsn").isNotNull())
+    ch = _with_next(ch.select("id", "lsn", "op", "ts_ms", *cleaned("after")[1:]))
     valid_to = millis_to_timestamp(F.col("next.ts_ms"))
     hist = ch.where(F.col("op") != "d").select(
         "id", "lsn",
         millis_to_timestamp(F.col("ts_ms")).alias("valid_from"),
         valid_to.alias("valid_to"),
         F.col("next").isNull().alias("is_current"),
-        *cleaned("after")[1:],
+        "order_date", "customer_name", "product_name", "price", "quantity", "status",
     )
     out = out or run_folder(spark, "order_history")
     hist.write.mode("errorifexists").parquet(out)
@@ -280,9 +281,11 @@ def _image(img: str):
 def before_image_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Updates and deletes whose before-image differs from the previous change's
     after-image of the same key: a sign of lost or reordered changes."""
-    ch = unique_changes(spark, folder).where(F.col("lsn").isNotNull()).withColumn("img", _image("after"))
+    ch = unique_changes(spark, folder).where(F.col("lsn").isNotNull()).select(
+        "id", "lsn", "op", _image("after").alias("img"), _image("before").alias("b")
+    )
     linked = with_previous(ch, ["id"], [F.col("lsn")], ["lsn", "img"], name="prev")
-    cand = linked.where(F.col("op").isin("u", "d") & F.col("prev").isNotNull()).withColumn("b", _image("before"))
+    cand = linked.where(F.col("op").isin("u", "d") & F.col("prev").isNotNull())
     differing = F.array_compact(
         F.array(*[F.when(~F.col(f"b.{c}").eqNullSafe(F.col(f"prev.img.{c}")), F.lit(c)) for c in COMPARED])
     )

@@ -73,6 +73,7 @@ JOBS = {
     "after_image": stages.after_images,
     "clean_price": stages.price_texts,
     "alert_backlog_by_partition": alerts.alert_backlog_by_partition,
+    "order_value_changes_daily": trends.order_value_changes_daily,
 }
 
 

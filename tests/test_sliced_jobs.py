@@ -17,6 +17,7 @@ JOBS = {
     "customer_sessions": activity.customer_sessions,
     "consumer_group_resets": alerts.consumer_group_resets,
     "status_daily_trend": trends.status_daily_trend,
+    "order_value_changes_daily": trends.order_value_changes_daily,
 }
 
 

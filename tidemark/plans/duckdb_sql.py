@@ -675,3 +675,19 @@ WHERE st.start_offset IS NULL OR a."offset" >= st.start_offset
 GROUP BY 1, 2"""
 
 BY_JOB["alert_backlog_by_partition"] = ALERT_BACKLOG_BY_PARTITION_SQL
+
+ORDER_VALUE_CHANGES_DAILY_SQL = f"""WITH {CHANGES},
+v AS (
+  SELECT id, lsn, op, ts_ms, {_cents_value(_price('a_price'), 'a_quantity')} AS value
+  FROM ch WHERE lsn IS NOT NULL
+),
+l AS (
+  SELECT *, lag(op) OVER w AS prev_op, lag(value) OVER w AS prev_value, lag(lsn) OVER w AS prev_lsn
+  FROM v WINDOW w AS (PARTITION BY id ORDER BY lsn)
+)
+SELECT CAST({_ms('ts_ms')} AT TIME ZONE 'UTC' AS DATE) AS day, op, count(*) AS changes,
+  CAST(sum(CASE WHEN op <> 'd' THEN coalesce(value, 0) ELSE 0 END
+         - CASE WHEN prev_lsn IS NOT NULL AND prev_op <> 'd' THEN coalesce(prev_value, 0) ELSE 0 END) AS DECIMAL(38,2)) AS value_change
+FROM l GROUP BY 1, 2"""
+
+BY_JOB["order_value_changes_daily"] = ORDER_VALUE_CHANGES_DAILY_SQL

@@ -69,3 +69,25 @@ def lake_versions_per_order(spark: SparkSession, folder: str) -> DataFrame:
     version count, the number of order ids with that many lake rows."""
     per_id = batch_lake(spark, folder).groupBy("id").agg(F.count(F.lit(1)).alias("versions"))
     return per_id.groupBy("versions").agg(F.count(F.lit(1)).alias("orders"))
+
+
+def order_value_changes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day of commit and operation: how many changes there were and by how
+    much they changed the value of live orders.
+
+    A change's effect is its order's value after it (nothing for a delete)
+    minus the value the key's previous change left (nothing if there was none
+    or it was a delete); unknown values count as nothing.  Summed over all days
+    and operations this is the value of the orders live today.
+    """
+    ch = unique_changes(spark, folder).where(F.col("lsn").isNotNull()).select(
+        "id", "lsn", "op", "ts_ms",
+        order_value(clean_price(F.col("after.price")), F.col("after.quantity")).alias("value"),
+    )
+    linked = with_previous(ch, ["id"], [F.col("lsn")], ["op", "value"], name="prev")
+    now = F.when(F.col("op") != "d", F.coalesce(F.col("value"), F.lit(0)))
+    before = F.when(F.col("prev").isNotNull() & (F.col("prev.op") != "d"), F.coalesce(F.col("prev.value"), F.lit(0)))
+    effect = F.coalesce(now, F.lit(0)) - F.coalesce(before, F.lit(0))
+    return linked.groupBy(utc_date(millis_to_timestamp(F.col("ts_ms"))).alias("day"), "op").agg(
+        F.count(F.lit(1)).alias("changes"), F.sum(effect).cast("decimal(38,2)").alias("value_change")
+    )

@@ -322,12 +322,13 @@ def order_notes_counts(spark: SparkSession, folder: str) -> DataFrame:
     A note counts once, in its latest version by lsn.
     """
     use_utc(spark)
-    notes = decode(read_topic(spark, folder, [NOTES_TOPIC]), row=NOTE_ROW, keep=[])
+    notes = decode(read_topic(spark, folder, [NOTES_TOPIC]), row=NOTE_ROW, keep=["partition", "offset"])
     notes = notes.where(
         F.col("has_payload") & F.col("payload.after.id").isNotNull() & F.col("payload.after.order_id").isNotNull()
     )
     latest = notes.groupBy(F.col("payload.after.id").alias("note_id")).agg(
-        F.max_by(F.col("payload.after"), F.col("payload.source.lsn")).alias("n")
+        # Latest by log position; a record without one still counts, ordered by its position.
+        F.max_by(F.col("payload.after"), F.struct(F.col("payload.source.lsn"), "partition", "offset")).alias("n")
     )
     per_order = latest.groupBy(F.col("n.order_id").alias("order_id")).agg(
         F.count(F.lit(1)).alias("notes"),

@@ -129,3 +129,13 @@ def test_alerts_as_text_lines(spark, topic_files):
     lines = [r["value"] for r in spark.read.text(os.path.join(root, "out")).collect()]
     want = alert_stream(read_topic(spark, data_dir("sf0.001"))).collect()
     assert sorted(lines) == sorted(f"{r['alert_id']}\t{r['message']}" for r in want)
+
+
+def test_mirror_keeps_two_versions_of_its_run(spark, topic_files):
+    root = tempfile.mkdtemp(prefix="run-mirror-keep-")
+    src = read_topic_stream(spark, os.path.join(topic_files, "all"), [ORDERS_TOPIC], max_files_per_trigger=1)
+    finish(mirror.run_mirror(src, os.path.join(root, "t"), os.path.join(root, "cp")))
+    versions = [d for d in os.listdir(os.path.join(root, "t")) if d.startswith("v-")]
+    assert len(versions) == 2
+    want = current_state(keyed_changes(read_topic(spark, data_dir("sf0.001"), [ORDERS_TOPIC])))
+    assert rows_of(mirror.read_mirror(spark, os.path.join(root, "t")).collect()) == rows_of(want.collect())

@@ -68,13 +68,33 @@ def merge_batch_delta(spark: SparkSession, path: str, batch: DataFrame) -> None:
     )
 
 
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int,
+                written: list[str] | None = None, keep: int = 2) -> None:
+    """Write the mirror's next version from the previous one and this batch.
+
+    ``written`` lists the versions this running stream has written; all but
+    the newest ``keep`` of those are removed, so storage stays bounded while a
+    reader of the previous version can finish.  Versions from earlier runs are
+    left in place.
+    """
     rows = _batch_rows(batch)
     prev = _latest(spark, root, before=batch_id)
     if prev is not None:
         rows = rows.unionByName(spark.read.parquet(prev))
     merged = rows.groupBy("id").agg(F.max_by(F.struct(*MIRROR_COLUMNS[1:]), F.col("last_lsn")).alias("m"))
-    merged.select("id", "m.*").write.mode("overwrite").parquet(f"{root}/v-{batch_id:020d}")
+    target = f"{root}/v-{batch_id:020d}"
+    merged.select("id", "m.*").write.mode("overwrite").parquet(target)
+    if written is not None:
+        if target not in written:
+            written.append(target)
+        while len(written) > keep:
+            _remove(spark, written.pop(0))
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def run_mirror(source: DataFrame, root: str, checkpoint: str, available_now: bool = True,
@@ -83,10 +103,11 @@ def run_mirror(source: DataFrame, root: str, checkpoint: str, available_now: boo
     place (Delta Lake must be installed), otherwise versions are rewritten."""
     spark = source.sparkSession
     changes = keyed_changes(source)
+    written: list[str] = []
     if table_format == "delta":
         step = lambda df, bid: merge_batch_delta(spark, root, df)
     else:
-        step = lambda df, bid: merge_batch(spark, root, df, bid)
+        step = lambda df, bid: merge_batch(spark, root, df, bid, written)
     writer = changes.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
     return with_trigger(writer, available_now, processing_time).start()
 

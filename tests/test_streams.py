@@ -139,3 +139,31 @@ def test_mirror_keeps_two_versions_of_its_run(spark, topic_files):
     assert len(versions) == 2
     want = current_state(keyed_changes(read_topic(spark, data_dir("sf0.001"), [ORDERS_TOPIC])))
     assert rows_of(mirror.read_mirror(spark, os.path.join(root, "t")).collect()) == rows_of(want.collect())
+
+
+def test_sla_join_across_micro_batches(spark, topic_files):
+    import duckdb
+
+    from tidemark.plans.duckdb_sql import BY_JOB
+    from tidemark.sources.tables import read_alert_deliveries
+    from tidemark.streaming import sla
+
+    from .compare import mismatch
+
+    root = tempfile.mkdtemp(prefix="run-sla-")
+    deliveries = read_alert_deliveries(spark, data_dir("sf0.001"))
+    # Deliveries arrive in four files in reverse time order, records in six files.
+    deliveries.repartitionByRange(4, F.col("delivered_at").desc()).write.parquet(os.path.join(root, "d"))
+    d_stream = spark.readStream.schema(deliveries.schema).option("maxFilesPerTrigger", 1).parquet(os.path.join(root, "d"))
+    src = read_topic_stream(spark, os.path.join(topic_files, "all"), max_files_per_trigger=1)
+    finish(*sla.run_sla(src, d_stream, os.path.join(root, "out")))
+    got = sla.read_sla(spark, os.path.join(root, "out")).collect()
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    folder = data_dir("sf0.001")
+    for t in ("order_changes", "alert_deliveries"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    want = con.execute(BY_JOB["alert_sla_stream"]).fetchall()
+    assert any(r[3] for r in want) and not all(r[3] for r in want)
+    diff = mismatch(got, want)
+    assert not diff, diff

@@ -58,3 +58,13 @@ def test_running_sum(spark, rows, slice_rows, inclusive):
     got = running_sum(rows, ["k"], [F.col("o")], F.col("v"), "m", inclusive=inclusive, slice_rows=slice_rows)
     norm = lambda rs: sorted(((r["k"], r["o"], r["m"]) for r in rs), key=lambda t: (t[0] is None, t[0] or 0, t[1]))
     assert norm(got.select("k", "o", "m").collect()) == norm(want)
+
+
+def test_busy_key_is_cut_into_balanced_slices(spark, rows):
+    from tidemark.operators.sequence import _sliced
+
+    sliced = _sliced(rows, ["k"], [F.col("o")], 50)
+    sizes = {(r["k"], r["_slice"]): r["count"] for r in sliced.groupBy("k", "_slice").count().collect()}
+    busy = [n for (k, _), n in sizes.items() if k == 0]
+    assert len(busy) == 6 and sum(busy) == 300 and max(busy) <= 100
+    assert all(s == 0 for (k, s) in sizes if k != 0)

@@ -48,14 +48,20 @@ def spread(df: DataFrame) -> DataFrame:
 
     Decoding JSON is the costly step of most jobs and runs where the records
     are read; a table stored in a few large row groups would leave most cores
-    idle.  A large table already yields many splits and is left as it is.
+    idle.  Each split fans out to at most ``SPREAD_FACTOR`` tasks, so a small
+    table does not become thousands of tiny tasks on a large cluster.  A large
+    table already yields many splits and is left as it is.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(min(cores, splits * SPREAD_FACTOR)) if splits < cores else df
+
+
+SPREAD_FACTOR = 64
+"""Most tasks one input split is spread over before decoding."""
 
 
 def read_topic_stream(
@@ -103,7 +109,7 @@ def read_topic_stream(
         except Exception:
             splits = cores
         if splits < cores:
-            raw = raw.repartition(cores)
+            raw = raw.repartition(min(cores, max(splits, 1) * SPREAD_FACTOR))
     return raw
 
 

@@ -16,35 +16,24 @@ def use_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder);
-    jobs never fall back to a machine-local folder.
+    Taken from ``spark.checkpoint.dir`` (or the SparkContext checkpoint folder).
+    Without either it is ``/tmp/tidemark`` on the default file system
+    (``fs.defaultFS``); if that is the machine's own disk, only a local session
+    may use it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        files = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        if files.startswith("file:") and not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = f"{files.rstrip('/') if not files.startswith('file:') else 'file://'}/tmp/tidemark"
     return root.rstrip("/")
 
 
 def checkpointable(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write to the session's shared folder.
-
-    The SparkContext picks ``spark.checkpoint.dir`` up at start; when the
-    setting was given later, it is applied here.  Without any setting this
-    raises rather than falling back to a machine-local folder.
-    """
-    try:
-        if spark.sparkContext.getCheckpointDir():
-            return
-    except Exception:
-        return
-    spark.sparkContext.setCheckpointDir(shared_root(spark))
+    """Make ``DataFrame.checkpoint()`` write to the session's shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

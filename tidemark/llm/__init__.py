@@ -1,5 +1,6 @@
 """Operators that prepare text corpora and embeddings for model training."""
 
-from tidemark.llm.near_duplicates import near_duplicate_documents
-
-__all__ = ["near_duplicate_documents"]
+from tidemark.llm.benchmark_leaks import leaked_benchmark_items, without_benchmark_items
+from tidemark.llm.near_duplicates import near_duplicate_documents, one_of_each_class
+from tidemark.llm.passages import deduplicated_passages, passages_kept_once
+from tidemark.llm.toxicity import document_toxicity, without_toxic_documents

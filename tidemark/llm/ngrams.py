@@ -8,7 +8,7 @@ multiplication, however long it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -56,9 +56,9 @@ def chunks(texts: list[str | None]) -> Iterator[tuple[int, int]]:
 class Words:
     """The words of some texts: ``first[i]:first[i + 1]`` are those of text ``i``."""
 
-    def __init__(self, texts: list[str | None]):
+    def __init__(self, texts: list[str | None], clean: Callable[[str | None], str] = normalized):
         data = np.frombuffer(
-            ("\n".join(map(normalized, texts)) + "\n").encode("utf-8", "replace"), dtype=np.uint8
+            ("\n".join(map(clean, texts)) + "\n").encode("utf-8", "replace"), dtype=np.uint8
         )
         self._ends_of_texts = np.flatnonzero(data == 10)
         ends = np.flatnonzero((data == 32) | (data == 10))
@@ -78,6 +78,10 @@ class Words:
         """One hash for each word."""
         return self._hashes(self.starts, self.ends)
 
+    def prefixes(self, n: int) -> np.ndarray:
+        """One hash for the first ``n`` bytes of each word."""
+        return self._hashes(self.starts, np.minimum(self.starts + n, self.ends))
+
     def ngrams(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all ``n``-word runs, and where those of each text begin.
 

@@ -4,3 +4,4 @@ from tidemark.llm.benchmark_leaks import leaked_benchmark_items, without_benchma
 from tidemark.llm.near_duplicates import near_duplicate_documents, one_of_each_class
 from tidemark.llm.passages import deduplicated_passages, passages_kept_once
 from tidemark.llm.toxicity import document_toxicity, without_toxic_documents
+from tidemark.llm.pieces import as_pieces, document_pieces

@@ -25,8 +25,8 @@ from tidemark.llm.tables import saved, table
 #: Words, each with the spaces before it, and line breaks; a space is written as in the model.
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
-#: Words that tasks look up; bounds what is sent to them to some 20 MB.
-LOOKED_UP = 400_000
+#: Words that tasks look up; bounds what is sent to them to some 10 MB.
+LOOKED_UP = 150_000
 #: Longest word that is encoded with array functions.
 WORD_CHARS = 40
 
@@ -53,28 +53,34 @@ def pieces_of(spark: SparkSession, model: bytes) -> DataFrame:
     return spark.createDataFrame(rows, "piece string, score double, id int")
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def by_merges(word: Column, edges: Column) -> Column:
     """Ids of a word under a BPE model: starting from characters, neighbours that
     form the piece of highest score are merged, the leftmost first."""
-    known = F.map_from_entries(F.array_distinct(F.transform(
-        edges, lambda e: F.struct(e["piece"], F.struct(e["score"], e["id"])))))
-
-    def merge(parts: Column, at: Column) -> Column:
+    def merged(parts: Column, at: Column) -> Column:
         return F.concat(
             F.slice(parts, 1, at - 1), F.array(F.concat(F.get(parts, at - 1), F.get(parts, at))),
             F.slice(parts, at + 2, F.size(parts)))
 
-    def step(parts: Column, _: Column) -> Column:
-        scores = F.transform(
-            F.slice(parts, 2, F.size(parts)),
-            lambda right, i: F.try_element_at(known, F.concat(F.get(parts, i), right))["score"])
-        # An array of one element gives the position a name, so that it is computed once.
-        at = F.transform(F.array(scores), lambda s: F.array_position(s, F.array_max(s)).cast("int"))
-        return F.get(F.transform(at, lambda p: F.when(p > 0, merge(parts, p)).otherwise(parts)), F.lit(0))
+    def ids(known: Column) -> Column:
+        def step(parts: Column, _: Column) -> Column:
+            scores = F.transform(
+                F.slice(parts, 2, F.size(parts)),
+                lambda right, i: F.try_element_at(known, F.concat(F.get(parts, i), right))["score"])
+            at = _named(scores, lambda s: F.array_position(s, F.array_max(s)).cast("int"))
+            return _named(at, lambda p: F.when(p > 0, merged(parts, p)).otherwise(parts))
+
+        letters = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.substring(word, i, F.lit(1)))
+        parts = F.aggregate(F.slice(letters, 2, F.length(word)), letters, step)
+        return F.transform(parts, lambda part: F.try_element_at(known, part)["id"])
 
-    letters = F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: F.substring(word, i, F.lit(1)))
-    parts = F.aggregate(F.slice(letters, 2, F.length(word)), letters, step)
-    return F.transform(parts, lambda part: F.try_element_at(known, part)["id"])
+    known = F.map_from_entries(F.array_distinct(F.transform(
+        edges, lambda e: F.struct(e["piece"], F.struct(e["score"], e["id"])))))
+    return _named(known, ids)
 
 
 def by_best_path(word: Column, edges: Column) -> Column:
@@ -109,8 +115,8 @@ def encode_words(words: DataFrame, pieces: DataFrame, fold: Callable[[Column, Co
     )
     lattices = runs.join(F.broadcast(pieces), "piece").groupBy("word").agg(
         F.collect_list(F.struct("start", "piece", "score", "id")).alias("edges"))
-    ids = lattices.select("word", fold(F.col("word"), F.col("edges")).alias("ids"))
-    return ids.where("ids IS NOT NULL AND NOT exists(ids, i -> i IS NULL)")
+    spelled = F.filter(F.array(fold(F.col("word"), F.col("edges"))), lambda ids: F.forall(ids, lambda i: i.isNotNull()))
+    return lattices.select("word", F.explode(spelled).alias("ids"))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +125,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column(0).to_pylist():
             counts.update(words_of(text or ""))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+            [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
 
 
 def frequent_words(texts: DataFrame, most: int = LOOKED_UP) -> DataFrame:

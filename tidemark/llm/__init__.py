@@ -1,7 +1,30 @@
 """Operators that prepare text corpora and embeddings for model training."""
 
 from tidemark.llm.benchmark_leaks import leaked_benchmark_items, without_benchmark_items
+from tidemark.llm.html import page_texts
+from tidemark.llm.languages import document_languages
+from tidemark.llm.licenses import document_licenses
 from tidemark.llm.near_duplicates import near_duplicate_documents, one_of_each_class
+from tidemark.llm.near_vectors import near_duplicate_embeddings
 from tidemark.llm.passages import deduplicated_passages, passages_kept_once
-from tidemark.llm.toxicity import document_toxicity, without_toxic_documents
 from tidemark.llm.pieces import as_pieces, document_pieces
+from tidemark.llm.token_shards import training_order
+from tidemark.llm.toxicity import document_toxicity, without_toxic_documents
+
+__all__ = [
+    "as_pieces",
+    "deduplicated_passages",
+    "document_languages",
+    "document_licenses",
+    "document_pieces",
+    "document_toxicity",
+    "leaked_benchmark_items",
+    "near_duplicate_documents",
+    "near_duplicate_embeddings",
+    "one_of_each_class",
+    "page_texts",
+    "passages_kept_once",
+    "training_order",
+    "without_benchmark_items",
+    "without_toxic_documents",
+]

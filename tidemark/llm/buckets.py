@@ -8,10 +8,11 @@ of links found and the smallest item it hangs together with.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,46 +39,70 @@ def _local_components(linked: np.ndarray) -> np.ndarray:
     return label
 
 
-def _shared_earlier(keys: list[np.ndarray], key: int) -> np.ndarray:
+def _shared_earlier(keys: np.ndarray, key: int) -> np.ndarray:
     """Pairs of items that also meet in a bucket with a smaller key."""
     n = len(keys)
-    item, flat = np.repeat(np.arange(n), [len(k) for k in keys]), np.concatenate(keys)
+    out = np.zeros((n, n), dtype=bool)
+    if n == 2:
+        out[0, 1] = out[1, 0] = min(set(keys[0].tolist()) & set(keys[1].tolist())) < key
+        return out
+    item, flat = np.repeat(np.arange(n), keys.shape[1]), keys.ravel()
     item, flat = item[flat < key], flat[flat < key]
     order = np.argsort(flat, kind="stable")
-    out = np.zeros((n, n), dtype=bool)
-    for group in np.split(item[order], np.flatnonzero(np.diff(flat[order])) + 1):
-        if len(group) > 1:
-            out[np.ix_(group, group)] = True
+    cuts = np.concatenate(([0], np.flatnonzero(np.diff(flat[order])) + 1, [len(flat)]))
+    for k in np.flatnonzero(np.diff(cuts) > 1):
+        group = item[order[cuts[k]:cuts[k + 1]]]
+        out[np.ix_(group, group)] = True
     return out
 
 
-def _compare(similar: Similar) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
-    def compare(group: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        key, low, high = group
-        rows = rows.drop_duplicates("id").sort_values("id", ignore_index=True)
-        left = np.flatnonzero(rows["block"] == low)
-        right = np.flatnonzero(rows["block"] == high)
-        payload = rows["payload"].tolist()
-        linked = np.zeros((len(rows), len(rows)), dtype=bool)
-        linked[np.ix_(left, right)] = similar([payload[i] for i in left], [payload[i] for i in right])
+def _compare(similar: Similar):
+    """Links within each group of rows that stand together: a pair of blocks of a bucket."""
+    def compare(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ids, first = np.unique(rows["id"].to_numpy(), return_index=True)
+        if len(ids) < 2:
+            return ids, ids, np.zeros(len(ids), dtype=np.int64)
+        rows = rows.take(pa.array(first)) if len(ids) < len(rows) or (np.diff(first) < 0).any() else rows
+        key, low, high = (rows[name][0].as_py() for name in ("key", "low", "high"))
+        block = rows["block"].to_numpy()
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        payload = rows["payload"].to_pylist()
+        linked = np.zeros((len(ids), len(ids)), dtype=bool)
+        if len(left) and len(right):
+            linked[np.ix_(left, right)] = similar([payload[i] for i in left], [payload[i] for i in right])
         linked |= linked.T
         np.fill_diagonal(linked, False)
-        new = linked & ~_shared_earlier([np.asarray(k, dtype=np.int64) for k in rows["keys"]], key)
-        ids = rows["id"].to_numpy()
-        return pd.DataFrame({
-            "id": ids,
-            "root": ids[_local_components(linked)],
-            "n_links": new.astype(np.int64) @ rows["copies"].to_numpy(),
-        })
-
-    return compare
+        if not linked.any():
+            return ids, ids, np.zeros(len(ids), dtype=np.int64)
+        keys = rows["keys"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        new = linked & ~_shared_earlier(keys, key)
+        return ids, ids[_local_components(linked)], new.astype(np.int64) @ rows["copies"].to_numpy()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in chain(batches, [None]):
+            rows = pa.Table.from_batches([batch]) if batch is not None else None
+            rows = pa.concat_tables([t for t in (rest, rows) if t is not None]).combine_chunks() if rest or rows else None
+            if rows is None or not len(rows):
+                continue
+            group = np.stack([rows[name].to_numpy().astype(np.int64) for name in ("key", "low", "high")])
+            cuts = [0, *(np.flatnonzero((group[:, 1:] != group[:, :-1]).any(axis=0)) + 1).tolist()]
+            if batch is None:
+                cuts.append(len(rows))
+            rest = rows.slice(cuts[-1])  # may go on in the next batch
+            found = [compare(rows.slice(a, b - a)) for a, b in zip(cuts[:-1], cuts[1:])]
+            if found:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(column)) for column in zip(*found)], ["id", "root", "n_links"])
+
+    return run
 
 
 def bucket_links(items: DataFrame, payload: Callable[[DataFrame], DataFrame], similar: Similar) -> DataFrame:
-    """``(id, n_links, component_id)`` for items that have at least one link.
+    """``(id, n_links, component_id)`` for items that have a link.
 
     ``items``: ``id`` (distinct), ``copies`` (how many equal rows the item stands
-    for), ``bytes`` (size of its payload) and ``keys`` (its buckets, array<bigint>).
+    for), ``bytes`` (size of its payload) and ``keys`` (its buckets, array<bigint>, as many for each item).
     ``payload`` returns ``(id, payload)`` for the ids of a table, equal rows allowed;
     it is asked only for items that share a bucket.  ``similar`` gets two lists of payloads and
     returns the matrix that says which of them are linked.
@@ -106,10 +131,11 @@ def bucket_links(items: DataFrame, payload: Callable[[DataFrame], DataFrame], si
     ).select("key", "id", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     found = saved(
         dealt.join(known, "id").join(items.select("id", "copies", "keys"), "id")
-        .groupBy("key", "low", "high")
-        .applyInPandas(_compare(similar), "id bigint, root bigint, n_links bigint"),
+        .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+        .mapInArrow(_compare(similar), "id bigint, root bigint, n_links bigint")
+        .where("n_links > 0 OR id <> root"),
         "links",
     )
     components = connected_components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    return counts.join(components, "id")
+    return counts.join(components, "id", "left").select("id", "n_links", F.coalesce("component_id", "id").alias("component_id"))

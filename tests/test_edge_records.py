@@ -48,6 +48,16 @@ CASES = {
     20: b'\xff\xfe{"payload": {}}',
     21: envelope(price=" 99000.00 "),
     22: envelope(price=""),
+    # Not one complete JSON object.
+    23: envelope() + b" junk",
+    24: envelope() + envelope(),
+    25: envelope() + b"}",
+    26: envelope().replace(b'"', b"'"),
+    # Text fields that hold something else.
+    27: envelope(customer_name=5),
+    28: envelope(status=True),
+    29: envelope(product_name={"name": "Pen"}),
+    30: envelope(price=12.5),
 }
 
 
@@ -71,7 +81,7 @@ def test_lake_rows(raw):
     assert got[1][0]["order_date"] == dt.datetime(2023, 11, 14, 22, 13, 20, 123456, tzinfo=got[1][0]["order_date"].tzinfo)
     assert got[1][0]["price"] == 12.5 and len(got[1]) == 1
     assert len(got[2]) == 1 and len(got[3]) == 1 and got[3][0]["status"] == "PAID"
-    for n in (4, 5, 6, 7, 13, 15, 16, 20):
+    for n in (4, 5, 6, 7, 13, 15, 16, 20, 23, 24, 25, 26):
         assert got[n] == [], n
     assert got[8][0]["price"] == 1234.5
     assert got[9][0]["price"] is None
@@ -85,13 +95,15 @@ def test_lake_rows(raw):
     assert got[19][0]["order_date"].replace(tzinfo=None) == dt.datetime(1969, 12, 31, 23, 59, 58, 500000)
     assert got[21][0]["price"] == 99000.0
     assert got[22][0]["price"] is None
+    for n, field in ((27, "customer_name"), (28, "status"), (29, "product_name"), (30, "price")):
+        assert got[n][0][field] is None and got[n][0]["quantity"] == 2
     # Repeated positions count once.
     assert lake_rows(raw).count() == sum(len(v) for v in got.values())
 
 
 def test_alerts(raw):
     alerts = by_offset(alert_rows(alertable(raw).dropDuplicates(["topic", "partition", "offset"])))
-    assert set(alerts) == {1, 8, 9, 10, 11, 12, 13, 14, 17, 18, 19, 21, 22}
+    assert set(alerts) == {1, 8, 9, 10, 11, 12, 13, 14, 17, 18, 19, 21, 22, 27, 28, 29, 30}
     assert alerts[1]["message"] == "Khách hàng An đã mua sản phẩm Pen với giá 12.50 vào lúc 2023-11-14 22:13:20"
     assert "với giá 1,234.50 vào" in alerts[8]["message"]
     assert "với giá abc vào" in alerts[9]["message"]
@@ -115,6 +127,6 @@ def test_alert_ids_repeat_on_rerun(raw):
 
 def test_rejected(raw):
     rej = by_offset(rejected(raw))
-    assert set(rej) == {6, 7, 14, 15, 16, 20}
+    assert set(rej) == {6, 7, 14, 15, 16, 20, *range(23, 31)}
     assert all(r["reason"] for r in rej.values())
     assert rej[6]["value"] == b'{"payload":'

@@ -15,7 +15,37 @@ from pyspark.sql import types as T
 from tidemark.functions.cleaning import clean_price, micros_to_timestamp
 from tidemark.schemas import CORRUPT, WIRE_ROW, envelope_schema
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"}
+
+
+def _loose(row: T.StructType) -> T.StructType:
+    """``row`` with text fields read as variants, which keep the JSON type that was sent."""
+    return T.StructType([
+        T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType) for f in row])
+
+
+def _is_text(field: Column) -> Column:
+    return F.schema_of_variant(field) == "STRING"
+
+
+def _strict(image: Column, row: T.StructType) -> Column:
+    """A row image read by ``_loose``, where a text field that is not JSON text is null."""
+    fields = [
+        (F.when(_is_text(image[f.name]), image[f.name].cast("string")) if isinstance(f.dataType, T.StringType)
+         else image[f.name]).alias(f.name)
+        for f in row
+    ]
+    return F.when(image.isNotNull(), F.struct(*fields))
+
+
+def _wrong_text(image: Column, row: T.StructType) -> Column:
+    """True when a text field of a row image holds a number, a boolean, an object or an array."""
+    wrong = F.lit(False)
+    for f in row:
+        if isinstance(f.dataType, T.StringType):
+            kind = F.schema_of_variant(image[f.name])
+            wrong |= F.coalesce((kind != "STRING") & (kind != "VOID"), F.lit(False))
+    return wrong
 
 
 def value_text(value: Column | None = None) -> Column:
@@ -35,17 +65,25 @@ def decode(raw: DataFrame, row: T.StructType = WIRE_ROW, keep: list[str] | None
     keep = list(raw.columns) if keep is None else keep
     texts = raw.select(*keep, value_text(F.col("value")).alias("_text"))
     text = F.col("_text")
+    # What follows a complete object would hide behind it; inside a wrapper it breaks the parse.
+    envelope = T.StructType([f for f in envelope_schema(_loose(row)) if f.name != CORRUPT])
+    wrapper = T.StructType([
+        T.StructField("r", envelope), T.StructField("end", T.BooleanType()), T.StructField(CORRUPT, T.StringType())])
     parsed = F.struct(
         F.is_valid_utf8(text).alias("utf8"),
-        F.from_json(text, envelope_schema(row), _JSON_OPTIONS).alias("env"),
+        F.from_json(F.concat(F.lit('{"r":'), text, F.lit(',"end":true}')), wrapper, _JSON_OPTIONS).alias("env"),
     )
-    out = texts.select(*keep, F.inline(F.array(parsed)))
+    read = texts.select(*keep, "_text", F.inline(F.array(parsed)))
+    payload = F.when(F.col("env.end"), F.col("env.r.payload"))
+    images = {image: _strict(payload[image], row) for image in ("before", "after")}
+    strict = F.when(payload.isNotNull(), F.struct(*[
+        images.get(f.name, payload[f.name]).alias(f.name) for f in envelope["payload"].dataType]))
+    faulty = F.col(f"env.{CORRUPT}").isNotNull() | _wrong_text(payload["after"], row)
+    out = read.select(*keep, F.inline(F.array(F.struct(
+        F.col("utf8"), strict.alias("payload"), F.when(faulty, F.col("_text")).alias("corrupt")))))
     return out.select(
-        *keep,
-        F.col("utf8"),
-        F.col("env.payload").alias("payload"),
-        F.col(f"env.{CORRUPT}").alias("corrupt"),
-        (F.coalesce(F.col("utf8"), F.lit(False)) & F.col("env.payload").isNotNull()).alias("has_payload"),
+        *keep, "utf8", "payload", "corrupt",
+        (F.coalesce(F.col("utf8"), F.lit(False)) & F.col("payload").isNotNull()).alias("has_payload"),
     )
 
 
@@ -74,6 +112,13 @@ def filter_ops(df: DataFrame, ops: tuple[str, ...] = ("c",)) -> DataFrame:
     return df.where(F.col("has_payload") & F.col("payload.op").isin(*ops))
 
 
+def is_one_object(text: Column) -> Column:
+    """True when ``text`` is one complete JSON object and nothing else."""
+    schema = f"r map<string, variant>, end boolean, {CORRUPT} string"
+    wrapped = F.from_json(F.concat(F.lit('{"r":'), text, F.lit(',"end":true}')), schema, _JSON_OPTIONS)
+    return F.coalesce(wrapped["end"] & wrapped["r"].isNotNull(), F.lit(False))
+
+
 def after_field_mismatch(text: Column, row: T.StructType = WIRE_ROW) -> Column:
     """True when some field of ``payload.after`` has a JSON type that does not fit
     its declared type (such as a quantity sent as text).
@@ -81,5 +126,6 @@ def after_field_mismatch(text: Column, row: T.StructType = WIRE_ROW) -> Column:
     Only evaluated on the rare records whose envelope parse reported a fault.
     """
     after_json = F.get_json_object(text, "$.payload.after")
-    schema = T.StructType(list(row.fields) + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(after_json, schema, _JSON_OPTIONS)[CORRUPT].isNotNull()
+    schema = T.StructType([*_loose(row), T.StructField(CORRUPT, T.StringType())])
+    after = F.from_json(after_json, schema, _JSON_OPTIONS)
+    return after[CORRUPT].isNotNull() | _wrong_text(after, row)

@@ -12,10 +12,10 @@ from tidemark.session import use_utc
 from tidemark.sources.tables import ORDERS_TOPIC, read_topic
 
 
-def orders_topic(spark: SparkSession, folder: str, decodes: bool = True) -> DataFrame:
-    """Records of the orders topic; ``decodes`` says whether the job parses values."""
+def orders_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the orders topic."""
     use_utc(spark)
-    return read_topic(spark, folder, [ORDERS_TOPIC], spread_scan=decodes)
+    return read_topic(spark, folder, [ORDERS_TOPIC])
 
 
 def positions(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from tidemark.functions.cleaning import (
     order_value,
     utc_date,
 )
-from tidemark.operators.changes import cleaned, state_as_of
+from tidemark.operators.changes import cleaned, distinct_changes, state_as_of
 from tidemark.operators.envelope import decode
 from tidemark.operators.sequence import with_previous
 from tidemark.plans.common import changes, current, ts, unique_changes
@@ -204,7 +204,7 @@ def reconcile_stream_with_snapshots(spark: SparkSession, folder: str) -> DataFra
 
 def deleted_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Deletions the append-only lake loses: which orders, when, in what status."""
-    d = unique_changes(spark, folder).where(F.col("op") == "d")
+    d = distinct_changes(changes(spark, folder).where(F.col("op") == "d"))
     return d.select(
         "id", "lsn", millis_to_timestamp(F.col("ts_ms")).alias("deleted_at"),
         F.col("before.status").alias("last_status"),
@@ -235,9 +235,9 @@ def order_history_scd2(spark: SparkSession, folder: str, out: str | None = None)
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How orders move between statuses, from update before- and after-images."""
-    u = unique_changes(spark, folder).where(
+    u = distinct_changes(changes(spark, folder).where(
         (F.col("op") == "u") & ~F.col("before.status").eqNullSafe(F.col("after.status"))
-    )
+    ))
     return u.groupBy(F.col("before.status").alias("from_status"), F.col("after.status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("changes")
     )
@@ -258,9 +258,9 @@ def status_durations(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every update that changed an order's price, with old and new price."""
-    u = unique_changes(spark, folder).where(F.col("op") == "u")
     old, new = clean_price(F.col("before.price")), clean_price(F.col("after.price"))
-    return u.where(~old.eqNullSafe(new)).select(
+    u = distinct_changes(changes(spark, folder).where((F.col("op") == "u") & ~old.eqNullSafe(new)))
+    return u.select(
         "id", "lsn", millis_to_timestamp(F.col("ts_ms")).alias("changed_at"),
         old.alias("old_price"), new.alias("new_price"),
     )

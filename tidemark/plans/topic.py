@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import hour_of, utc_date
 from tidemark.operators.capture import select_tables as keep_tables
-from tidemark.operators.envelope import after_field_mismatch, decode, value_text
+from tidemark.operators.envelope import after_field_mismatch, decode, is_one_object, value_text
 from tidemark.operators.lake import lake_rows_with_price_text
 from tidemark.operators.sequence import running_max
 from tidemark.plans.common import decoded, once_per_position, orders_topic, positions, ts
@@ -26,13 +26,13 @@ DECLARED_FIELDS = ["id", "order_date", "customer_name", "product_name", "price",
 def select_tables(spark: SparkSession, folder: str, prefix: str = "shopcdc",
                   tables: tuple[str, ...] = ("public.orders",)) -> DataFrame:
     """Change records of the listed source tables only, all columns unchanged."""
-    return keep_tables(read_topic(spark, folder, spread_scan=False), prefix, list(tables))
+    return keep_tables(read_topic(spark, folder), prefix, list(tables))
 
 
 def hot_keys(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` source keys with the most records in the orders topic, and their
     share of it (tombstones and unreadable values included)."""
-    pos = positions(orders_topic(spark, folder, decodes=False), ["key"])
+    pos = positions(orders_topic(spark, folder), ["key"])
     key_text = F.col("key").cast("string")
     key_id = F.when(F.is_valid_utf8(key_text), F.from_json(key_text, "id long")["id"])
     per_key = pos.where(key_id.isNotNull()).groupBy(key_id.alias("id")).agg(F.count(F.lit(1)).alias("records"))
@@ -49,11 +49,12 @@ def partition_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Records, distinct keys and value bytes per topic partition, with each
     partition's share of its topic."""
     use_utc(spark)
-    pos = positions(read_topic(spark, folder, spread_scan=False), ["key", "value"])
+    raw = read_topic(spark, folder)
+    pos = once_per_position(raw.select(*POSITION, "key", F.octet_length("value").alias("bytes")))
     per = pos.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.countDistinct("key").alias("keys"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("long").alias("value_bytes"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("value_bytes"),
     )
     return per.withColumn("share", F.col("records") / F.sum("records").over(Window.partitionBy("topic")))
 
@@ -63,7 +64,7 @@ def late_records(spark: SparkSession, folder: str, max_lateness_ms: int = 10 * 6
     ``max_lateness_ms``: lateness is the greatest timestamp at a smaller offset
     of the partition minus the record's own."""
     use_utc(spark)
-    pos = positions(read_topic(spark, folder, spread_scan=False), ["timestamp"])
+    pos = positions(read_topic(spark, folder), ["timestamp"])
     micros = F.unix_micros(F.col("timestamp"))
     seen = running_max(pos, ["topic", "partition"], [F.col("offset")], micros, "newest_before")
     lateness = F.floor((F.col("newest_before") - micros) / 1000).cast("long")
@@ -151,8 +152,8 @@ def tombstone_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def compacted_topic_view(spark: SparkSession, folder: str) -> DataFrame:
     """What log compaction keeps: each key's record at the greatest (partition,
     offset), with keys whose latest record is a tombstone gone."""
-    pos = positions(orders_topic(spark, folder, decodes=False), ["key", "value"]).where(F.col("key").isNotNull())
-    latest = pos.groupBy("key").agg(
+    raw = orders_topic(spark, folder).where(F.col("key").isNotNull())
+    latest = raw.groupBy("key").agg(
         F.max_by(F.struct("partition", "offset", "value"), F.struct("partition", "offset")).alias("r")
     )
     return latest.where(F.col("r.value").isNotNull()).select("key", "r.partition", "r.offset", "r.value")
@@ -178,7 +179,7 @@ def replay_start_offsets(spark: SparkSession, folder: str, topic: str = ORDERS_T
     """Per partition, the first offset whose record time is at or after
     ``start_time``, to restart a consumer from a point in time."""
     use_utc(spark)
-    raw = read_topic(spark, folder, [topic], spread_scan=False)
+    raw = read_topic(spark, folder, [topic])
     return raw.groupBy("partition").agg(
         F.min(F.when(F.col("timestamp") >= ts(start_time), F.col("offset"))).alias("offset")
     )
@@ -191,7 +192,7 @@ def change_rate_anomalies(spark: SparkSession, folder: str, z_limit: float = 3.0
     The hourly series has one row per hour of the topic's time span, so the
     rolling window runs over a series whose size follows time, not volume.
     """
-    pos = positions(orders_topic(spark, folder, decodes=False), ["timestamp"])
+    pos = positions(orders_topic(spark, folder), ["timestamp"])
     hourly = pos.groupBy(hour_of(F.col("timestamp")).alias("hour")).agg(F.count(F.lit(1)).alias("records"))
     span = hourly.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
     hours = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour"))
@@ -215,7 +216,7 @@ def rejected_reason(text_col: str = "value") -> F.Column:
     p = F.col("payload")
     return (
         F.when(~F.col("utf8"), F.lit("value is not valid UTF-8"))
-        .when(p.isNull() & F.json_object_keys(text).isNull(), F.lit("value is not one complete JSON object"))
+        .when(p.isNull() & ~is_one_object(text), F.lit("value is not one complete JSON object"))
         .when(p.isNull(), F.lit("no payload object"))
         .when((p["op"] == "c") & p["after"].isNull(), F.lit("insert without an after-image"))
         .when(F.col("corrupt").isNotNull() & after_field_mismatch(text), F.lit("after-image field of the wrong type"))

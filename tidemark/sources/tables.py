@@ -30,38 +30,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, folder: str, topics: list[str] | None = None,
-               spread_scan: bool = True) -> DataFrame:
+               decode_partitions: int | None = None) -> DataFrame:
     """Batch scan of the change records, optionally of some topics only.
 
     The topic filter is a plain column predicate, so it reaches the Parquet scan.
-    Jobs that decode values ask for the scan to be spread (see ``spread``);
-    jobs that only look at positions and keys do not.
+    ``decode_partitions`` deals the records out to that many tasks before anything
+    is decoded, for a small table stored in a few large row groups.
     """
     raw = spark.read.schema(RAW_RECORD).parquet(table_path(folder, "order_changes"))
     if topics is not None:
         raw = raw.where(F.col("topic").isin(*topics))
-    return spread(raw) if spread_scan else raw
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    Decoding JSON is the costly step of most jobs and runs where the records
-    are read; a table stored in a few large row groups would leave most cores
-    idle.  Each split fans out to at most ``SPREAD_FACTOR`` tasks, so a small
-    table does not become thousands of tiny tasks on a large cluster.  A large
-    table already yields many splits and is left as it is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(min(cores, splits * SPREAD_FACTOR)) if splits < cores else df
-
-
-SPREAD_FACTOR = 64
-"""Most tasks one input split is spread over before decoding."""
+    return raw.repartition(decode_partitions) if decode_partitions else raw
 
 
 def read_topic_stream(
@@ -70,7 +49,7 @@ def read_topic_stream(
     topics: list[str] | None = None,
     max_files_per_trigger: int | None = None,
     kafka: dict[str, str] | None = None,
-    spread_scan: bool = True,
+    decode_partitions: int | None = None,
     starting_offsets: str = "earliest",
 ) -> DataFrame:
     """Unbounded scan of change records.
@@ -79,9 +58,8 @@ def read_topic_stream(
     ``topics`` from the earliest offset and tolerates expired offsets; the Kafka
     connector must be on the class path, and ``minPartitions`` spreads a topic
     with few partitions.  Otherwise it streams Parquet files of raw records from
-    ``path``, a folder or a single file; when the files present at start give
-    fewer splits than the cluster has cores, micro-batches are spread before
-    decoding (``spread_scan``).
+    ``path``, a folder or a single file; ``decode_partitions`` deals each micro-batch
+    out to that many tasks before decoding.
     """
     if kafka is not None:
         reader = (
@@ -102,15 +80,7 @@ def read_topic_stream(
     raw = reader.parquet(folder)
     if topics is not None:
         raw = raw.where(F.col("topic").isin(*topics))
-    if spread_scan:
-        cores = spark.sparkContext.defaultParallelism
-        try:
-            splits = spark.read.schema(RAW_RECORD).parquet(path).rdd.getNumPartitions()
-        except Exception:
-            splits = cores
-        if splits < cores:
-            raw = raw.repartition(min(cores, max(splits, 1) * SPREAD_FACTOR))
-    return raw
+    return raw.repartition(decode_partitions) if decode_partitions else raw
 
 
 def kafka_starting_offsets(starts: DataFrame, topic_col: str = "topic", partition_col: str = "partition",

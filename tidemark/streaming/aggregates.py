@@ -57,9 +57,8 @@ def changes_per_minute(source: DataFrame, topic: str = ORDERS_TOPIC, allowed_lat
         ops = ops.withWatermark("timestamp", allowed_lateness).dropDuplicatesWithinWatermark(POSITION)
     else:
         ops = ops.dropDuplicates(POSITION)
-    return ops.groupBy(F.window("timestamp", "1 minute").start.alias("window_start"), "op").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    counts = ops.groupBy(F.window("timestamp", "1 minute"), "op").agg(F.count(F.lit(1)).alias("records"))
+    return counts.select(F.col("window.start").alias("window_start"), "op", "records")
 
 
 def hourly_insert_value(source: DataFrame, topic: str = ORDERS_TOPIC, allowed_lateness: str | None = None) -> DataFrame:
@@ -74,12 +73,12 @@ def hourly_insert_value(source: DataFrame, topic: str = ORDERS_TOPIC, allowed_la
         clean_price(p["after"]["price"]).alias("price"),
         p["after"]["quantity"].alias("quantity"),
     )
+    totals = F.count(F.lit(1)).alias("inserts"), total_value(F.col("price"), F.col("quantity")).alias("order_value")
     if allowed_lateness:
         ins = ins.withColumn("committed", millis_to_timestamp(F.col("ts_ms"))).withWatermark(
             "committed", allowed_lateness
         ).dropDuplicatesWithinWatermark(["id", "lsn"])
-    else:
-        ins = ins.dropDuplicates(["id", "lsn"])
-    return ins.groupBy(hour_of(millis_to_timestamp(F.col("ts_ms"))).alias("hour")).agg(
-        F.count(F.lit(1)).alias("inserts"), total_value(F.col("price"), F.col("quantity")).alias("order_value")
-    )
+        hours = ins.groupBy(F.window("committed", "1 hour")).agg(*totals)
+        return hours.select(F.col("window.start").alias("hour"), "inserts", "order_value")
+    ins = ins.dropDuplicates(["id", "lsn"])
+    return ins.groupBy(hour_of(millis_to_timestamp(F.col("ts_ms"))).alias("hour")).agg(*totals)

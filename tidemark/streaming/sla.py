@@ -15,9 +15,12 @@ from tidemark.streaming.runs import append_parquet
 SLA = "INTERVAL 1 HOUR"
 
 
-def alertable_stream(source: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:
+def alertable_stream(source: DataFrame, topic: str = ORDERS_TOPIC, allowed_lateness: str | None = None) -> DataFrame:
     fields = alert_fields(decode(source.where(F.col("topic") == topic), keep=POSITION + ["timestamp"]))
-    return fields.select(*POSITION, "timestamp").dropDuplicates(POSITION)
+    fields = fields.select(*POSITION, "timestamp")
+    if allowed_lateness:
+        return fields.withWatermark("timestamp", allowed_lateness).dropDuplicatesWithinWatermark(POSITION)
+    return fields.dropDuplicates(POSITION)
 
 
 def in_time_matches(alertable: DataFrame, deliveries: DataFrame, allowed_lateness: str | None = None) -> DataFrame:
@@ -26,11 +29,10 @@ def in_time_matches(alertable: DataFrame, deliveries: DataFrame, allowed_latenes
     An inner stream-stream join on the position with a time-range condition;
     by default both sides stay in the checkpointed join state, so a delivery or
     record arriving late still finds its partner.  With ``allowed_lateness``
-    both sides get event-time watermarks and the time-range condition lets
-    Spark drop join state older than that.
+    the deliveries get an event-time watermark, as ``alertable`` must have, and the
+    time-range condition lets Spark drop join state older than that.
     """
     if allowed_lateness:
-        alertable = alertable.withWatermark("timestamp", allowed_lateness)
         deliveries = deliveries.withWatermark("delivered_at", allowed_lateness)
     d = deliveries.where(F.col("status") == "sent").select(
         F.col("topic").alias("d_topic"), F.col("partition").alias("d_partition"),
@@ -49,7 +51,7 @@ def in_time_matches(alertable: DataFrame, deliveries: DataFrame, allowed_latenes
 def run_sla(source: DataFrame, deliveries: DataFrame, root: str, available_now: bool = True,
             allowed_lateness: str | None = None) -> list[StreamingQuery]:
     """Start the two streams: alertable positions, and in-time matches."""
-    a = alertable_stream(source)
+    a = alertable_stream(source, allowed_lateness=allowed_lateness)
     q1 = append_parquet(a.select(*POSITION), f"{root}/alertable", f"{root}/_cp/alertable", available_now)
     matches = in_time_matches(a, deliveries, allowed_lateness)
     q2 = append_parquet(matches, f"{root}/in_time", f"{root}/_cp/in_time", available_now)

@@ -37,16 +37,17 @@ def _keys(words: np.ndarray, starts: np.ndarray, walk: int, lengths: tuple[int,
     draw = np.random.default_rng(walk)
     moves = mixed(words ^ draw.integers(1, 1 << 63, dtype=np.uint64))
     sampled = {n: set(draw.choice(n * 5 // 4, SAMPLES, replace=False).tolist()) for n in WINDOWS}
-    at, last = starts.copy(), len(words) - 1
+    at, move, ahead = starts.copy(), np.empty(len(starts), dtype=np.uint64), np.empty(len(starts), dtype=np.uint64)
     keys = {n: np.full(len(starts), n, dtype=np.uint64) for n in lengths}
     for step in range(max(lengths) * 5 // 4):
-        move = moves[at]
+        np.take(moves, at, out=move, mode="clip")  # past the end a walk stays on the last word
         for n in lengths:
             if step in sampled[n]:
                 keys[n] = (keys[n] ^ move) * np.uint64(0x9E3779B97F4A7C15)
                 keys[n] ^= keys[n] >> np.uint64(31)
-        at += ((move >> np.uint64(step)) & np.uint64(1)).astype(np.int64)
-        np.minimum(at, last, out=at)
+        np.right_shift(move, np.uint64(step), out=ahead)
+        np.bitwise_and(ahead, np.uint64(1), out=ahead)
+        at += ahead.view(np.int64)
     return keys
 
 
@@ -124,6 +125,8 @@ def _matches(items: _Items, max_edits: float, texts: list[str | None]) -> Iterat
         done[text, item] = start
         low = max(start - slack, read.first[text])
         high = min(start + len(sought) + slack, read.first[text + 1])
+        if (~np.isin(sought, words[low:high])).sum() > max_edits * len(sought):
+            continue  # each word that is missing here costs an edit
         edits, a, b = best_match(sought, words[low:high])
         if edits <= max_edits * len(sought) and edits < best.get((text, item), (len(sought),))[0]:
             best[text, item] = edits, low + a - read.first[text], low + b - read.first[text]

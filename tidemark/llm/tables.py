@@ -18,5 +18,5 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     depend on any executor that took part in it.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

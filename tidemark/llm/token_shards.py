@@ -13,11 +13,13 @@ from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tidemark.llm.ngrams import mixed
 from tidemark.llm.tables import saved, table
@@ -126,13 +128,11 @@ def token_sequences(docs: DataFrame, path: str, key: int = 1, length: int = LENG
     for part in sorted(before):
         first[part], total = total, total + before[part]
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            part, number = (batch.column(i).to_numpy() for i in (0, 1))
-            slots = places(number + np.array([first[p] for p in part.tolist()], dtype=np.int64), total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slots), *batch.columns[2:]], ["slot", *batch.schema.names[2:]])
+    @F.pandas_udf(LongType())
+    def slot(part: pd.Series, number: pd.Series) -> pd.Series:
+        return pd.Series(places(part.map(first).to_numpy(np.int64) + number.to_numpy(np.int64), total, key))
 
-    return cut.mapInArrow(placed, "slot bigint, doc_id bigint, from_token int, n_tokens int, tokens binary")
+    return cut.select(slot("part", "number").alias("slot"), "doc_id", "from_token", "n_tokens", "tokens")
 
 
 def write_shards(sequences: DataFrame, folder: str, shard_records: int = SHARD_RECORDS) -> None:

@@ -40,3 +40,8 @@ def test_no_cartesian_or_nested_loop_joins(spark, job):
     text = plan_text(job(spark, data_dir("sf0.001")))
     assert "CartesianProduct" not in text
     assert "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("job", [topic.ingest_freshness, alerts.alert_latency])
+def test_percentiles_hold_no_group_in_memory(spark, job):
+    assert "percentile" not in plan_text(job(spark, data_dir("sf0.001")))

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.cleaning import hour_of, utc_date
 from tidemark.operators.alerts import alert_rows, alertable
 from tidemark.operators.sequence import with_previous
-from tidemark.plans.common import once_per_position, orders_topic, positions
-from tidemark.plans.topic import _nearest_rank
+from tidemark.plans.common import distribution, once_per_position, orders_topic, positions
 from tidemark.schemas import POSITION
 from tidemark.session import run_folder, use_utc
 from tidemark.sources.tables import ORDERS_TOPIC, read_alert_deliveries, read_consumer_offsets, read_topic
@@ -69,13 +68,8 @@ def _latencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Daily distribution of time from insert record to first delivered alert."""
-    lat = _latencies(spark, folder)
-    return lat.groupBy(utc_date(F.col("timestamp")).alias("day")).agg(
-        F.count(F.lit(1)).alias("alerts"),
-        _nearest_rank("latency_ms", 0.5).cast("long").alias("p50_ms"),
-        _nearest_rank("latency_ms", 0.95).cast("long").alias("p95_ms"),
-        F.max("latency_ms").alias("max_ms"),
-    )
+    lat = _latencies(spark, folder).select(utc_date(F.col("timestamp")).alias("day"), "latency_ms")
+    return distribution(lat, "day", "latency_ms", "alerts", (50, 95))
 
 
 def alert_gaps(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.changes import current_state, distinct_changes, keyed_changes
@@ -65,3 +65,24 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
 def ts(text: str):
     """An instant given as UTC text, such as ``2026-03-25 00:00:00``."""
     return F.to_timestamp(F.lit(text + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+
+
+def distribution(rows: DataFrame, group: str, value: str, count: str, percents: tuple[int, ...]) -> DataFrame:
+    """Per ``group``: its rows as ``count``, the ``p50_ms``-like percentiles and ``max_ms`` of ``value``.
+
+    A percentile is the smallest value with at least that share of the group at or
+    below it.  Equal values are counted before the shuffle, and a running count over
+    the distinct ones, which can spill, finds the ranks; no group is held in memory.
+    """
+    per_value = rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    known = F.when(F.col(value).isNotNull(), F.col("_n"))
+    ranked = per_value.select(
+        group, value, "_n",
+        F.sum(known).over(Window.partitionBy(group).orderBy(value)).alias("_seen"),
+        F.sum(known).over(Window.partitionBy(group)).alias("_all"),
+    )
+    return ranked.groupBy(group).agg(
+        F.sum("_n").alias(count),
+        *[F.min(F.when(F.col("_seen") * 100 >= F.col("_all") * p, F.col(value))).alias(f"p{p}_ms") for p in percents],
+        F.max(value).alias("max_ms"),
+    )

@@ -15,7 +15,7 @@ from tidemark.operators.capture import select_tables as keep_tables
 from tidemark.operators.envelope import after_field_mismatch, decode, is_one_object, value_text
 from tidemark.operators.lake import lake_rows_with_price_text
 from tidemark.operators.sequence import running_max
-from tidemark.plans.common import decoded, once_per_position, orders_topic, positions, ts
+from tidemark.plans.common import decoded, distribution, once_per_position, orders_topic, positions, ts
 from tidemark.schemas import POSITION
 from tidemark.session import use_utc
 from tidemark.sources.tables import ORDERS_TOPIC, read_topic
@@ -89,26 +89,13 @@ def change_counts_by_op(spark: SparkSession, folder: str) -> DataFrame:
     return kinds.groupBy("day", "kind").agg(F.count(F.lit(1)).alias("records"))
 
 
-def _nearest_rank(col: str, p: float) -> F.Column:
-    """Smallest value with at least fraction ``p`` of the group at or below it.
-
-    ``percentile_disc`` keeps one counter per distinct value and merges them
-    map-side, so its memory follows the distinct values of a group.
-    """
-    return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY {col})")
-
-
 def ingest_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly delay from source commit to topic record (capture latency)."""
     rec = decoded(spark, folder, ["timestamp"])
     rec = rec.where(F.col("has_payload") & F.col("payload.source.ts_ms").isNotNull())
     delay = (F.unix_millis(F.col("timestamp")) - F.col("payload.source.ts_ms")).alias("delay_ms")
     d = once_per_position(rec.select(*POSITION, hour_of(F.col("timestamp")).alias("hour"), delay))
-    return d.groupBy("hour").agg(
-        F.count(F.lit(1)).alias("records"),
-        _nearest_rank("delay_ms", 0.5).cast("long").alias("p50_ms"),
-        F.max("delay_ms").alias("max_ms"),
-    )
+    return distribution(d, "hour", "delay_ms", "records", (50,))
 
 
 def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:

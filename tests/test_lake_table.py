@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.lake import lake_rows
 from tidemark.plans import lake as lake_jobs
-from tidemark.sources.lake import compact, generations, landing, read_lake
+from tidemark.sources.lake import append_rows, compact, generations, landing, read_lake
 from tidemark.sources.tables import ORDERS_TOPIC, read_topic, read_topic_stream
 from tidemark.streaming.ingest import run_ingest
 from tidemark.streaming.runs import finish
@@ -127,3 +127,13 @@ def test_compaction_bins_match_a_plain_running_sum(spark):
     for r in plan:
         totals[r["bin"]] = totals.get(r["bin"], 0) + r["bytes"]
     assert all(r["bin_bytes"] == totals[r["bin"]] for r in plan)
+
+
+def test_seeded_lake_is_served_before_and_after_its_first_ingest(spark):
+    lake = os.path.join(tempfile.mkdtemp(prefix="run-seeded-"), "lake")
+    append_rows(spark, lake, lake_jobs.batch_lake(spark, data_dir("sf0.001")).limit(5))
+    assert lake_jobs.serve(spark, lake, db="serve_seeded").count() == 5
+    lake_jobs.ingest(spark, data_dir("sf0.001"), lake)
+    rows = read_lake(spark, lake).count()
+    assert rows > 5
+    assert spark.table("serve_seeded.orders_serving").count() == rows  # without re-registering

@@ -151,7 +151,12 @@ def _stamp() -> str:
 def register_table(spark: SparkSession, db: str, name: str, lake: str, db_location: str | None = None) -> None:
     """Idempotently create ``db`` (at ``db_location`` when given) and the external
     table ``db.name`` over the lake's landing files, so any SQL can query the
-    lake in place."""
+    lake in place.
+
+    A lake that holds only a seed has no landing folder yet; an empty file with the
+    lake's columns makes one, so that the table and views over it can be read."""
+    if not _exists(spark, landing(lake)):
+        spark.createDataFrame([], LAKE).write.parquet(landing(lake))
     where = f" LOCATION '{db_location}'" if db_location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}{where}")
     spark.sql(

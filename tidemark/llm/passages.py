@@ -1,35 +1,60 @@
-"""Removing lines that other documents already hold."""
+"""Removing lines, and runs of lines, that other documents already hold."""
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from hashlib import blake2b
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StructType
 
 from tidemark.llm.ngrams import normalized
 from tidemark.llm.tables import saved, table
 
-SPAN = "array<struct<start: int, stop: int, first_doc_id: bigint>>"
+SPANS = ArrayType(StructType().add("start", "integer").add("stop", "integer").add("first_doc_id", "long"))
 
 
-def _lines(min_words: int):
+def _units(text: str, min_words: int, min_run_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """``(start, stop, digest)`` of the long lines and of the runs of lines in ``text``.
+
+    The runs are the shortest of enough words from each line on and up to each line.
+    Together they cover every line of any longer run, wherever that begins and ends.
+    Blank lines do not count.
+    """
+    lines, total, start = [], [0], 0
+    for line in text.split("\n"):
+        unit = normalized(line)
+        if unit:
+            lines.append((start, start + len(line), blake2b(unit.encode("utf-8", "replace"), digest_size=16).digest()))
+            total.append(total[-1] + unit.count(" ") + 1)
+        start += len(line) + 1
+    n, long = len(lines), [b - a >= min_words for a, b in zip(total, total[1:])]
+    runs = {(i, i + 1) for i in range(n) if long[i]}
+    for i in range(n):
+        end = bisect_left(total, total[i] + min_run_words)
+        runs.add((i, end if end > i + 1 or long[i] else i + 2))
+        begin = bisect_right(total, total[i + 1] - min_run_words) - 1
+        runs.add((begin if begin < i or long[i] else i - 1, i + 1))
+    for i, end in runs:
+        if 0 <= i and end <= n:
+            digest = lines[i][2] if end == i + 1 else blake2b(
+                b"".join(line[2] for line in lines[i:end]), digest_size=16).digest()
+            yield lines[i][0], lines[end - 1][1], digest
+
+
+def _lines(min_words: int, min_run_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text_key, text in zip(*(column.to_pylist() for column in batch.columns)):
-                start = 0
-                for line in text.split("\n"):
-                    if line.count(" ") + 1 >= min_words or len(line.split()) >= min_words:
-                        unit = normalized(line)
-                        if unit.count(" ") + 1 >= min_words:
-                            digest = blake2b(unit.encode("utf-8", "replace"), digest_size=16).digest()
-                            rows.append((doc_id, text_key, start, start + len(line), digest))
-                    start += len(line) + 1
+            rows = [
+                (doc_id, text_key, *unit)
+                for doc_id, text_key, text in zip(*(column.to_pylist() for column in batch.columns))
+                for unit in _units(text, min_words, min_run_words)
+            ]
             columns = list(zip(*rows)) or [()] * 5
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
             yield pa.RecordBatch.from_arrays(
@@ -38,31 +63,36 @@ def _lines(min_words: int):
     return run
 
 
-@F.pandas_udf(StringType())
-def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """Each text without the lines that begin where one of its spans does."""
+@F.pandas_udf(StructType().add("text", "string").add("removed", SPANS))
+def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    """Each text without the lines inside its spans, and those lines one by one."""
     out = []
     for text, removed in zip(texts, spans):
+        gone = {}
         if removed is not None:
-            gone, kept, start = {span["start"] for span in removed}, [], 0
-            for line in text.split("\n"):
-                if start not in gone:
-                    kept.append(line)
-                start += len(line) + 1
-            text = "\n".join(kept)
-        out.append(text)
-    return pd.Series(out, dtype=object)
-
-
-def without_repeated_lines(docs: DataFrame, min_words: int = 30) -> DataFrame:
+            lines = text.split("\n")
+            starts = list(accumulate((len(line) + 1 for line in lines[:-1]), initial=0))
+            for span in removed:
+                for i in range(bisect_left(starts, span["start"]), bisect_left(starts, span["stop"])):
+                    gone[i] = min(span["first_doc_id"], gone.get(i, span["first_doc_id"]))
+            text = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+        out.append((text, [
+            {"start": starts[i], "stop": starts[i] + len(lines[i]), "first_doc_id": gone[i]} for i in sorted(gone)]))
+    return pd.DataFrame(out, columns=["text", "removed"], dtype=object)
+
+
+def without_repeated_lines(docs: DataFrame, min_words: int = 30, min_run_words: int = 30) -> DataFrame:
     """``docs`` with ``text`` cut, plus ``removed``: the offsets of what was cut.
 
-    Lines of at least ``min_words`` words are compared after lower-casing and
-    joining white space.  Of equal lines the one in the document with the smallest
-    ``doc_id`` stays, within a document the first; all others go, whole.
-    ``removed`` lists their ``start`` and ``stop`` in the original text (in
-    characters) with the document that keeps the line, in order; it is empty where
-    nothing was cut.  Shorter lines are never touched.
+    Lines of at least ``min_words`` words are compared one by one, and runs of
+    consecutive lines that have at least ``min_run_words`` words together as a whole,
+    after lower-casing and joining white space; blank lines between them do not matter.
+    Of equal lines or runs the one in the document with the smallest ``doc_id`` stays,
+    within a document the first; all others go.  A shorter line that is repeated
+    without its neighbours stays.
+    ``removed`` lists the ``start`` and ``stop`` of each line that went, in the original
+    text (in characters), with the document where that line or its run stands first, in
+    order; it is empty where nothing was cut.
 
     Null and empty texts come back as they are, and so do rows without ``doc_id``.
     Rows that repeat both ``doc_id`` and text count as one document.
@@ -71,36 +101,41 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 30) -> DataFrame:
         F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
     lines = saved(
         keyed.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-            _lines(min_words), "doc_id bigint, text_key bigint, start int, stop int, digest binary"),
+            _lines(min_words, min_run_words), "doc_id bigint, text_key bigint, start int, stop int, digest binary"),
         "lines",
     )
-    place = F.struct("doc_id", "text_key", "start")
+    place = F.struct("doc_id", "text_key", "start", "stop")
     first = lines.groupBy("digest").agg(
         F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
+    # Where a run repeats itself with an overlap, its first copy stays whole.
+    begin = F.when(
+        (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.text_key") == F.col("text_key")),
+        F.greatest("start", "first.stop")).otherwise(F.col("start"))
     gone = (
         lines.join(first, "digest").where(place != F.col("first"))
         .groupBy("doc_id", "text_key")
         .agg(F.sort_array(F.collect_set(F.struct(
-            "start", "stop", F.col("first.doc_id").alias("first_doc_id")))).alias("removed"))
+            begin.alias("start"), "stop", F.col("first.doc_id").alias("first_doc_id")))).alias("removed"))
         .select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), "removed")
     )
     joined = docs.drop("removed").join(
         gone, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key")), "left")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(_without("text", "removed"))
+    cut = joined.withColumn("_cut", _without("text", "removed"))
+    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.col("_cut.text"))
     kept = [c for c in docs.columns if c != "removed"]
-    return joined.select(
+    return cut.select(
         *[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in kept],
-        F.coalesce("removed", F.array().cast(SPAN)).alias("removed"),
+        F.coalesce("_cut.removed", F.array().cast(SPANS)).alias("removed"),
     )
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the long lines that an earlier document holds."""
+    """Every document without the long lines and runs of lines that an earlier document holds."""
     return without_repeated_lines(table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def passages_kept_once(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with repeated long lines cut; documents that held nothing else go."""
-    cut = without_repeated_lines(docs).where("size(removed) = 0 OR trim(text) <> ''")
+    """``docs`` with repeated passages cut; documents that held nothing else go."""
+    cut = without_repeated_lines(docs).where(r"size(removed) = 0 OR text RLIKE r'\S'")
     length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
     return cut.withColumns(length).select(docs.columns)

@@ -26,3 +26,14 @@ def test_odd_rows(spark):
     found = license_notices(docs, notices).collect()
     assert sorted((str(r.doc_id), r.license, r.containment) for r in found) == [("3", "MIT", 1.0), ("4", "MIT", 1.0), ("None", "MIT", 1.0)]
     assert license_notices(docs.limit(0), notices).count() == 0 == license_notices(docs, notices.limit(0)).count()
+
+
+def test_notices_of_three_and_four_words_are_found_wherever_they_stand(spark):
+    notices = spark.createDataFrame([("reserved", "All rights reserved."), ("public", "In the public domain")], "license string, notice string")
+    docs, expected = [(0, "All rights are reserved in the public library domain")], set()
+    for i in range(40):
+        name, notice = [("reserved", "all rights reserved"), ("public", "In the public\ndomain.")][i % 2]
+        docs.append((i + 1, " ".join(["word"] * (i // 2) + [notice] + ["other"] * (i % 3))))
+        expected.add((i + 1, name, 1.0))
+    found = license_notices(spark.createDataFrame(docs, "doc_id long, text string"), notices).collect()
+    assert {(r.doc_id, r.license, r.containment) for r in found} == expected

@@ -2,7 +2,7 @@
 
 Overlapping windows of words are hashed by MinHash over their three-word runs; a window
 that shares a minimum with a notice is a candidate, and the notice is then looked for
-run by run around it.
+run by run around it.  Notices of three or four words are met by their runs themselves.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("LicenseRef-All-rights-reserved", "All rights reserved."),
 ]
 #: Words in a window, and from one window of a text to the next.  A notice of five words
 #: lies whole in some window and makes up half of its runs; one of 11 or more words
@@ -51,7 +52,8 @@ def _runs(words: Column) -> Column:
 def _minima(windows: DataFrame) -> DataFrame:
     """``windows (words, start)`` with ``band``: one row for each band's minimum.
 
-    A band orders run hashes by their distance, in bits, to a point of its own.
+    A band orders run hashes by their distance, in bits, to a point of its own.  The
+    band numbered ``BANDS`` has every run that begins before the next window does.
     """
     for i in range(WINDOW - RUN + 1):
         words = [F.get("words", F.col("start") + i + k) for k in range(RUN)]
@@ -60,25 +62,26 @@ def _minima(windows: DataFrame) -> DataFrame:
     points = [(2 * k + 1 - BANDS) * ((1 << 63) // BANDS) for k in range(BANDS)]
     minima = [F.least(*[run.bitwiseXOR(F.lit(point)) for run in runs]) for point in points]
     return windows.withColumn("band", F.explode(F.array(*[
-        F.struct(F.lit(k).alias("number"), low.alias("low")) for k, low in enumerate(minima)]))).drop(
+        F.struct(F.lit(min(k, BANDS)).alias("number"), low.alias("low")) for k, low in enumerate(minima + runs[:STRIDE])]))).drop(
         *[f"_run{i}" for i in range(WINDOW - RUN + 1)]).where("band.low IS NOT NULL")
 
 
 def license_notices(docs: DataFrame, notices: DataFrame, least: float = 0.85) -> DataFrame:
     """``(doc_id, license, containment, at_word)`` for every licence a text names.
 
-    ``notices (license, notice)`` is a short table of texts of five words or more; it goes
+    ``notices (license, notice)`` is a short table of texts of three words or more; it goes
     to every task.  ``containment`` is the share of a notice's three-word runs that
     stand together in the text, ``least`` or more; ``at_word`` is about where.  A licence
     found several times, or by several notices, is reported once, at its best match.
     Null and empty texts name none.  Rows without ``doc_id`` are reported together.
     """
-    known = notices.select("license", _words(F.col("notice")).alias("words")).where(F.size("words") >= 5)
+    known = notices.select("license", _words(F.col("notice")).alias("words")).where(F.size("words") >= RUN)
     longest = known.agg(F.max(F.size("words"))).first()[0] or 0
     sought = _minima(known.withColumn("start", F.explode(F.sequence(
-        F.lit(0), F.greatest(F.size("words") - WINDOW, F.lit(0)))))).select(
+        F.lit(0), F.greatest(F.size("words") - WINDOW, F.lit(0)))))).where(
+        (F.size("words") < 5) == (F.col("band.number") == BANDS)).select(
         "band", "license", _runs(F.col("words")).alias("sought")).distinct()
-    windows = docs.select("doc_id", _words(F.col("text")).alias("words")).where("size(words) >= 5").withColumn(
+    windows = docs.select("doc_id", _words(F.col("text")).alias("words")).where(F.size("words") >= RUN).withColumn(
         "start", F.explode(F.sequence(F.lit(0), F.size("words") - 1, F.lit(STRIDE))))
     around = F.slice("words", F.greatest(F.col("start") + 1 - longest, F.lit(1)), WINDOW + 2 * longest)
     found = _minima(windows).join(F.broadcast(sought), "band").select(

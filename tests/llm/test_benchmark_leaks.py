@@ -59,6 +59,24 @@ def test_planted_items_are_found_and_nothing_else(spark):
         assert distance_by_hand(sought[r.item_id].split(), texts[r.doc_id][r.start:r.stop].split()) == r.edits
 
 
+def test_items_with_all_the_edits_allowed_are_found(spark):
+    draw, items, docs = random.Random(5), [], []
+    for n in (11, 12, 15, 19, 20, 25, 35, 36, 38, 40, 60):
+        for _ in range(40):
+            item = [f"w{draw.randrange(10**6)}" for _ in range(n)]
+            words = [[w] for w in item]
+            for at in draw.sample(range(n), n // 5):
+                words[at] = draw.choice(([], ["changed"], ["added", *words[at]]))
+            around = [[f"w{draw.randrange(10**6)}" for _ in range(draw.randint(20, 60))] for _ in range(2)]
+            docs.append((len(items), " ".join([*around[0], *(w for part in words for w in part), *around[1]])))
+            items.append((len(items), " ".join(item)))
+    found = benchmark_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert all(r.doc_id == r.item_id for r in found)
+    assert len(found) >= 0.99 * len(items)
+
+
 def test_odd_rows(spark):
     text = " ".join(f"w{i}" for i in range(20))
     docs = spark.createDataFrame([(1, None), (2, ""), (None, text.upper()), (3, text), (3, text), (4, "w1")], "doc_id long, text string")

@@ -8,6 +8,7 @@ from tidemark.llm.licenses import document_licenses
 from tidemark.llm.merkle import dataset_manifest
 from tidemark.llm.near_duplicates import near_duplicate_documents, one_of_each_class
 from tidemark.llm.near_vectors import near_duplicate_embeddings
+from tidemark.llm.nearest import nearest_embeddings
 from tidemark.llm.passages import deduplicated_passages, passages_kept_once
 from tidemark.llm.pieces import as_pieces, document_pieces
 from tidemark.llm.token_shards import training_order
@@ -25,6 +26,7 @@ __all__ = [
     "leaked_benchmark_items",
     "near_duplicate_documents",
     "near_duplicate_embeddings",
+    "nearest_embeddings",
     "one_of_each_class",
     "page_texts",
     "passages_kept_once",

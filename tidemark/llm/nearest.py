@@ -8,6 +8,7 @@ is compared with the vectors of several, and the distances decide.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -42,8 +43,8 @@ def _squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def neighbour_graph(rows: np.ndarray, links: int = LINKS) -> np.ndarray:
     """For each row the indices of its ``links`` nearest others."""
     near = []
-    for at in range(0, len(rows), 1_000):
-        away = _squares(rows[at:at + 1_000], rows)
+    for at in range(0, len(rows), 250):
+        away = _squares(rows[at:at + 250], rows)
         away[np.arange(len(away)), at + np.arange(len(away))] = np.inf
         near.append(np.argpartition(away, links, axis=1)[:, :links])
     return np.concatenate(near)
@@ -150,6 +151,17 @@ def learned_router(rows: np.ndarray, parts: int, recall: float) -> Router:
 
 
 
+def _learned(size: int, total: int, recall: float):
+    """One row with the router learned from a sample, all of which comes to one task."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted((i, v) for batch in batches for i, v in zip(*(column.to_pylist() for column in batch.columns)))
+        known = _matrix([v for _, v in rows], size)
+        router = learned_router(known, max(1, min(int(total**0.5 / 4), len(known) // 50)), recall)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(router)])], ["router"])
+
+    return run
+
+
 def _routed(router: Router, held: np.ndarray | None = None, wanted: int = 0):
     """``(id, payload, parts)``: the part a vector lies in or, given how many vectors each part
     has ``held``, the parts to search for it, at least ``wanted`` vectors together."""
@@ -243,8 +255,7 @@ def nearest_vectors(
     share = int(min(1.0, fit_rows / max(total, 1)) * 1_000_000)
     sample = distinct.where("rank = 1").where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share).select("id", "payload")
     size = (longest or 8) // 8
-    known = _matrix([bytes(r.payload) for r in sorted(sample.collect())], size)
-    router = learned_router(known, max(1, min(int(total**0.5 / 4), len(known) // 50)), recall)
+    router = pickle.loads(sample.repartition(1).mapInArrow(_learned(size, total, recall), "router binary").first().router)
 
     kinds = "id bigint, payload binary, parts array<int>"
     placed = saved(distinct.select("id", "payload").mapInArrow(_routed(router), kinds).select(

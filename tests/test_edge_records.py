@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.alerts import alert_rows, alertable
+from tidemark.operators.envelope import decode
 from tidemark.operators.lake import lake_rows
 from tidemark.plans.topic import rejected
 from tidemark.schemas import RAW_RECORD
@@ -130,3 +131,17 @@ def test_rejected(raw):
     assert set(rej) == {6, 7, 14, 15, 16, 20, *range(23, 31)}
     assert all(r["reason"] for r in rej.values())
     assert rej[6]["value"] == b'{"payload":'
+
+
+def test_only_one_whole_json_value_is_read(spark):
+    """Damaged values, made up for the test: text after a complete object, in forms that could hide behind it."""
+    good = '{"payload":{"op":"c","after":{"id":1,"status":"A"}}}'
+    damaged = [
+        good + ',"x":1', good + ',"r":{"payload":{"op":"c","after":{"id":9}}}', good + " " + good, good + "," + good,
+        good + '],"z":[1', good + ',"end":true}', good + "}", f"[{good}]", "5", good[:-1]]
+    typed = ['{"payload":{"op":"c","after":{"id":1,"status":5}}}', '{"payload":{"op":"c","after":{"id":1,"st\\u0061tus":{}}}}']
+    rows = [(i, v.encode()) for i, v in enumerate([*damaged, *typed, good, f"\n {good} "])]
+    found = decode(spark.createDataFrame(rows, "offset int, value binary")).orderBy("offset").collect()
+    assert not any(r.has_payload for r in found[:len(damaged)])
+    assert [r.payload.after.status for r in found[len(damaged):]] == [None, None, "A", "A"]
+    assert [r.corrupt is not None for r in found[len(damaged):]] == [True, True, False, False]

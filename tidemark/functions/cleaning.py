@@ -36,6 +36,11 @@ def millis_to_timestamp(millis: Column) -> Column:
     return F.timestamp_millis(millis)
 
 
+def instant(text: str) -> Column:
+    """An instant given as UTC text, such as ``2026-03-25 00:00:00``."""
+    return F.to_timestamp(F.lit(text + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
+
+
 def cents(price: Column) -> Column:
     """A price rounded half-up to cents as ``decimal(10,2)``; null when it does not fit."""
     return price.try_cast("decimal(10,2)")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.cleaning import millis_to_timestamp
+from tidemark.functions.cleaning import instant, millis_to_timestamp
 from tidemark.operators.envelope import after_image, decode
 
 CHANGE_OPS = ("c", "r", "u", "d")
@@ -70,9 +70,22 @@ def current_state(changes: DataFrame) -> DataFrame:
     return last.select("id", *cleaned("after")[1:], F.col("lsn").alias("last_lsn"))
 
 
-def state_as_of(changes: DataFrame, as_of: Column) -> DataFrame:
-    """``current_state`` over the changes committed (source ``ts_ms``) before ``as_of``."""
-    return current_state(changes.where(millis_to_timestamp(F.col("ts_ms")) < as_of))
+def states_as_of(changes: DataFrame, instants: list[str]) -> DataFrame:
+    """``current_state`` at each of several UTC instants, from the changes committed (source
+    ``ts_ms``) before it, with the instant as ``as_of``; one given twice counts once.
+
+    One pass over the changes keeps the last one before every instant.
+    """
+    at = {f"at{i}": instant(text) for i, text in enumerate(sorted(set(instants)))}
+    committed = millis_to_timestamp(F.col("ts_ms"))
+    last = changes.where(F.col("lsn").isNotNull()).groupBy("id").agg(*[
+        F.max_by(F.struct("op", "lsn", "after"), F.when(committed < when, F.col("lsn"))).alias(name)
+        for name, when in at.items()])
+    states = last.select("id", F.inline(F.array(*[
+        F.struct(when.alias("as_of"), F.col(name).alias("last")) for name, when in at.items()])))
+    live = states.where(F.col("last.op") != "d")
+    return live.select("as_of", "id", "last.lsn", "last.after").select(
+        "as_of", "id", *cleaned("after")[1:], F.col("lsn").alias("last_lsn"))
 
 
 __all__ = [
@@ -82,5 +95,5 @@ __all__ = [
     "distinct_changes",
     "keyed_changes",
     "last_changes",
-    "state_as_of",
+    "states_as_of",
 ]

@@ -8,6 +8,10 @@ the optimizer does not inline into later filters and projections.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,6 +52,53 @@ def _wrong_text(image: Column, row: T.StructType) -> Column:
     return wrong
 
 
+def _odd_text(text: Column, row: T.StructType) -> Column:
+    """True for values in which a text field may hold something other than text or null.
+
+    A name may be written with escapes, which no encoder needs for plain letters, so those
+    values count as well.  Each pattern begins with fixed text, which is found fast.
+    """
+    names = [f.name for f in row if isinstance(f.dataType, T.StringType)]
+    return reduce(or_, [text.rlike(rf'"{re.escape(name)}"\s*+:\s*+(?!"|null)') for name in names], text.rlike(r"\\u00[2-7]"))
+
+
+def _typed(text: Column, row: T.StructType) -> Column:
+    """The payload of one odd value with its text fields read by their JSON types, and whether one was ``wrong``.
+
+    The lambda keeps this rare and long expression out of the code generated for all rows.
+    """
+    envelope = _without_corrupt(_loose(row))
+
+    def strict(env: Column) -> Column:
+        payload = env["payload"]
+        fields = [
+            (_strict(payload[f.name], row) if f.name in ("before", "after") else payload[f.name]).alias(f.name)
+            for f in envelope["payload"].dataType
+        ]
+        return F.struct(
+            F.when(payload.isNotNull(), F.struct(*fields)).alias("payload"), _wrong_text(payload["after"], row).alias("wrong"))
+
+    return F.transform(F.array(F.from_json(text, envelope, _JSON_OPTIONS)), strict)[0]
+
+
+def _without_corrupt(row: T.StructType) -> T.StructType:
+    return T.StructType([f for f in envelope_schema(row) if f.name != CORRUPT])
+
+
+def _whole(text: Column, schema: T.DataType) -> Column:
+    """``text`` parsed as ``r``; ``end`` is the hash of ``text`` if that is one complete JSON value.
+
+    The parser stops after a complete value and would not see what follows.  Only a single
+    value can stand both as a member of an object and in an array, so it is put in both
+    places (the second is skipped, not read), and no text can hold its own hash.
+    """
+    wrapper = T.StructType([
+        T.StructField("r", schema), T.StructField("end", T.LongType()), T.StructField(CORRUPT, T.StringType())])
+    return F.from_json(F.concat(
+        F.lit('{"r":'), text, F.lit(',"again":['), text, F.lit('],"end":'), F.xxhash64(text).cast("string"), F.lit("}")),
+        wrapper, _JSON_OPTIONS)
+
+
 def value_text(value: Column | None = None) -> Column:
     """Value bytes as text; invalid bytes become U+FFFD rather than failing."""
     return (F.col("value") if value is None else value).cast("string")
@@ -63,24 +114,16 @@ def decode(raw: DataFrame, row: T.StructType = WIRE_ROW, keep: list[str] | None
     raw columns to carry along (by default all of them).
     """
     keep = list(raw.columns) if keep is None else keep
-    texts = raw.select(*keep, value_text(F.col("value")).alias("_text"))
     text = F.col("_text")
-    # What follows a complete object would hide behind it; inside a wrapper it breaks the parse.
-    envelope = T.StructType([f for f in envelope_schema(_loose(row)) if f.name != CORRUPT])
-    wrapper = T.StructType([
-        T.StructField("r", envelope), T.StructField("end", T.BooleanType()), T.StructField(CORRUPT, T.StringType())])
-    parsed = F.struct(
-        F.is_valid_utf8(text).alias("utf8"),
-        F.from_json(F.concat(F.lit('{"r":'), text, F.lit(',"end":true}')), wrapper, _JSON_OPTIONS).alias("env"),
-    )
-    read = texts.select(*keep, "_text", F.inline(F.array(parsed)))
-    payload = F.when(F.col("env.end"), F.col("env.r.payload"))
-    images = {image: _strict(payload[image], row) for image in ("before", "after")}
-    strict = F.when(payload.isNotNull(), F.struct(*[
-        images.get(f.name, payload[f.name]).alias(f.name) for f in envelope["payload"].dataType]))
-    faulty = F.col(f"env.{CORRUPT}").isNotNull() | _wrong_text(payload["after"], row)
+    texts = raw.select(*keep, value_text(F.col("value")).alias("_text"))
+    read = texts.select(*keep, "_text", F.inline(F.array(F.struct(
+        F.is_valid_utf8(text).alias("utf8"), _whole(text, _without_corrupt(row)).alias("env"),
+        F.when(_odd_text(text, row), _typed(text, row)).alias("typed")))))
+    whole = F.col("env.end") == F.xxhash64("_text")
+    payload = F.when(whole, F.when(F.col("typed").isNotNull(), F.col("typed.payload")).otherwise(F.col("env.r.payload")))
+    faulty = F.coalesce(F.col("typed.wrong"), F.lit(False)) | F.col(f"env.{CORRUPT}").isNotNull() | ~whole
     out = read.select(*keep, F.inline(F.array(F.struct(
-        F.col("utf8"), strict.alias("payload"), F.when(faulty, F.col("_text")).alias("corrupt")))))
+        F.col("utf8"), payload.alias("payload"), F.when(faulty, F.col("_text")).alias("corrupt")))))
     return out.select(
         *keep, "utf8", "payload", "corrupt",
         (F.coalesce(F.col("utf8"), F.lit(False)) & F.col("payload").isNotNull()).alias("has_payload"),
@@ -114,9 +157,8 @@ def filter_ops(df: DataFrame, ops: tuple[str, ...] = ("c",)) -> DataFrame:
 
 def is_one_object(text: Column) -> Column:
     """True when ``text`` is one complete JSON object and nothing else."""
-    schema = f"r map<string, variant>, end boolean, {CORRUPT} string"
-    wrapped = F.from_json(F.concat(F.lit('{"r":'), text, F.lit(',"end":true}')), schema, _JSON_OPTIONS)
-    return F.coalesce(wrapped["end"] & wrapped["r"].isNotNull(), F.lit(False))
+    wrapped = _whole(text, T.MapType(T.StringType(), T.VariantType()))
+    return F.coalesce((wrapped["end"] == F.xxhash64(text)) & wrapped["r"].isNotNull(), F.lit(False))
 
 
 def after_field_mismatch(text: Column, row: T.StructType = WIRE_ROW) -> Column:

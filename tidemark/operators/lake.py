@@ -10,6 +10,17 @@ from tidemark.schemas import LAKE_COLUMNS, POSITION
 from tidemark.sources.tables import ORDERS_TOPIC
 
 
+def positioned_lake_rows(raw: DataFrame, topic: str = ORDERS_TOPIC, dedupe: bool = True) -> DataFrame:
+    """``lake_rows`` with the position of the record that gave each row."""
+    recs = keep_keyed(decode(raw.where(F.col("topic") == topic), keep=POSITION))
+    rows = recs.select(*POSITION, *after_image())
+    if dedupe:
+        # Copies at one position are identical: distinct rows in a batch (a hash
+        # aggregation), one state entry per position in a stream.
+        rows = rows.dropDuplicates(POSITION) if rows.isStreaming else rows.distinct()
+    return rows
+
+
 def lake_rows(raw: DataFrame, topic: str = ORDERS_TOPIC, dedupe: bool = True) -> DataFrame:
     """Lake rows of change records: one per readable record of ``topic`` whose
     after-image has a non-null integer id, whatever the operation (c, r and u
@@ -20,13 +31,7 @@ def lake_rows(raw: DataFrame, topic: str = ORDERS_TOPIC, dedupe: bool = True) ->
     after the narrow projection, so only lake columns cross the shuffle.  On a
     stream this keeps one state entry per position.
     """
-    recs = keep_keyed(decode(raw.where(F.col("topic") == topic), keep=POSITION))
-    rows = recs.select(*POSITION, *after_image())
-    if dedupe:
-        # Copies at one position are identical: distinct rows in a batch (a hash
-        # aggregation), one state entry per position in a stream.
-        rows = rows.dropDuplicates(POSITION) if rows.isStreaming else rows.distinct()
-    return rows.select(*LAKE_COLUMNS)
+    return positioned_lake_rows(raw, topic, dedupe).select(*LAKE_COLUMNS)
 
 
 def lake_rows_with_price_text(raw: DataFrame, topic: str = ORDERS_TOPIC) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.functions.cleaning import instant as ts
 from tidemark.operators.changes import current_state, distinct_changes, keyed_changes
 from tidemark.operators.envelope import decode
 from tidemark.schemas import POSITION
@@ -62,11 +63,6 @@ def current(spark: SparkSession, folder: str) -> DataFrame:
     return current_state(changes(spark, folder))
 
 
-def ts(text: str):
-    """An instant given as UTC text, such as ``2026-03-25 00:00:00``."""
-    return F.to_timestamp(F.lit(text + "+00:00"), "yyyy-MM-dd HH:mm:ssXXX")
-
-
 def distribution(rows: DataFrame, group: str, value: str, count: str, percents: tuple[int, ...]) -> DataFrame:
     """Per ``group``: its rows as ``count``, the ``p50_ms``-like percentiles and ``max_ms`` of ``value``.
 

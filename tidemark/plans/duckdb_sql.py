@@ -147,11 +147,14 @@ PRICE_CHANGE_AUDIT_SQL = f"""WITH {CHANGES}
 SELECT id, lsn, {_ms('ts_ms')} AS changed_at, {_price('b_price')} AS old_price, {_price('a_price')} AS new_price
 FROM ch WHERE op = 'u' AND {_price('b_price')} IS DISTINCT FROM {_price('a_price')}"""
 
-ORDERS_AS_OF_SQL = CHANGES.replace("WHERE lsn IS NOT NULL", "WHERE lsn IS NOT NULL AND ts_ms < 1773273600000") + f"""
-SELECT id, {_ts('a_order_date')} AS order_date, a_customer_name AS customer_name, a_product_name AS product_name,
+ORDERS_AS_OF_SQL = f"""WITH {CHANGES},
+moments AS (SELECT unnest([TIMESTAMPTZ '2026-03-12 00:00:00+00', TIMESTAMPTZ '2026-03-22 00:00:00+00',
+                      TIMESTAMPTZ '2026-04-01 00:00:00+00']) AS as_of),
+past AS (SELECT DISTINCT ON (as_of, id) as_of, ch.* FROM ch JOIN moments ON {_ms('ts_ms')} < as_of
+         WHERE lsn IS NOT NULL ORDER BY as_of, id, lsn DESC)
+SELECT as_of, id, {_ts('a_order_date')} AS order_date, a_customer_name AS customer_name, a_product_name AS product_name,
        {_price('a_price')} AS price, a_quantity AS quantity, a_status AS status, lsn AS last_lsn
-FROM lastc WHERE op <> 'd'"""
-ORDERS_AS_OF_SQL = "WITH " + ORDERS_AS_OF_SQL
+FROM past WHERE op <> 'd'"""
 
 STATUS_DURATIONS_SQL = f"""WITH {CHANGES},
 nx AS (SELECT *, lead(ts_ms) OVER (PARTITION BY id ORDER BY lsn) AS next_ms FROM ch WHERE lsn IS NOT NULL)

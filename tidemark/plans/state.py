@@ -21,7 +21,7 @@ from tidemark.functions.cleaning import (
     order_value,
     utc_date,
 )
-from tidemark.operators.changes import cleaned, distinct_changes, state_as_of
+from tidemark.operators.changes import cleaned, distinct_changes, states_as_of
 from tidemark.operators.envelope import decode
 from tidemark.operators.sequence import with_previous
 from tidemark.plans.common import changes, current, ts, unique_changes
@@ -103,9 +103,12 @@ def order_lifecycle_funnel(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def orders_as_of(spark: SparkSession, folder: str, as_of: str = "2026-03-12 00:00:00") -> DataFrame:
-    """State of all orders at a past instant, from changes committed before it."""
-    return state_as_of(changes(spark, folder), ts(as_of))
+def orders_as_of(
+    spark: SparkSession, folder: str,
+    as_of: tuple[str, ...] = ("2026-03-12 00:00:00", "2026-03-22 00:00:00", "2026-04-01 00:00:00"),
+) -> DataFrame:
+    """State of all orders at past instants, each from the changes committed before it."""
+    return states_as_of(changes(spark, folder), list(as_of))
 
 
 def incremental_extract(spark: SparkSession, folder: str, since: str = "2026-03-25 00:00:00",

@@ -9,9 +9,9 @@ from tidemark.operators.alerts import alert_fields, alert_rows
 from tidemark.operators.envelope import decode
 from tidemark.plans.alerts import start_positions
 from tidemark.schemas import POSITION
-from tidemark.session import run_folder, use_utc
+from tidemark.session import checkpointable, run_folder, use_utc
 from tidemark.sources.tables import ORDERS_TOPIC, read_topic_stream, stream_table, table_path
-from tidemark.streaming import aggregates, mirror, sla
+from tidemark.streaming import aggregates, mirror, sla, unpaid
 from tidemark.streaming.alerts import run_alerts, run_rejected
 from tidemark.streaming.runs import append_parquet, finish
 
@@ -90,3 +90,17 @@ def alert_sla_stream(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = stream_table(spark, folder, "alert_deliveries", schema)
     finish(*sla.run_sla(src, deliveries, root))
     return sla.read_sla(spark, root)
+
+
+def unpaid_orders_stream(spark: SparkSession, folder: str, max_wait: str = unpaid.MAX_WAIT, root: str | None = None) -> DataFrame:
+    """New orders still unpaid ``max_wait`` after they were placed, so that someone can follow up.
+
+    ``root`` keeps the streams' positions, their state and the alerts written; a later run with
+    the same folder goes on from there.
+    """
+    root = root or run_folder(spark, "unpaid_orders")
+    checkpointable(spark)
+    finish(unpaid.run_changes(_source(spark, folder), root))
+    finish(unpaid.run_states_at_due(spark, root, max_wait))
+    unpaid.write_unpaid_alerts(spark, root, max_wait)
+    return unpaid.read_unpaid(spark, root, max_wait)

@@ -22,8 +22,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidemark.schemas import LAKE
+from tidemark.schemas import LAKE, RAW_RECORD
 from tidemark.session import checkpointable
 
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
@@ -166,10 +167,30 @@ def register_table(spark: SparkSession, db: str, name: str, lake: str, db_locati
     )
 
 
-def append_rows(spark: SparkSession, lake: str, rows: DataFrame) -> str:
+def append_rows(spark: SparkSession, lake: str, rows: DataFrame, key: list[str] | None = None) -> str:
     """Append a batch of lake rows (such as a snapshot seed) as a generation of
-    its own, committed by an empty list of consumed landing files."""
+    its own, committed by an empty list of consumed landing files.
+
+    Columns in ``key`` are stored beside those of the lake, whose readers do not see them."""
     gen = f"{lake.rstrip('/')}/compacted/gen-{_stamp()}"
-    rows.select(*LAKE.fieldNames()).write.mode("errorifexists").parquet(gen)
+    rows.select(*LAKE.fieldNames(), *(key or [])).write.mode("errorifexists").parquet(gen)
     spark.createDataFrame([], "value string").coalesce(1).write.text(gen + "/_consumed")
     return gen
+
+
+def read_appended(spark: SparkSession, lake: str, key: list[str]) -> DataFrame:
+    """The rows appended under a ``key`` (record positions), with it."""
+    schema = StructType([*LAKE, *(f for f in RAW_RECORD if f.name in key)])
+    gens = generations(spark, lake)
+    rows = spark.read.schema(schema).parquet(*gens) if gens else spark.createDataFrame([], schema)
+    return rows.where(F.col(key[-1]).isNotNull())
+
+
+def append_once(spark: SparkSession, lake: str, rows: DataFrame, key: list[str]) -> None:
+    """``append_rows`` for the rows whose ``key`` no earlier call has appended.
+
+    The key is stored with the rows, so both are committed together and a run that
+    was stopped can simply be repeated.  Runs must not overlap.
+    """
+    new = rows.join(read_appended(spark, lake, key).select(key), key, "left_anti")
+    append_rows(spark, lake, new, key)

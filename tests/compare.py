@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["order_changes", "order_snapshots", "order_imports", "alert_deliveries", "consumer_offsets"]
+TABLES = ["order_changes", "order_snapshots", "order_imports", "alert_deliveries", "consumer_offsets", "lake_commits"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

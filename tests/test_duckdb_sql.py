@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.plans import activity, alerts, imports, lake, stages, state, streams, topic, trends
+from tidemark.plans import activity, alerts, imports, lake, lake_log, stages, state, streams, topic, trends
 from tidemark.plans.duckdb_sql import BY_JOB
 
 from .compare import duck, mismatch
@@ -74,6 +74,12 @@ JOBS = {
     "clean_price": stages.price_texts,
     "alert_backlog_by_partition": alerts.alert_backlog_by_partition,
     "order_value_changes_daily": trends.order_value_changes_daily,
+    "lake_time_travel": lake_log.lake_time_travel,
+    "backfill_skipped_changes": lake_log.backfill_skipped_changes,
+    "lake_freshness_lag": lake_log.lake_freshness_lag,
+    "unpaid_orders_stream": streams.unpaid_orders_stream,
+    "restore_source_orders": state.restore_source_orders,
+    "recommend_companion_products": activity.recommend_companion_products,
 }
 
 

@@ -105,14 +105,39 @@ def topic_name(prefix: str, schema: str, table: str) -> str:
     return f"{prefix}.{schema}.{table}"
 
 
-def encode_changes(changes: DataFrame, prefix: str, schema: str, table: str, key: str = "id") -> DataFrame:
+def chained_changes(snapshots: DataFrame, key: str = "id", at: str = "snapshot_at", columns: list[str] | None = None) -> DataFrame:
+    """Changes over a whole series of snapshots: those of ``snapshot_changes`` for the first,
+    then those of ``diff_changes`` from each to the next, with the time ``at`` of the newer one.
+
+    One pass: every row stands once as the new image of its own snapshot and once as the old
+    image of the next, and meets its counterpart there.
+    """
+    columns = columns or ORDER_COLUMNS
+    times = snapshots.agg(F.sort_array(F.collect_set(at))).scalar()  # one entry for each snapshot
+    image = F.struct(*columns)
+    rows = snapshots.select(key, F.col(at), times.alias("_times"), image.alias("_image"))
+    following = F.try_element_at(F.filter("_times", lambda t: t > F.col(at)), F.lit(1))
+    sides = rows.select(key, F.element_at("_times", 1).alias("_first"), F.inline(F.array(
+        F.struct(F.col(at), F.lit(None).cast(snapshots.select(image).schema[0].dataType).alias("before"), F.col("_image").alias("after")),
+        F.struct(following.alias(at), F.col("_image").alias("before"), F.lit(None).alias("after")),
+    ))).where(F.col(at).isNotNull())
+    met = sides.groupBy(key, at, "_first").agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    op = (
+        F.when(F.col(at) == F.col("_first"), F.lit("r")).when(F.col("before").isNull(), F.lit("c"))
+        .when(F.col("after").isNull(), F.lit("d")).otherwise(F.lit("u")))
+    return met.where(~F.col("before").eqNullSafe(F.col("after"))).select(op.alias("op"), key, at, "before", "after")
+
+
+def encode_changes(changes: DataFrame, prefix: str, schema: str, table: str, key: str = "id",
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode change events as topic records.
 
     The value is ``{"payload": {"op", "before", "after"}}`` with times as epoch
     microseconds, prices as text with two decimals and nulls written out; the
     key is ``{"id": N}``.  Each delete is followed by a tombstone, a record
     with the same key and a null value, which lets log compaction drop the key.
-    Times are read in the session zone (UTC for the jobs of this library).
+    Times are read in the session zone (UTC for the jobs of this library).  Columns named in
+    ``keep`` come first.
     """
     k = F.col(key)
     payload = F.struct(
@@ -122,6 +147,7 @@ def encode_changes(changes: DataFrame, prefix: str, schema: str, table: str, key
     )
     value = F.to_json(F.struct(payload.alias("payload")), {"ignoreNullFields": "false"})
     encoded = changes.select(
+        *keep,
         F.lit(topic_name(prefix, schema, table)).alias("topic"),
         k.cast("bigint").alias("id"),
         F.col("op"),
@@ -131,7 +157,7 @@ def encode_changes(changes: DataFrame, prefix: str, schema: str, table: str, key
     # The tombstone flag is generated in a projection of its own: a generator in
     # the same projection as the nested structs would drop their field names.
     records = encoded.select(
-        "topic", "id", "op",
+        *keep, "topic", "id", "op",
         F.explode(
             F.when(F.col("op") == "d", F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
         ).alias("is_tombstone"),

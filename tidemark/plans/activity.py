@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import millis_to_timestamp, normalize_name, utc_date
 from tidemark.operators.envelope import decode
 from tidemark.operators.sequence import running_max, with_previous
 from tidemark.plans.common import orders_topic
+from tidemark.session import run_folder
 
 SESSION_GAP_MS = 30 * 60 * 1000
 
@@ -22,11 +23,12 @@ def inserts(spark: SparkSession, folder: str) -> DataFrame:
         p["source"]["lsn"].alias("lsn"),
         p["source"]["ts_ms"].alias("ts_ms"),
         p["after"]["customer_name"].alias("customer_name"),
+        p["after"]["product_name"].alias("product_name"),
     ).dropDuplicates(["id", "lsn"])
 
 
-def customer_sessions(spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """Each customer's new orders grouped into sessions separated by ``gap_ms`` of quiet.
+def inserts_by_session(spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """New orders with their ``customer`` and the time ``session_ms`` at which their session began.
 
     A session starts at an insert whose gap to the customer's previous insert
     is at least ``gap_ms``; every insert then belongs to the latest start at
@@ -39,8 +41,12 @@ def customer_sessions(spark: SparkSession, folder: str, gap_ms: int = SESSION_GA
     linked = with_previous(ins, ["customer"], order, ["ts_ms"], name="prev")
     starts = F.col("prev").isNull() | (F.col("ts_ms") - F.col("prev.ts_ms") >= gap_ms)
     marked = linked.withColumn("start_ms", F.when(starts, F.col("ts_ms")))
-    owned = running_max(marked, ["customer"], order, F.col("start_ms"), "session_ms", inclusive=True)
-    sessions = owned.groupBy("customer", "session_ms").agg(
+    return running_max(marked, ["customer"], order, F.col("start_ms"), "session_ms", inclusive=True)
+
+
+def customer_sessions(spark: SparkSession, folder: str, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Each customer's new orders grouped into sessions separated by ``gap_ms`` of quiet."""
+    sessions = inserts_by_session(spark, folder, gap_ms).groupBy("customer", "session_ms").agg(
         F.count(F.lit(1)).alias("orders"), F.max("ts_ms").alias("last_ms")
     )
     return sessions.select(
@@ -51,6 +57,38 @@ def customer_sessions(spark: SparkSession, folder: str, gap_ms: int = SESSION_GA
     )
 
 
+def pairs_within(members: DataFrame, group: list[str], item: str, block_items: int = 1000) -> DataFrame:
+    """``(a, b, n)``: in how many groups two different items stand together, ``a`` before ``b``.
+
+    ``members`` has each item of a group once.  A large group is dealt into blocks of items that
+    different tasks compare with the whole group; pairs are counted before they are shuffled.
+    """
+    sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / F.lit(block_items)).cast("int").alias("_blocks"), F.count("*").alias("_n"))
+    sized = members.join(sizes.where("_n > 1").drop("_n"), group)
+    left = sized.select(*group, F.col(item).alias("a"), F.pmod(F.xxhash64(item), "_blocks").cast("int").alias("_block"))
+    right = sized.select(*group, F.col(item).alias("b"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"))
+    return left.join(right, [*group, "_block"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("n"))
+
+
+def recommend_companion_products(spark: SparkSession, folder: str, companions: int = 5) -> DataFrame:
+    """For each product, the products most often ordered with it in one customer session.
+
+    Product names are compared exactly; several orders of a product in a session count once.
+    The recommendations are written as a table for the shop.
+    """
+    bought = inserts_by_session(spark, folder).where("product_name IS NOT NULL").select(
+        "customer", "session_ms", "product_name").distinct()
+    pairs = pairs_within(bought, ["customer", "session_ms"], "product_name")
+    both = pairs.select(F.inline(F.array(
+        F.struct(F.col("a").alias("product_name"), F.col("b").alias("companion"), F.col("n").alias("sessions")),
+        F.struct(F.col("b").alias("product_name"), F.col("a").alias("companion"), F.col("n").alias("sessions")))))
+    best = Window.partitionBy("product_name").orderBy(F.desc("sessions"), "companion")
+    table = run_folder(spark, "companion_products")
+    both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= companions).select(
+        "product_name", "rank", "companion", "sessions").write.parquet(table)
+    return spark.read.parquet(table)
+
+
 def approx_distinct_customers_daily(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct customers placing new orders per UTC day.
 

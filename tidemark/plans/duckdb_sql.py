@@ -694,3 +694,66 @@ SELECT CAST({_ms('ts_ms')} AT TIME ZONE 'UTC' AS DATE) AS day, op, count(*) AS c
 FROM l GROUP BY 1, 2"""
 
 BY_JOB["order_value_changes_daily"] = ORDER_VALUE_CHANGES_DAILY_SQL
+
+# Lake rows with their positions, and whether some ingested range holds one.
+PLACED_LAKE_ROWS = LAKE_ROWS.replace("SELECT a_id AS id,", 'SELECT "partition", "offset", a_id AS id,')
+
+
+def _taken(row: str, more: str = "") -> str:
+    return f"""EXISTS (SELECT 1 FROM lake_commits c WHERE c.topic = 'shopcdc.public.orders' AND c."partition" = {row}."partition"
+  AND c.start_offset <= {row}."offset" AND {row}."offset" < c.end_offset {more})"""
+
+
+LAKE_TIME_TRAVEL_SQL = f"""WITH {PLACED_LAKE_ROWS}
+SELECT id, order_date, customer_name, product_name, price, quantity, status FROM lake
+WHERE {_taken('lake', "AND c.committed_at <= TIMESTAMPTZ '2026-03-26 00:00:00+00'")}"""
+
+BACKFILL_SKIPPED_CHANGES_SQL = f"""WITH {PLACED_LAKE_ROWS}
+SELECT "partition", "offset", id, order_date, customer_name, product_name, price, quantity, status FROM lake
+WHERE NOT {_taken('lake')} AND "offset" < (
+  SELECT max(end_offset) FROM lake_commits c WHERE c.topic = 'shopcdc.public.orders' AND c."partition" = lake."partition")"""
+
+LAKE_FRESHNESS_LAG_SQL = f"""WITH pos AS (
+  SELECT DISTINCT "partition", "offset", "timestamp" FROM order_changes WHERE topic = 'shopcdc.public.orders'),
+newest AS (
+  SELECT "partition", max("timestamp") AS topic_newest_at, max(CASE WHEN {_taken('pos')} THEN "timestamp" END) AS lake_newest_at
+  FROM pos GROUP BY 1)
+SELECT *, CAST(floor((epoch_us(topic_newest_at) - epoch_us(lake_newest_at)) / 1000) AS BIGINT) AS lag_ms FROM newest"""
+
+UNPAID_ORDERS_STREAM_SQL = f"""WITH {CHANGES},
+placed AS (SELECT id, lsn, ts_ms, a_customer_name FROM ch
+           WHERE op = 'c' AND lsn IS NOT NULL AND ts_ms + 86400000 <= (SELECT max(ts_ms) FROM ch)),
+due AS (SELECT DISTINCT ON (p.id, p.lsn) p.*, c.op, c.a_status FROM placed p
+        JOIN ch c ON c.id = p.id AND c.lsn IS NOT NULL AND c.ts_ms <= p.ts_ms + 86400000 ORDER BY p.id, p.lsn, c.lsn DESC)
+SELECT id, lsn, {_ms('ts_ms')} AS placed_at, a_customer_name AS customer_name
+FROM due WHERE op <> 'd' AND upper(trim(a_status)) = 'PENDING'"""
+
+RESTORE_SOURCE_ORDERS_SQL = f"""WITH {CHANGES},
+base AS (SELECT DISTINCT ON (id) * FROM order_snapshots WHERE snapshot_at = (
+  SELECT max(snapshot_at) FROM order_snapshots WHERE snapshot_at <= TIMESTAMPTZ '2026-03-31 12:00:00+00')),
+since AS (SELECT DISTINCT ON (id) * FROM ch WHERE lsn IS NOT NULL AND {_ms('ts_ms')} < TIMESTAMPTZ '2026-03-31 12:00:00+00'
+  AND {_ms('ts_ms')} >= coalesce((SELECT max(snapshot_at) FROM base), TIMESTAMPTZ '1970-01-01 00:00:00+00') ORDER BY id, lsn DESC)
+SELECT id, order_date, customer_name, product_name, price, quantity, status FROM base WHERE id NOT IN (SELECT id FROM since)
+UNION ALL
+SELECT id, make_timestamp(a_order_date), a_customer_name, a_product_name, try_cast({_price('a_price')} AS DECIMAL(10,2)), a_quantity, a_status
+FROM since WHERE op <> 'd'"""
+
+RECOMMEND_COMPANION_PRODUCTS_SQL = (
+    CUSTOMER_SESSIONS_SQL[:CUSTOMER_SESSIONS_SQL.index("\nSELECT customer,")]
+    .replace("a_customer_name AS customer_name,", "a_customer_name AS customer_name, a_product_name AS product_name,")
+    .replace("AS customer, id,", "AS customer, product_name, id,") + """,
+m AS (SELECT DISTINCT customer, sid, product_name FROM s WHERE product_name IS NOT NULL),
+p AS (SELECT a.product_name, b.product_name AS companion, count(*) AS sessions
+      FROM m a JOIN m b ON a.customer = b.customer AND a.sid = b.sid AND a.product_name <> b.product_name GROUP BY 1, 2)
+SELECT product_name, CAST(row_number() OVER (PARTITION BY product_name ORDER BY sessions DESC, companion) AS INTEGER) AS rank,
+       companion, sessions
+FROM p QUALIFY rank <= 5""")
+
+BY_JOB.update({
+    "lake_time_travel": LAKE_TIME_TRAVEL_SQL,
+    "backfill_skipped_changes": BACKFILL_SKIPPED_CHANGES_SQL,
+    "lake_freshness_lag": LAKE_FRESHNESS_LAG_SQL,
+    "unpaid_orders_stream": UNPAID_ORDERS_STREAM_SQL,
+    "restore_source_orders": RESTORE_SOURCE_ORDERS_SQL,
+    "recommend_companion_products": RECOMMEND_COMPANION_PRODUCTS_SQL,
+})

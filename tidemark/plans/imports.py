@@ -15,6 +15,7 @@ from tidemark.plans.common import ts
 from tidemark.schemas import ORDER_COLUMNS
 from tidemark.session import run_folder, use_utc
 from tidemark.sources.lake import append_rows, read_lake
+from tidemark.sources.publish import publish_records
 from tidemark.sources.tables import read_imports, read_snapshots
 
 IMPORT_COLUMNS = ["import_id", "id"] + ORDER_COLUMNS
@@ -120,3 +121,17 @@ def bootstrap_lake_from_snapshot(spark: SparkSession, folder: str, snapshot_at:
     lake = lake or run_folder(spark, "lake")
     append_rows(spark, lake, snapshot_lake_rows(_snapshot(spark, folder, snapshot_at)))
     return read_lake(spark, lake)
+
+
+def publish_source_changes(spark: SparkSession, folder: str, table: str | None = None,
+                           kafka: dict[str, str] | None = None) -> DataFrame:
+    """Publish the source table to its change topic: the first export as the initial load, then the
+    changes from each export to the next, with a tombstone after each delete.
+
+    Returns the records read back from ``table`` (a new one by default); see ``publish_records``.
+    """
+    use_utc(spark)
+    changes = capture.chained_changes(read_snapshots(spark, folder)).withColumnRenamed("snapshot_at", "timestamp")
+    records = capture.encode_changes(changes, "shopcdc", "public", "orders", keep=("timestamp",)).select(
+        "topic", "timestamp", "id", "op", "is_tombstone", "key", "value")
+    return publish_records(records, table or run_folder(spark, "published_changes"), kafka)

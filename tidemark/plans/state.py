@@ -21,7 +21,7 @@ from tidemark.functions.cleaning import (
     order_value,
     utc_date,
 )
-from tidemark.operators.changes import cleaned, distinct_changes, states_as_of
+from tidemark.operators.changes import cleaned, distinct_changes, last_changes, states_as_of
 from tidemark.operators.envelope import decode
 from tidemark.operators.sequence import with_previous
 from tidemark.plans.common import changes, current, ts, unique_changes
@@ -111,6 +111,30 @@ def orders_as_of(
     return states_as_of(changes(spark, folder), list(as_of))
 
 
+def restore_source_orders(spark: SparkSession, folder: str, restore_to: str = "2026-03-31 12:00:00",
+                          out: str | None = None) -> DataFrame:
+    """The source table as it stood at ``restore_to``, written for a bulk load after a loss.
+
+    The last export before that moment is the base; of the changes committed since, the last
+    one for each key replaces or removes its row.  Without an export all changes count.
+    """
+    use_utc(spark)
+    exports = read_snapshots(spark, folder).where(F.col("snapshot_at") <= ts(restore_to))
+    taken_at = exports.agg(F.max("snapshot_at")).scalar()
+    base = exports.where(F.col("snapshot_at") == taken_at).dropDuplicates(["id"]).select("id", F.struct(*ORDER_COLUMNS).alias("base"))
+    committed = millis_to_timestamp(F.col("ts_ms"))
+    since = changes(spark, folder).where((committed < ts(restore_to)) & (committed >= F.coalesce(taken_at, F.timestamp_seconds(F.lit(0)))))
+    last = last_changes(since, ("op", "lsn", "after")).select(
+        F.col("id").cast("bigint").alias("id"), "op", F.struct(*cleaned("after")[1:]).alias("new"))
+    rows = base.join(last, "id", "full").where(F.col("op").isNull() | (F.col("op") != "d"))
+    new = {"order_date": F.col("new.order_date").cast("timestamp_ntz"), "price": cents(F.col("new.price"))}
+    restored = rows.select("id", *[
+        F.when(F.col("op").isNull(), F.col(f"base.{c}")).otherwise(new.get(c, F.col(f"new.{c}"))).alias(c) for c in ORDER_COLUMNS])
+    out = out or run_folder(spark, "restored_orders")
+    restored.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def incremental_extract(spark: SparkSession, folder: str, since: str = "2026-03-25 00:00:00",
                         out: str | None = None) -> DataFrame:
     """Current state of every order changed at or after ``since``, deletions

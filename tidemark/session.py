@@ -39,3 +39,9 @@ def checkpointable(spark: SparkSession) -> None:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of the job ``name``."""
     return f"{shared_root(spark)}/tidemark/{name}-{uuid.uuid4().hex}"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """True if there is a file or folder at ``path``, on any file system Spark reaches."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

@@ -76,6 +76,7 @@ JOBS = {
     "order_value_changes_daily": trends.order_value_changes_daily,
     "lake_time_travel": lake_log.lake_time_travel,
     "backfill_skipped_changes": lake_log.backfill_skipped_changes,
+    "purge_deleted_orders": lake.purge_deleted_orders,
     "lake_freshness_lag": lake_log.lake_freshness_lag,
     "unpaid_orders_stream": streams.unpaid_orders_stream,
     "restore_source_orders": state.restore_source_orders,

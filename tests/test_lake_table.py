@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.lake import lake_rows
 from tidemark.plans import lake as lake_jobs
-from tidemark.sources.lake import append_rows, compact, generations, landing, read_lake
+from tidemark.plans import lake_log
+from tidemark.sources.lake import append_rows, compact, generations, landing, purge, read_lake
 from tidemark.sources.tables import ORDERS_TOPIC, read_topic, read_topic_stream
 from tidemark.streaming.ingest import run_ingest
 from tidemark.streaming.runs import finish
@@ -137,3 +138,47 @@ def test_seeded_lake_is_served_before_and_after_its_first_ingest(spark):
     rows = read_lake(spark, lake).count()
     assert rows > 5
     assert spark.table("serve_seeded.orders_serving").count() == rows  # without re-registering
+
+
+def test_table_view_and_readers_agree_through_every_change(spark):
+    root = tempfile.mkdtemp(prefix="run-changes-")
+    src, lake, cp = (os.path.join(root, name) for name in ("src", "lake", "cp"))
+    raw = read_topic(spark, data_dir("sf0.001")).where(F.col("topic") == ORDERS_TOPIC)
+
+    def land(part):
+        raw.where(F.col("offset") % 3 == part).repartition(4).write.parquet(os.path.join(src, str(part)))
+        finish(run_ingest(read_topic_stream(spark, os.path.join(src, "*"), [ORDERS_TOPIC]), lake, cp))
+
+    def agreed():
+        """The lake's rows, seen alike by all readers, and the number of files that hold them."""
+        rows = rows_of(read_lake(spark, lake).collect())
+        assert rows == rows_of(spark.table("serve_all.orders_lake").collect())
+        assert len(rows) == spark.table("serve_all.orders_serving").count()
+        return rows, len(read_lake(spark, lake).inputFiles())
+
+    land(0)
+    lake_jobs.serve(spark, lake, db="serve_all")
+    _, files = agreed()
+    compact(spark, lake)
+    rows, after = agreed()
+    assert after < files
+    append_rows(spark, lake, lake_rows(raw).limit(5))  # a late seed
+    assert len(agreed()[0]) == len(rows) + 5
+    land(1)
+    seen, _ = agreed()
+    ids = spark.createDataFrame([(7,)], "id int")
+    replaced = purge(spark, lake, ids)
+    left, _ = agreed()
+    assert left == [r for r in seen if r[0] != ("i", 7)] and len(left) < len(seen)
+    assert replaced and not set(read_lake(spark, lake).inputFiles()) & set(replaced)
+    assert purge(spark, lake, ids) == []
+    land(2)
+    assert len(agreed()[0]) == len(left) + lake_rows(raw.where(F.col("offset") % 3 == 2)).count()
+
+
+def test_skipped_changes_are_appended_once(spark):
+    lake = os.path.join(tempfile.mkdtemp(prefix="run-backfill-"), "lake")
+    append_rows(spark, lake, lake_jobs.batch_lake(spark, data_dir("sf0.01")).limit(5))
+    first = rows_of(lake_log.backfill_skipped_changes(spark, data_dir("sf0.01"), lake).collect())
+    again = rows_of(lake_log.backfill_skipped_changes(spark, data_dir("sf0.01"), lake).collect())
+    assert first and first == again and read_lake(spark, lake).count() == len(first) + 5

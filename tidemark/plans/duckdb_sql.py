@@ -720,6 +720,10 @@ newest AS (
   FROM pos GROUP BY 1)
 SELECT *, CAST(floor((epoch_us(topic_newest_at) - epoch_us(lake_newest_at)) / 1000) AS BIGINT) AS lag_ms FROM newest"""
 
+PURGE_DELETED_ORDERS_SQL = f"""WITH {LAKE_ROWS}, {CHANGES[len(DECODED_ORDERS) + 2:]}
+SELECT id, order_date, customer_name, product_name, price, quantity, status FROM lake
+WHERE id NOT IN (SELECT id FROM lastc WHERE op = 'd')"""
+
 UNPAID_ORDERS_STREAM_SQL = f"""WITH {CHANGES},
 placed AS (SELECT id, lsn, ts_ms, a_customer_name FROM ch
            WHERE op = 'c' AND lsn IS NOT NULL AND ts_ms + 86400000 <= (SELECT max(ts_ms) FROM ch)),
@@ -753,6 +757,7 @@ BY_JOB.update({
     "lake_time_travel": LAKE_TIME_TRAVEL_SQL,
     "backfill_skipped_changes": BACKFILL_SKIPPED_CHANGES_SQL,
     "lake_freshness_lag": LAKE_FRESHNESS_LAG_SQL,
+    "purge_deleted_orders": PURGE_DELETED_ORDERS_SQL,
     "unpaid_orders_stream": UNPAID_ORDERS_STREAM_SQL,
     "restore_source_orders": RESTORE_SOURCE_ORDERS_SQL,
     "recommend_companion_products": RECOMMEND_COMPANION_PRODUCTS_SQL,

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.changes import keyed_changes, last_changes
 from tidemark.operators.lake import lake_rows
 from tidemark.operators.sequence import running_sum
 from tidemark.plans.common import orders_topic
 from tidemark.plans.summaries import value_by
 from tidemark.schemas import LAKE, LAKE_COLUMNS
 from tidemark.session import run_folder, use_utc
-from tidemark.sources.lake import DEFAULT_TARGET_BYTES, compact, generations, landing, read_lake, register_table
+from tidemark.sources.lake import DEFAULT_TARGET_BYTES, compact, landing, purge, read_lake, register_table
 from tidemark.sources.tables import ORDERS_TOPIC, read_topic_stream, table_path
 from tidemark.streaming.ingest import run_ingest
 from tidemark.streaming.runs import finish
@@ -82,36 +83,18 @@ FROM ({rows})
 """
 
 
-def _lake_rows_sql(spark: SparkSession, lake: str) -> str:
-    """SQL for every committed lake row once: compacted generations plus the
-    landing rows no generation has consumed.  Path-based relations are listed
-    afresh by every query, so newly landed rows show up without re-registering."""
-    cols = ", ".join(LAKE_COLUMNS)
-    fresh = f"SELECT {cols}, _metadata.file_path AS _file FROM parquet.`{landing(lake)}`"
-    gens = generations(spark, lake)
-    if not gens:
-        return f"SELECT {cols} FROM parquet.`{landing(lake)}`"
-    consumed = " UNION ALL ".join(f"SELECT value AS _file FROM text.`{g}/_consumed`" for g in gens)
-    parts = [f"SELECT {cols} FROM parquet.`{g}`" for g in gens]
-    parts.append(f"SELECT {cols} FROM ({fresh}) l LEFT ANTI JOIN ({consumed}) c ON l._file = c._file")
-    return " UNION ALL ".join(parts)
-
-
 def serve(spark: SparkSession, lake: str, db: str = "shop", table: str = "orders_lake",
           view: str = "orders_serving", db_location: str | None = None) -> DataFrame:
-    """Register the lake for SQL: database ``db``, external table ``db.table`` over
-    the landing files, and the serving view ``db.view`` over all committed rows
-    with whole-second UTC times and no nulls (empty text, zero numbers, the epoch).
-
-    Registration is idempotent.  The view reads the lake's files directly, so
-    rows landed later are visible at once; after a compaction, registering again
-    points the view at the new generation (until then it reads the same rows
-    from the landing files).  Users of the table itself run ``REFRESH TABLE``.
+    """Register the lake for SQL: database ``db``, ``db.table`` with all committed rows, and the
+    serving view ``db.view`` over it with whole-second UTC times and no nulls (empty text,
+    zero numbers, the epoch).
+
+    Registration is idempotent and done once: rows that the lake gains later, by ingest or
+    seeding, show up at once, and a compaction changes nothing.
     """
     use_utc(spark)
     register_table(spark, db, table, lake, db_location)
-    spark.sql(f"REFRESH TABLE {db}.{table}")
-    spark.sql(SERVING_SQL.format(db=db, view=view, rows=_lake_rows_sql(spark, lake)))
+    spark.sql(SERVING_SQL.format(db=db, view=view, rows=f"SELECT * FROM {db}.{table}"))
     return spark.table(f"{db}.{view}")
 
 
@@ -122,6 +105,22 @@ def serve_orders_table(spark: SparkSession, folder: str) -> DataFrame:
     return serve(spark, lake, db=db, db_location=f"{lake}/_catalog")
 
 
+def purge_deleted_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest the topic and take every version of orders deleted at the source out of the lake.
+
+    An order counts as deleted if its last change is a delete.  The files that held such rows were
+    made by this run and are removed, so nothing of them can be read again.
+    """
+    lake = ingest(spark, folder)
+    deleted = last_changes(keyed_changes(orders_topic(spark, folder)), ("op",)).where("op = 'd'")
+    for path in purge(spark, lake, deleted.select("id")):
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+    # The ingest stream resumes from its checkpoint after the purge.
+    ingest(spark, folder, lake=lake)
+    return read_lake(spark, lake)
+
+
 def compaction_bins(spark: SparkSession, folder: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
     """Plan which landing files of the lake merge into which output file so each
     output is near ``target_bytes``: files are taken in commit order (then

@@ -82,3 +82,22 @@ def test_every_line_of_a_repeated_run_goes_wherever_it_begins(spark):
 def test_one_copy_of_a_run_that_repeats_itself_stays(spark):
     docs = spark.createDataFrame([(1, "\n".join(["ten words " * 5] * 9))], "doc_id long, text string")
     assert without_repeated_lines(docs).first().text == "\n".join(["ten words " * 5] * 3)
+
+
+def test_passages_that_begin_inside_lines_go(spark):
+    draw = random.Random(9)
+    word = lambda n: prose(draw, 1, n)[0]
+    rows, passages = [], []
+    for i in range(0, 200, 2):
+        passage = word(draw.randint(46, 120))
+        passages.append(passage)
+        broken = passage.split()
+        broken.insert(draw.randrange(len(broken)), "\n")
+        rows += [(i, f"{word(20)} {passage} {word(9)}\n{word(5)}"), (i + 1, f"{word(3)} {' '.join(broken)} {word(30)}")]
+    found = {r.doc_id: r for r in without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, passage in enumerate(passages):
+        before, after = rows[2 * i + 1][1].split(), found[2 * i + 1].text.split()
+        assert found[2 * i].text == rows[2 * i][1]
+        assert set(before) - set(after) <= set(passage.split())  # nothing else goes
+        assert len(set(after) & set(passage.split())) <= 30
+        assert all(rows[2 * i + 1][1][s.start:s.stop].strip() not in found[2 * i + 1].text for s in found[2 * i + 1].removed)

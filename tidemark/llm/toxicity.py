@@ -10,6 +10,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,15 @@ from pyspark.sql import functions as F
 from tidemark.llm.ngrams import Words, chunks
 from tidemark.llm.tables import table
 
-#: Terms are hashed to so many bits.
-BITS = 22
-#: Terms the model keeps: those whose presence says most about the label.
-TERMS = 4096
+#: Terms are hashed to so many bits; each has a weight and a factor vector.
+BITS = 18
 FACTORS = 4
 #: Labelled documents the model is fitted on, about.
 FIT_ROWS = 20_000
+#: Terms take part if at least so many of these hold them and their chi-square with the label is
+#: so large that chance alone would let in less than one of all terms.
+LEAST_TEXTS = 3
+LEAST_CHI_SQUARE = 25
 REJECT_AT = 0.7
 
 NOT_WORDS = re.compile(r"\W+")
@@ -42,96 +45,73 @@ def _terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return text, np.stack(terms)
 
 
-def _term_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels = batch.column(0).to_numpy(zero_copy_only=False)
-        texts = batch.column(1).to_pylist()
-        for start, stop in chunks(texts):
-            text, terms = _terms(texts[start:stop])
-            pairs = np.unique(((text << BITS) | terms).ravel())
-            label = labels[start + (pairs >> BITS)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pairs & ((1 << BITS) - 1)), pa.array(label.astype(np.int64))], ["term", "toxic"])
-
-
 class FactorizationMachine:
-    """Weights and factor vectors of the kept terms; 0 stands for all others."""
+    """A weight and a factor vector for each hashed term; they stay 0 where the labels say nothing."""
 
-    def __init__(self, terms: np.ndarray):
-        self.slot = np.zeros(1 << BITS, dtype=np.int16)
-        self.slot[terms] = np.arange(1, len(terms) + 1)
+    def __init__(self) -> None:
         self.bias = 0.0
-        self.weights = np.zeros((len(terms) + 1, 1 + FACTORS))
-        self.weights[1:, 1:] = np.random.default_rng(3).normal(0, 0.02, (len(terms), FACTORS))
+        self.weights = np.zeros((1 << BITS, 1 + FACTORS), dtype=np.float32)
 
-    def kept(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """``(text, slot)`` of the kept terms, each once for each text."""
+    def terms(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """``(text, term)``, each term once for each text."""
         text, terms = _terms(texts)
-        slots = self.slot[terms].astype(np.int64)
-        pairs = np.unique(((text << 16) | slots)[slots > 0])
-        return pairs >> 16, pairs & 0xFFFF
+        pairs = np.unique(((text << BITS) | terms).ravel())
+        return pairs >> BITS, pairs & ((1 << BITS) - 1)
 
-    def logits(self, text: np.ndarray, slot: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = self.weights[slot]
-        sums = np.stack([np.bincount(text, rows[:, k], n) for k in range(1 + FACTORS)], axis=1)
+    def logits(self, text: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        sums = np.stack([np.bincount(text, column, n) for column in rows.T], axis=1)
         squares = np.bincount(text, (rows[:, 1:] ** 2).sum(axis=1), n)
         return self.bias + sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - squares) / 2, sums
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        logits, _ = self.logits(*self.kept(texts), len(texts))
+        text, term = self.terms(texts)
+        logits, _ = self.logits(text, self.weights[term], len(texts))
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
     def fit(self, rows: list[np.ndarray], labels: np.ndarray, passes: int = 12, rate: float = 0.1) -> None:
-        """AdaGrad on the log loss over shuffled groups of rows."""
+        """AdaGrad on the log loss over shuffled groups of rows, each the terms of a text."""
+        terms, share = np.concatenate(rows), labels.mean()
+        texts = np.bincount(terms, minlength=1 << BITS)
+        toxic = np.bincount(terms, np.repeat(labels, [len(row) for row in rows]), 1 << BITS)
+        known = (texts >= LEAST_TEXTS) & ((toxic - texts * share) ** 2 >= LEAST_CHI_SQUARE * texts * share * (1 - share))
+        rows = [row[known[row]] for row in rows]
         draw, size = np.random.default_rng(7), np.full(self.weights.shape, 1e-6)
+        self.weights[known, 1:] = draw.normal(0, 0.02, (known.sum(), FACTORS))
         self.bias = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         for _ in range(passes):
             for part in np.array_split(draw.permutation(len(rows)), len(rows) // 64 + 1):
                 if not len(part):
                     continue
-                slot = np.concatenate([rows[i] for i in part]).astype(np.int64)
+                terms, slot = np.unique(np.concatenate([rows[i] for i in part]), return_inverse=True)
                 text = np.repeat(np.arange(len(part)), [len(rows[i]) for i in part])
-                logits, sums = self.logits(text, slot, len(part))
+                weights = self.weights[terms]
+                logits, sums = self.logits(text, weights[slot], len(part))
                 error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - labels[part])[text, None]
-                slope = np.concatenate([error, error * (sums[text, 1:] - self.weights[slot, 1:])], axis=1)
-                total = np.stack([np.bincount(slot, s, len(self.weights)) for s in slope.T], axis=1) / len(part)
-                total += 1e-5 * self.weights
-                size += total**2
-                self.weights -= rate * total / np.sqrt(size)
+                slope = np.concatenate([error, error * (sums[text, 1:] - weights[slot, 1:])], axis=1)
+                total = np.stack([np.bincount(slot, s, len(terms)) for s in slope.T], axis=1) / len(part) + 1e-5 * weights
+                size[terms] += total**2
+                self.weights[terms] -= rate * total / np.sqrt(size[terms])
 
 
-def fit_toxicity(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> FactorizationMachine:
-    """Fit on ``labelled (doc_id, text, toxic)``.
+def fit_toxicity(labelled: DataFrame) -> FactorizationMachine:
+    """Fit on ``labelled (toxic, text)``, a table of bounded size; labels other than 0 and 1 are left out."""
+    model = FactorizationMachine()
 
-    Terms are chosen by a chi-square test over all labelled rows; the weights are
-    fitted on about ``fit_rows`` of them, drawn by a hash of ``doc_id``.
-    """
-    labelled = labelled.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("bigint").alias("toxic"), "text")
-    n, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    counts = labelled.select("toxic", "text").mapInArrow(_term_rows, "term bigint, toxic bigint").groupBy("term").agg(
-        F.count("*").cast("double").alias("n"), F.sum("toxic").cast("double").alias("t"))
-    away = F.col("t") - F.col("n") * F.lit(toxic / max(n, 1))
-    chosen = counts.where("n >= 3").select("term", (away * away / F.col("n")).alias("weight"))
-    model = FactorizationMachine(np.array(
-        [r.term for r in chosen.orderBy(F.desc("weight"), "term").limit(TERMS).collect()], dtype=np.int64))
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for start, stop in chunks(texts):
-                text, slot = model.kept(texts[start:stop])
+                text, term = model.terms(texts[start:stop])
                 cuts = np.searchsorted(text, np.arange(stop - start + 1))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[start:stop],
-                    pa.array([slot[a:b].astype(np.uint16).tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
-                ], ["toxic", "slots"])
+                    pa.array([term[a:b].astype(np.int32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+                ], ["toxic", "terms"])
 
-    share = int(min(1.0, fit_rows / max(n, 1)) * 1_000_000)
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share).select("toxic", "text")
-    rows = sample.mapInArrow(slots, "toxic bigint, slots binary").collect()
-    order = sorted(rows, key=lambda r: (r.toxic, bytes(r.slots)))
+    rows = labelled.where("toxic IN (0, 1)").select(F.col("toxic").cast("bigint").alias("toxic"), "text")
+    order = sorted((r.toxic, bytes(r.terms)) for r in rows.mapInArrow(terms, "toxic bigint, terms binary").collect())
     if order:
-        model.fit([np.frombuffer(r.slots, np.uint16) for r in order], np.array([r.toxic for r in order], dtype=float))
+        model.fit([np.frombuffer(terms, np.int32) for _, terms in order], np.array([toxic for toxic, _ in order], dtype=float))
     return model
 
 
@@ -153,9 +133,15 @@ def _held_out() -> F.Column:
     return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(3)) == 1
 
 
-def _fitted(spark: SparkSession, folder: str) -> FactorizationMachine:
-    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(~_held_out())
-    return fit_toxicity(table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+def _fitted(spark: SparkSession, folder: str, fit_rows: int = FIT_ROWS) -> FactorizationMachine:
+    """The model fitted on about ``fit_rows`` labelled documents, drawn by a hash of their ids.
+
+    The drawn labels are few and go to every task, so that no other text is moved.
+    """
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(~_held_out() & F.col("toxic").isin(0, 1))
+    share = int(min(1.0, fit_rows / max(labels.count(), 1)) * 1_000_000)
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    return fit_toxicity(table(spark, folder, "documents").select("doc_id", "text").join(F.broadcast(drawn), "doc_id"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -167,13 +153,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_toxic_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without those scored toxic."""
+    """``docs`` without those scored toxic; null and empty texts stay, and so do repeated rows."""
     model = _fitted(spark, folder)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for start, stop in chunks(texts):
-                yield batch[start:stop].filter(pa.array(model.scores(texts[start:stop]) < REJECT_AT))
+    @F.pandas_udf("boolean")
+    def clean(texts: pd.Series) -> pd.Series:
+        texts = texts.tolist()
+        parts = [model.scores(texts[start:stop]) < REJECT_AT for start, stop in chunks(texts)]
+        return pd.Series(np.concatenate([*parts, np.empty(0, dtype=bool)]))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.where(F.col("text").isNull() | clean("text"))

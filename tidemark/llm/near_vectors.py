@@ -7,6 +7,7 @@ which one hash takes the second nearest axis, so fewer tables are needed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,9 +19,8 @@ from tidemark.llm.buckets import bucket_links
 from tidemark.llm.ngrams import mixed
 from tidemark.llm.tables import saved, table
 
-#: With these, a pair at cosine 0.9 in 64 dimensions shares a bucket 998 times in 1,000.
-TABLES = 12
-HASHES = 3
+#: Share of the pairs at the least cosine that share a bucket.
+RECALL = 0.998
 #: Vectors rotated together.
 GROUP = 2_000
 
@@ -34,20 +34,20 @@ def _hadamard(rows: np.ndarray) -> np.ndarray:
     return rows / np.sqrt(size)
 
 
-def polytope_keys(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
-    """``tables * (1 + HASHES)`` bucket keys for each row."""
+def polytope_keys(vectors: np.ndarray, tables: int, hashes: int) -> np.ndarray:
+    """``tables * (1 + hashes)`` bucket keys for each row."""
     size = 1 << max(1, (vectors.shape[1] - 1).bit_length())
     padded = np.pad(vectors / np.abs(vectors).max(axis=1, keepdims=True), ((0, 0), (0, size - vectors.shape[1])))
     keys = []
     for number in range(tables):
         draw, nearest = np.random.default_rng((number, size)), []
-        for _ in range(HASHES):
+        for _ in range(hashes):
             turned = padded
             for _ in range(3):
                 turned = _hadamard(turned * draw.choice([-1.0, 1.0], size))
             both = np.concatenate([turned, -turned], axis=1)
             nearest.append(np.argsort(-both, axis=1, kind="stable")[:, :2].astype(np.uint64))
-        for probed in range(-1, HASHES):
+        for probed in range(-1, hashes):
             key = np.full(len(vectors), vectors.shape[1] * tables + number, dtype=np.uint64)
             for k, axes in enumerate(nearest):
                 key = mixed(key ^ axes[:, int(k == probed)])
@@ -55,18 +55,38 @@ def polytope_keys(vectors: np.ndarray, tables: int = TABLES) -> np.ndarray:
     return np.stack(keys, axis=1).view(np.int64)
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = np.array([len(v) // 8 for v in batch.column(1).to_pylist()])
-        for size in np.unique(sizes):
-            for at in np.array_split(np.flatnonzero(sizes == size), len(sizes) // GROUP + 1):
-                if len(at):
-                    rows = batch.take(pa.array(at))
-                    keys = polytope_keys(np.frombuffer(b"".join(rows.column(1).to_pylist())).reshape(-1, size))
-                    cuts = pa.array(np.arange(0, keys.size + 1, keys.shape[1]), pa.int32())
-                    yield pa.RecordBatch.from_arrays(
-                        [*rows.columns, pa.ListArray.from_arrays(cuts, pa.array(keys.ravel()))],
-                        ["id", "payload", "copies", "keys"])
+def tables_for(size: int, vectors: int, cosine: float, recall: float = RECALL) -> tuple[int, int]:
+    """Tables, and hashes in each, to find pairs at ``cosine`` among so many vectors of ``size`` numbers.
+
+    A table has about a thousand buckets or more for each vector, so that few meet by chance.  How often
+    it finds a pair is tried out on pairs drawn at random, and the number of tables follows.
+    """
+    hashes = math.ceil(math.log(1_000 * max(vectors, 1)) / math.log(2 << max(1, (size - 1).bit_length())))
+    draw, trials, pairs = np.random.default_rng(10), 16, max(100, 64_000 // max(size, 64))
+    one, other = draw.normal(size=(2, pairs, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
+    pair = [polytope_keys(v, trials, hashes).reshape(pairs, trials, -1) for v in (one, cosine * one + math.sqrt(1 - cosine**2) * other)]
+    found = (pair[0][:, :, :, None] == pair[1][:, :, None, :]).any(axis=(2, 3)).mean()
+    return (1 if found == 1 else math.ceil(math.log(1 - recall) / math.log(1 - max(found, 1e-3)))), hashes
+
+
+def _hashed(tables: int, hashes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = np.array([len(v) // 8 for v in batch.column(1).to_pylist()])
+            for size in np.unique(sizes):
+                for at in np.array_split(np.flatnonzero(sizes == size), len(sizes) // GROUP + 1):
+                    if len(at):
+                        rows = batch.take(pa.array(at))
+                        keys = polytope_keys(np.frombuffer(b"".join(rows.column(1).to_pylist())).reshape(-1, size), tables, hashes)
+                        cuts = pa.array(np.arange(0, keys.size + 1, keys.shape[1]), pa.int32())
+                        yield pa.RecordBatch.from_arrays(
+                            [*rows.columns, pa.ListArray.from_arrays(cuts, pa.array(keys.ravel()))],
+                            ["id", "payload", "copies", "keys"])
+
+    return run
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,9 +130,11 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9) -> DataFrame:
     whole = saved(
         rows.mapInArrow(_packed, "id bigint, payload binary").groupBy("id").agg(F.min("payload").alias("payload")), "vectors")
     classes = whole.groupBy("payload").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    total, size = classes.agg(F.count("*"), F.percentile_approx(F.length("payload") / 8, 0.5)).first()
+    tables, hashes = tables_for(int(size or 1), total, least_cosine)
     items = saved(
         classes.select(F.col("first_id").alias("id"), "payload", "copies")
-        .mapInArrow(_hashed, "id bigint, payload binary, copies bigint, keys array<bigint>")
+        .mapInArrow(_hashed(tables, hashes), "id bigint, payload binary, copies bigint, keys array<bigint>")
         .withColumn("bytes", F.length("payload").cast("bigint")),
         "hashed-vectors",
     )

@@ -1,6 +1,6 @@
 import random
 
-from tidemark.llm.passages import passages_kept_once, without_repeated_lines
+from tidemark.llm.passages import NEIGHBOURS, passages_kept_once, without_repeated_lines
 
 SCHEMA = "doc_id long, text string, removed int, digest string"
 
@@ -89,7 +89,7 @@ def test_passages_that_begin_inside_lines_go(spark):
     word = lambda n: prose(draw, 1, n)[0]
     rows, passages = [], []
     for i in range(0, 200, 2):
-        passage = word(draw.randint(46, 120))
+        passage = word(draw.randint(29 + NEIGHBOURS, 120))
         passages.append(passage)
         broken = passage.split()
         broken.insert(draw.randrange(len(broken)), "\n")
@@ -99,5 +99,5 @@ def test_passages_that_begin_inside_lines_go(spark):
         before, after = rows[2 * i + 1][1].split(), found[2 * i + 1].text.split()
         assert found[2 * i].text == rows[2 * i][1]
         assert set(before) - set(after) <= set(passage.split())  # nothing else goes
-        assert len(set(after) & set(passage.split())) <= 30
+        assert len(set(after) & set(passage.split())) < 2 * NEIGHBOURS
         assert all(rows[2 * i + 1][1][s.start:s.stop].strip() not in found[2 * i + 1].text for s in found[2 * i + 1].removed)

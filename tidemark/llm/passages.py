@@ -23,7 +23,9 @@ from tidemark.llm.ngrams import Words, chunks, normalized
 from tidemark.llm.tables import saved, table
 
 #: Of so many neighbouring windows at least one is compared.
-NEIGHBOURS = 16
+NEIGHBOURS = 21
+#: Bytes of a digest: among 10^12 lines and windows, two meet by chance once in 100,000 runs.
+DIGEST = 12
 WORD = re.compile(r"\S+")
 SPANS = ArrayType(StructType().add("start", "integer").add("stop", "integer").add("first_doc_id", "long"))
 
@@ -39,7 +41,7 @@ def _units(text: str, min_words: int, min_run_words: int) -> Iterator[tuple[int,
     for line in text.split("\n"):
         unit = normalized(line)
         if unit:
-            lines.append((start, start + len(line), blake2b(unit.encode("utf-8", "replace"), digest_size=16).digest()))
+            lines.append((start, start + len(line), blake2b(unit.encode("utf-8", "replace"), digest_size=DIGEST).digest()))
             total.append(total[-1] + unit.count(" ") + 1)
         start += len(line) + 1
     n, long = len(lines), [b - a >= min_words for a, b in zip(total, total[1:])]
@@ -52,7 +54,7 @@ def _units(text: str, min_words: int, min_run_words: int) -> Iterator[tuple[int,
     for i, end in runs:
         if 0 <= i and end <= n:
             digest = lines[i][2] if end == i + 1 else blake2b(
-                b"".join(line[2] for line in lines[i:end]), digest_size=16).digest()
+                b"".join(line[2] for line in lines[i:end]), digest_size=DIGEST).digest()
             yield lines[i][0], lines[end - 1][1], digest
 
 
@@ -72,7 +74,7 @@ def _windows(texts: list[str], words: int) -> Iterator[tuple[int, int, int, byte
         spans = [match.span() for match in WORD.finditer(texts[i])]
         digests = np.stack([hashes[chosen], half[half_begins[i] + chosen]], axis=1)
         for at, digest in zip(chosen.tolist(), digests):
-            yield int(i), spans[at][0], spans[at + words - 1][1], digest.tobytes()
+            yield int(i), spans[at][0], spans[at + words - 1][1], digest.tobytes()[:DIGEST]
 
 
 def _lines(min_words: int, min_run_words: int):
@@ -84,7 +86,7 @@ def _lines(min_words: int, min_run_words: int):
                 rows = [(*keys, *unit) for *keys, text in part for unit in _units(text, min_words, min_run_words)]
                 rows += [(*part[i][:2], *unit) for i, *unit in _windows([text for *_, text in part], min_run_words)]
                 columns = list(zip(*rows)) or [()] * 5
-                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+                kinds = (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "text_key", "start", "stop", "digest"])
 
@@ -149,10 +151,10 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 30, min_run_words:
     Rows that repeat both ``doc_id`` and text count as one document.
     """
     keyed = docs.select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+        F.col("doc_id").cast("bigint").alias("doc_id"), F.hash("text").alias("text_key"), "text")
     lines = saved(
         keyed.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(
-            _lines(min_words, min_run_words), "doc_id bigint, text_key bigint, start int, stop int, digest binary"),
+            _lines(min_words, min_run_words), "doc_id bigint, text_key int, start int, stop int, digest binary"),
         "lines",
     )
     place = F.struct("doc_id", "text_key", "start", "stop")
@@ -169,7 +171,7 @@ def without_repeated_lines(docs: DataFrame, min_words: int = 30, min_run_words:
         .select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"), "removed")
     )
     joined = docs.drop("removed").join(
-        gone, (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_key")), "left")
+        gone, (F.col("doc_id") == F.col("_doc_id")) & (F.hash("text") == F.col("_text_key")), "left")
     cut = joined.withColumn("_cut", _without(F.when(F.col("removed").isNotNull(), F.col("text")), "removed"))
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.col("_cut.text"))
     kept = [c for c in docs.columns if c != "removed"]

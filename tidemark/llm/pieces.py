@@ -130,11 +130,12 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def frequent_words(texts: DataFrame, most: int = LOOKED_UP) -> DataFrame:
     """The most frequent words of all texts, ``most`` at most; of words with equal
-    counts either all or none."""
+    counts, or with high ones between the same powers of two, either all or none."""
     counts = texts.mapInArrow(_count_words, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
     counts = saved(counts.where("n > 1"), "word-counts")
     total, least = 0, 1 << 62
-    by_count = counts.groupBy(F.least("n", F.lit(10_000)).alias("n")).count()
+    pool = F.when(F.col("n") < 8192, F.col("n")).otherwise(F.expr("shiftleft(1L, length(bin(n)) - 1)"))
+    by_count = counts.groupBy(pool.alias("n")).count()
     for n, words in by_count.orderBy(F.desc("n")).collect():
         total += words
         if total > most:

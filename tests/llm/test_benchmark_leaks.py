@@ -83,3 +83,11 @@ def test_odd_rows(spark):
     items = spark.createDataFrame([(7, text), (7, text), (8, None), (9, ""), (10, "w1 w2")], "item_id long, text string")
     assert sorted(map(str, ((r.doc_id, r.item_id, r.edits) for r in benchmark_leaks(docs, items).collect()))) == ["(3, 7, 0)", "(None, 7, 0)"]
     assert benchmark_leaks(docs, items.limit(0)).count() == 0 == benchmark_leaks(docs.limit(0), items).count()
+
+
+def test_short_items_are_found_word_for_word(spark):
+    items = [(1, "who wrote the Critique of  reason"), (2, "what is the boiling point of pure water at sea"), (3, "who was he"), (4, "Who wrote the critique of reason")]
+    docs = [(1, "a b\nWho wrote the critique of REASON today? who wrote the critique of reason"), (2, None), (3, ""),
+            (4, "who wrote the critique of pure reason who was he"), (5, "what is the boiling point of pure water at sea")]
+    found = benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(row) for row in found.collect()} == {(1, 1, 0, 4, 36), (1, 4, 0, 4, 36), (5, 2, 0, 0, 46)}

@@ -37,6 +37,8 @@ SAMPLES = (7, 5, 3, 1)
 MOST_WALKS = 100
 #: Longer items are met at least as often as those of so many words.
 LONGEST_TRIED = 128
+#: Shorter items are everyday phrases, and not looked for.
+LEAST_WORDS = 5
 #: Items that one pass over the documents looks for.
 ITEMS_PER_PASS = 5_000
 
@@ -128,6 +130,12 @@ class _Items:
         hashes = words.hashes()
         parts = [hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:])]
         fits = [(i, w) for (i, _), w in zip(rows, parts) if len(w) >= WINDOW + STRIDE - 1]
+        #: Hashes of the items too short for a walk, with their ids, by number of words.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for (i, text), w in zip(rows, parts):
+            if LEAST_WORDS <= len(w) < WINDOW + STRIDE - 1:
+                own = int(Words([text]).ngrams(len(w))[0][0])
+                self.short.setdefault(len(w), {}).setdefault(own, []).append(i)
         self.ids, self.words = [i for i, _ in fits], [w for _, w in fits]
         search = [search_for(len(w), max_edits) for w in self.words]
         #: For each walk the numbers of steps in a key that some item needs.
@@ -150,6 +158,17 @@ class _Items:
                 known[keys >> np.uint64(44)] = True
                 self.tables[walk, n] = keys[order], np.concatenate(item)[order], np.concatenate(offset)[order], known
 
+    def verbatim(self, read: Words) -> Iterator[tuple[int, int, int, int]]:
+        """``(text, item_id, start, stop)``, in words, where a short item first stands in a text."""
+        for n, sought in self.short.items():
+            grams, begins = read.ngrams(n)
+            hits = np.flatnonzero(np.isin(grams, np.array(list(sought), dtype=np.uint64)))
+            text = np.searchsorted(begins, hits, side="right") - 1
+            _, first = np.unique(np.stack([text, grams[hits].view(np.int64)]), axis=1, return_index=True)
+            for t, at in zip(text[first].tolist(), hits[first].tolist()):
+                for item_id in sought[int(grams[at])]:
+                    yield t, item_id, at - int(begins[t]), at - int(begins[t]) + n
+
     def candidates(self, words: np.ndarray, first: np.ndarray) -> set[tuple[int, int, int]]:
         """``(text, item, start)``: where an item may begin, in words of all the texts."""
         if not self.ids:
@@ -199,9 +218,11 @@ def _matches(items: _Items, max_edits: float, texts: list[str | None]) -> Iterat
         edits, a, b = best_match(sought, words[low:high])
         if edits <= max_edits * len(sought) and edits < best.get((text, item), (len(sought),))[0]:
             best[text, item] = edits, low + a - read.first[text], low + b - read.first[text]
-    for (text, item), (edits, a, b) in best.items():
+    found = [(text, items.ids[item], *run) for (text, item), run in best.items()]
+    found += [(text, item_id, 0, a, b) for text, item_id, a, b in items.verbatim(read)]
+    for text, item_id, edits, a, b in found:
         places = [m.span() for m in re.finditer(r"\S+", texts[text])]
-        yield text, items.ids[item], edits, places[a][0], places[b - 1][1]
+        yield text, item_id, edits, places[a][0], places[b - 1][1]
 
 
 def _leaks(items: _Items, max_edits: float):
@@ -240,7 +261,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = 0.
 
     The items are the queries: they go to every task, at most ``ITEMS_PER_PASS``
     of them, and a larger benchmark takes further passes over the documents.  Items
-    under 11 words are left out, as phrases that short turn up by themselves.  Null
+    under 11 words are found word for word only, and those under ``LEAST_WORDS`` are left
+    out, as phrases that short turn up by themselves.  Null
     and empty texts hold nothing.  Repeated items or documents repeat their rows once.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -23,7 +23,7 @@ from tidemark.functions.cleaning import (
 )
 from tidemark.operators.changes import cleaned, distinct_changes, last_changes, states_as_of
 from tidemark.operators.envelope import decode
-from tidemark.operators.sequence import with_previous
+from tidemark.operators.sequence import running_max, with_previous
 from tidemark.plans.common import changes, current, ts, unique_changes
 from tidemark.plans.summaries import value_by
 from tidemark.schemas import ORDER_COLUMNS
@@ -293,6 +293,31 @@ def price_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def undo_mass_repricing(spark: SparkSession, folder: str, since: str = "2026-03-25 14:00:00",
+                        until: str = "2026-03-25 14:15:00", out: str | None = None) -> DataFrame:
+    """The prices to load back into the source after a faulty mass re-pricing.
+
+    An order gets back the price it had before its first price change from ``since`` to before
+    ``until``.  Orders re-priced, deleted or created anew since then are left alone.  One
+    aggregation over the changes finds all of this, combined before the shuffle.
+    """
+    old, new, lsn = clean_price(F.col("before.price")), clean_price(F.col("after.price")), F.col("lsn")
+    changed_at = millis_to_timestamp(F.col("ts_ms"))
+    repriced = (F.col("op") == "u") & ~old.eqNullSafe(new)
+    faulty = repriced & (changed_at >= ts(since)) & (changed_at < ts(until))
+    orders = changes(spark, folder).where(lsn.isNotNull()).groupBy("id").agg(
+        F.max_by(F.struct("op", new.alias("price")), lsn).alias("last"),
+        F.min_by(F.struct(old.alias("price")), F.when(faulty, lsn)).alias("first"),
+        F.max(F.when(faulty, lsn)).alias("faulty_lsn"),
+        F.max(F.when(repriced | (F.col("op") != "u"), lsn)).alias("decided_lsn"),
+    )
+    prices = orders.where((F.col("faulty_lsn") == F.col("decided_lsn")) & (F.col("last.op") != "d")).select(
+        "id", cents(F.col("last.price")).alias("current_price"), cents(F.col("first.price")).alias("restored_price"))
+    out = out or run_folder(spark, "restored_prices")
+    prices.where(~F.col("current_price").eqNullSafe(F.col("restored_price"))).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def _image(img: str):
     i = F.col(img)
     return F.struct(
@@ -367,6 +392,37 @@ def order_notes_counts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def notes_with_order_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order note with the order as it stood when the note was written, for customer service.
+
+    Both tables share one source log, so the order's last change with a smaller lsn than the
+    note's tells its state.  An order that did not exist then shows nulls.  Notes and changes are
+    laid in one sequence for each order, which is cut into slices where it is long.
+    """
+    use_utc(spark)
+    records = decode(read_topic(spark, folder, [NOTES_TOPIC]), row=NOTE_ROW, keep=[])
+    note = F.col("payload.after")
+    notes = records.where(
+        F.col("has_payload") & (F.col("payload.op") == "c") & note["id"].isNotNull() & note["order_id"].isNotNull()
+        & F.col("payload.source.lsn").isNotNull()
+    ).select(
+        note["order_id"].alias("order_id"), F.col("payload.source.lsn").alias("lsn"), note["id"].alias("note_id"),
+        millis_to_timestamp(F.col("payload.ts_ms")).alias("written_at"), note["body"].alias("body"),
+    ).dropDuplicates(["note_id", "lsn"])
+    shown = [c for c in ORDER_COLUMNS if c != "order_date"]
+    states = unique_changes(spark, folder).where(F.col("lsn").isNotNull()).select(
+        F.col("id").cast("long").alias("order_id"), "lsn", "op", F.struct(*cleaned("after")).alias("row"),
+    ).join(notes.select("order_id").distinct(), "order_id", "left_semi").select(
+        "order_id", "lsn", F.struct("lsn", "op", *[F.col(f"row.{c}").alias(c) for c in shown]).alias("state"))
+    # A change with the note's own lsn comes after the note.
+    steps = notes.unionByName(states, allowMissingColumns=True)
+    order = [F.col("lsn"), F.col("note_id").isNull().cast("int"), F.coalesce("note_id", F.lit(0))]
+    found = running_max(steps, ["order_id"], order, F.col("state"), "seen").where(F.col("note_id").isNotNull())
+    return found.select(
+        "note_id", "lsn", "order_id", "written_at", "body",
+        *[F.when(F.col("seen.op") != "d", F.col(f"seen.{c}")).alias(c) for c in shown])
+
+
 def customer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Customers stored under several spellings of one name, from the source
     snapshots, for clean-up at the source."""

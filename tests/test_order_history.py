@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from tidemark.functions.cleaning import clean_price
 from tidemark.operators.changes import cleaned
 from tidemark.operators.envelope import decode
-from tidemark.plans import state
+from tidemark.plans import lake_log, state
 from tidemark.plans.common import unique_changes
+from tidemark.session import run_folder
+from tidemark.sources.lake import read_lake
 from tidemark.sources.tables import NOTES_TOPIC, read_topic
 
 from .conftest import data_dir
@@ -67,3 +69,18 @@ def test_notes_show_the_order_as_it_stood(spark, slice_rows):
                 row and row[c] for c in ("customer_name", "product_name", "price", "quantity", "status"))))
     assert len(found) == len(expected) > 0
     assert {(*r[:3], *r[4:]) for r in found} == expected
+
+
+def test_lost_versions_are_appended_once(spark):
+    rows = unique_changes(spark, data_dir("sf0.01")).where("lsn IS NOT NULL").select(
+        "id", "lsn", "op", *(F.when(F.col(i).isNotNull(), F.struct(*cleaned(i)[1:])).alias(i) for i in ("before", "after"))).collect()
+    expected, last = set(), {}
+    for row in sorted(rows, key=lambda r: (r.id, r.lsn)):
+        if row.op in "ud" and row.before is not None and row.before != last.get(row.id):
+            expected.add((row.id, row.lsn, *row.before))
+        last[row.id] = None if row.op == "d" else row.after
+    lake = run_folder(spark, "lake")
+    for _ in range(2):
+        found = lake_log.recover_lost_versions(spark, data_dir("sf0.01"), lake).collect()
+        assert len(found) == len(expected) > 0 and set(map(tuple, found)) == expected
+    assert read_lake(spark, lake).count() == len(expected)

@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleaning import instant
+from tidemark.operators.changes import cleaned
 from tidemark.operators.lake import positioned_lake_rows
 from tidemark.operators.offsets import gaps, match_ranges, merged_ranges
-from tidemark.plans.common import orders_topic
-from tidemark.schemas import LAKE_COLUMNS, POSITION
+from tidemark.operators.sequence import with_previous
+from tidemark.plans.common import orders_topic, unique_changes
+from tidemark.schemas import LAKE_COLUMNS, ORDER_COLUMNS, POSITION
 from tidemark.session import run_folder
 from tidemark.sources.lake import append_once, read_appended
 from tidemark.sources.tables import ORDERS_TOPIC, read_table
@@ -63,3 +65,26 @@ def backfill_skipped_changes(spark: SparkSession, folder: str, lake: str | None
     lake = lake or run_folder(spark, "lake")
     append_once(spark, lake, skipped_rows(spark, folder), POSITION)
     return read_appended(spark, lake, POSITION).select("partition", "offset", *LAKE_COLUMNS)
+
+
+def lost_versions(changes: DataFrame) -> DataFrame:
+    """``(id, lsn)`` and the lake's columns of order versions that no change record shows.
+
+    The before-image of an update or delete shows the order as it stood; if the change
+    before it left the order otherwise, or is missing, the record of that version was lost.
+    Of several lost in a row only the last comes back.  ``changes`` has one row per (id, lsn).
+    """
+    images = {name: F.when(F.col(name).isNotNull(), F.struct(*cleaned(name)[1:])).alias(name) for name in ("before", "after")}
+    steps = changes.where(F.col("lsn").isNotNull()).select(
+        "id", "lsn", "op", images["before"], F.when(F.col("op") != "d", images["after"]).alias("after"))
+    linked = with_previous(steps, ["id"], [F.col("lsn")], ["after"])
+    lost = F.col("op").isin("u", "d") & F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("prev.after"))
+    return linked.where(lost).select("id", "lsn", "before.*")
+
+
+def recover_lost_versions(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """Append order versions whose change records were lost or damaged to ``lake`` (a new one by
+    default) and return those appended, by this run or an earlier one; none is appended twice."""
+    lake, key = lake or run_folder(spark, "lake"), ["id", "lsn"]
+    append_once(spark, lake, lost_versions(unique_changes(spark, folder)), key)
+    return read_appended(spark, lake, key).select(*key, *ORDER_COLUMNS)

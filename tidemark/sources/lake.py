@@ -23,7 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.schemas import LAKE, POSITION, RAW_RECORD
 from tidemark.session import exists as _exists
@@ -31,6 +31,9 @@ from tidemark.session import exists as _exists
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 """Target file size of a compaction: Parquet's default block size."""
 
+#: Columns that may be stored beside those of the lake, for rows appended under a key.
+KEYS = [*(f for f in RAW_RECORD if f.name in POSITION), StructField("lsn", LongType())]
+
 
 def landing(lake: str) -> str:
     return f"{lake.rstrip('/')}/landing"
@@ -156,7 +159,7 @@ def purge(spark: SparkSession, lake: str, ids: DataFrame) -> list[str]:
     files, gens = fresh_files(spark, lake), generations(spark, lake)
     if not files and not gens:
         return []
-    schema = StructType([*LAKE, *(f for f in RAW_RECORD if f.name in POSITION)])  # some rows were appended under a key
+    schema = StructType([*LAKE, *KEYS])  # some rows were appended under a key
     place = F.col("_metadata.file_path")
     held = spark.read.schema(schema).parquet(*gens, *files).select("id", place.alias("path")).join(
         ids.select("id").distinct(), "id", "left_semi").select("path").distinct()
@@ -208,14 +211,14 @@ def append_rows(spark: SparkSession, lake: str, rows: DataFrame, key: list[str]
 
     Columns in ``key`` are stored beside those of the lake, whose readers do not see them."""
     gen = f"{lake.rstrip('/')}/compacted/gen-{_stamp()}"
-    rows.select(*LAKE.fieldNames(), *(key or [])).write.mode("errorifexists").parquet(gen)
+    rows.select(*LAKE.fieldNames(), *(c for c in key or [] if c not in LAKE.fieldNames())).write.mode("errorifexists").parquet(gen)
     _mark_committed(spark, gen, [])
     return gen
 
 
 def read_appended(spark: SparkSession, lake: str, key: list[str]) -> DataFrame:
-    """The rows appended under a ``key`` (record positions), with it."""
-    schema = StructType([*LAKE, *(f for f in RAW_RECORD if f.name in key)])
+    """The rows appended under a ``key`` (record positions, or ``id`` and ``lsn``), with it."""
+    schema = StructType([*LAKE, *(f for f in KEYS if f.name in key)])
     gens = generations(spark, lake)
     rows = spark.read.schema(schema).parquet(*gens) if gens else spark.createDataFrame([], schema)
     return rows.where(F.col(key[-1]).isNotNull())

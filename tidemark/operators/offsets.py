@@ -1,4 +1,4 @@
-"""Ranges of log offsets: merging them, finding what they leave out, and matching records with them.
+"""Ranges of log offsets: merging them, matching records with them, and finding the records they pass over.
 
 A range holds the offsets from ``start_offset`` up to, but not including, ``end_offset`` of one
 partition of a topic.  Matching cuts ranges and offsets into blocks of equal length and joins
@@ -30,14 +30,6 @@ def merged_ranges(ranges: DataFrame) -> DataFrame:
         F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset")).drop("_range")
 
 
-def gaps(ranges: DataFrame) -> DataFrame:
-    """The ranges, from offset 0 on, that ``merged_ranges`` leave out below their greatest end."""
-    in_order = Window.partitionBy(*PARTITION).orderBy("start_offset")
-    return ranges.select(
-        *PARTITION, F.coalesce(F.lag("end_offset").over(in_order), F.lit(0)).alias("start_offset"),
-        F.col("start_offset").alias("end_offset")).where("start_offset < end_offset")
-
-
 def _block(offset: str) -> F.Column:
     return F.floor(F.col(offset) / F.lit(BLOCK_OFFSETS))
 
@@ -58,3 +50,14 @@ def match_ranges(records: DataFrame, ranges: DataFrame, how: str = "left_semi")
     )
     joined = records.join(pieces, holds, how)
     return joined.select(*records.columns, F.col("_block").isNotNull().alias("in_range")) if how == "left" else joined
+
+
+def passed_over(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``records`` that no range holds, though one of their partition ends after them.
+
+    What the ranges leave out is never written down: between two of them there may be billions of
+    offsets with few records or none.  Ranges may repeat, overlap or be empty.
+    """
+    ends = ranges.groupBy(*PARTITION).agg(F.max("end_offset").alias("_end"))  # a row for each partition of the log
+    behind = records.join(F.broadcast(ends), PARTITION).where(F.col("offset") < F.col("_end")).select(*records.columns)
+    return match_ranges(behind, merged_ranges(ranges), "left_anti")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.cleaning import instant
 from tidemark.operators.changes import cleaned
 from tidemark.operators.lake import positioned_lake_rows
-from tidemark.operators.offsets import gaps, match_ranges, merged_ranges
+from tidemark.operators.offsets import match_ranges, merged_ranges, passed_over
 from tidemark.operators.sequence import with_previous
 from tidemark.plans.common import orders_topic, unique_changes
 from tidemark.schemas import LAKE_COLUMNS, ORDER_COLUMNS, POSITION
@@ -55,8 +55,7 @@ def lake_freshness_lag(spark: SparkSession, folder: str) -> DataFrame:
 def skipped_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Lake rows, with their positions, of records that the ingest passed over: no batch took
     them, though a later offset of their partition was taken."""
-    rows = positioned_lake_rows(orders_topic(spark, folder))
-    return match_ranges(rows, gaps(merged_ranges(_taken(spark, folder))))
+    return passed_over(positioned_lake_rows(orders_topic(spark, folder)), _taken(spark, folder))
 
 
 def backfill_skipped_changes(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:

@@ -182,3 +182,19 @@ def test_skipped_changes_are_appended_once(spark):
     first = rows_of(lake_log.backfill_skipped_changes(spark, data_dir("sf0.01"), lake).collect())
     again = rows_of(lake_log.backfill_skipped_changes(spark, data_dir("sf0.01"), lake).collect())
     assert first and first == again and read_lake(spark, lake).count() == len(first) + 5
+
+
+def test_purge_works_out_its_ids_once(spark):
+    lake = os.path.join(tempfile.mkdtemp(prefix="run-purge-"), "lake")
+    append_rows(spark, lake, lake_jobs.batch_lake(spark, data_dir("sf0.001")))
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def seen(i):
+        worked_out.add(1)
+        return i
+
+    held = sorted({r.id for r in read_lake(spark, lake).collect()})
+    ids = spark.createDataFrame([(i,) for i in held[:5]], "id int").select(F.udf(seen, "int")("id").alias("id"))
+    assert purge(spark, lake, ids)
+    assert worked_out.value == 5
+    assert sorted({r.id for r in read_lake(spark, lake).collect()}) == held[5:]

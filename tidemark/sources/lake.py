@@ -155,20 +155,31 @@ def purge(spark: SparkSession, lake: str, ids: DataFrame) -> list[str]:
     until the new generation is committed, and ingest goes on from its checkpoint.  What is
     returned is no longer read, but still holds the rows: remove it from the store to erase them
     (SQL on the lake then needs ``spark.sql.files.ignoreMissingFiles``).
+
+    The ids are worked out once, as several passes need them, and kept by Spark until the end.
     """
     files, gens = fresh_files(spark, lake), generations(spark, lake)
     if not files and not gens:
         return []
+    gone = ids.select("id").distinct().persist()
+    try:
+        return _rewrite_without(spark, lake, gone, files, gens)
+    finally:
+        gone.unpersist()
+
+
+def _rewrite_without(spark: SparkSession, lake: str, ids: DataFrame, files: list[str], gens: list[str]) -> list[str]:
+    """Replace those of ``files`` and ``gens`` that hold rows of ``ids (id)``, each given once; returns them."""
     schema = StructType([*LAKE, *KEYS])  # some rows were appended under a key
     place = F.col("_metadata.file_path")
     held = spark.read.schema(schema).parquet(*gens, *files).select("id", place.alias("path")).join(
-        ids.select("id").distinct(), "id", "left_semi").select("path").distinct()
+        ids, "id", "left_semi").select("path").distinct()
     touched = {r.path for r in held.collect()}  # one path for each file
     names = {_name(path) for path in touched}
     old_files = [path for path in files if _name(path) in names]
     old_gens = [gen for gen in gens if any(f"/{_name(gen)}/" in path for path in touched)]
     if old_files or old_gens:
-        kept = spark.read.schema(schema).parquet(*old_gens, *old_files).join(ids.select("id").distinct(), "id", "left_anti")
+        kept = spark.read.schema(schema).parquet(*old_gens, *old_files).join(ids, "id", "left_anti")
         _commit(spark, lake, kept.select(schema.fieldNames()), old_files, old_gens)
     return old_files + old_gens
 

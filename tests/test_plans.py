@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from tidemark.plans import alerts, state, topic, trends
+from tidemark.plans import activity, alerts, state, topic, trends
 
 from .conftest import data_dir
 
@@ -45,3 +45,10 @@ def test_no_cartesian_or_nested_loop_joins(spark, job):
 @pytest.mark.parametrize("job", [topic.ingest_freshness, alerts.alert_latency])
 def test_percentiles_hold_no_group_in_memory(spark, job):
     assert "percentile" not in plan_text(job(spark, data_dir("sf0.001")))
+
+
+def test_each_pair_is_counted_in_one_task(spark):
+    baskets = [(1, "a"), (1, "b"), (1, "c"), (2, "c"), (2, "b"), (3, "a")]
+    pairs = activity.pairs_within(spark.createDataFrame(baskets, "basket int, item string"), ["basket"], "item")
+    assert sorted(map(tuple, pairs.collect())) == [("a", "b", 1), ("a", "c", 1), ("b", "c", 2)]
+    assert "hashpartitioning(a#" not in plan_text(pairs)  # no partial counts that would be sent on

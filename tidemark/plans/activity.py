@@ -9,7 +9,7 @@ from tidemark.functions.cleaning import millis_to_timestamp, normalize_name, utc
 from tidemark.operators.envelope import decode
 from tidemark.operators.sequence import running_max, with_previous
 from tidemark.plans.common import orders_topic
-from tidemark.session import run_folder
+from tidemark.session import checkpointable, run_folder
 
 SESSION_GAP_MS = 30 * 60 * 1000
 
@@ -57,34 +57,44 @@ def customer_sessions(spark: SparkSession, folder: str, gap_ms: int = SESSION_GA
     )
 
 
-def pairs_within(members: DataFrame, group: list[str], item: str, block_items: int = 1000) -> DataFrame:
+def pairs_within(members: DataFrame, group: list[str], item: str, buckets: int = 16) -> DataFrame:
     """``(a, b, n)``: in how many groups two different items stand together, ``a`` before ``b``.
 
-    ``members`` has each item of a group once.  A large group is dealt into blocks of items that
-    different tasks compare with the whole group; pairs are counted before they are shuffled.
+    ``members`` has each item of a group once.  Items are dealt into buckets, and all groups' pairs
+    between two buckets are counted in one place.  No pair is counted in several tasks, so each
+    holds only its own small part of all pairs, however many groups there are.
     """
-    sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / F.lit(block_items)).cast("int").alias("_blocks"), F.count("*").alias("_n"))
-    sized = members.join(sizes.where("_n > 1").drop("_n"), group)
-    left = sized.select(*group, F.col(item).alias("a"), F.pmod(F.xxhash64(item), "_blocks").cast("int").alias("_block"))
-    right = sized.select(*group, F.col(item).alias("b"), F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)).alias("_block"))
-    return left.join(right, [*group, "_block"]).where("a < b").groupBy("a", "b").agg(F.count("*").alias("n"))
+    dealt = members.repartition(*group).groupBy(*group, F.pmod(F.xxhash64(item), F.lit(buckets)).alias("_i")).agg(
+        F.collect_list(item).alias("_a"))
+    met = dealt.join(dealt.select(*group, F.col("_i").alias("_j"), F.col("_a").alias("_b")), group).where(
+        "_i < _j OR (_i = _j AND size(_a) > 1)")
+    placed = met.select("_i", "_j", "_a", "_b").repartition(buckets * buckets, "_i", "_j")
+    pairs = placed.select("_i", "_j", F.explode("_a").alias("_a"), "_b").select("_i", "_j", "_a", F.explode("_b").alias("_b"))
+    # Counting by the buckets as well keeps the pairs where they are.
+    return pairs.where("_i < _j OR _a < _b").groupBy(
+        "_i", "_j", F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).agg(F.count("*").alias("n")).select("a", "b", "n")
 
 
 def recommend_companion_products(spark: SparkSession, folder: str, companions: int = 5) -> DataFrame:
     """For each product, the products most often ordered with it in one customer session.
 
     Product names are compared exactly; several orders of a product in a session count once.
+    Numbers in the order of the names stand for the products until the best companions are known.
     The recommendations are written as a table for the shop.
     """
+    checkpointable(spark)
     bought = inserts_by_session(spark, folder).where("product_name IS NOT NULL").select(
         "customer", "session_ms", "product_name").distinct()
-    pairs = pairs_within(bought, ["customer", "session_ms"], "product_name")
+    names = bought.select("product_name").distinct().sort("product_name").select(
+        F.monotonically_increasing_id().alias("no"), "product_name").checkpoint()
+    pairs = pairs_within(bought.join(names, "product_name").drop("product_name"), ["customer", "session_ms"], "no")
     both = pairs.select(F.inline(F.array(
-        F.struct(F.col("a").alias("product_name"), F.col("b").alias("companion"), F.col("n").alias("sessions")),
-        F.struct(F.col("b").alias("product_name"), F.col("a").alias("companion"), F.col("n").alias("sessions")))))
-    best = Window.partitionBy("product_name").orderBy(F.desc("sessions"), "companion")
+        F.struct(F.col("a").alias("no"), F.col("b").alias("other"), F.col("n").alias("sessions")),
+        F.struct(F.col("b").alias("no"), F.col("a").alias("other"), F.col("n").alias("sessions")))))
+    best = Window.partitionBy("no").orderBy(F.desc("sessions"), "other")
+    ranked = both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= companions)
     table = run_folder(spark, "companion_products")
-    both.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= companions).select(
+    ranked.join(names, "no").join(names.select(F.col("no").alias("other"), F.col("product_name").alias("companion")), "other").select(
         "product_name", "rank", "companion", "sessions").write.parquet(table)
     return spark.read.parquet(table)
 
